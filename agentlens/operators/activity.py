@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
+from agentlens.functions.sqltext import FLAT_CTES, HUMAN_TEXT, RESPONSE_TEXT, first_jtext, scalar, with_ctes
 from agentlens.sources.events import (
     AGENT_COMPLETED, AGENT_STARTING, KNOWN_TYPES, LLM_REQUEST, LLM_RESPONSE, TOOL_ARG_PATHS, TOOL_COMPLETED,
     TOOL_RESULT_PATHS, TOOL_STARTING, USER_MESSAGE, human_message, response_message,
@@ -89,3 +90,66 @@ def session_chronology(flat: DataFrame, labels: dict[str, str] | None = None) ->
         "status", "error_message", message.alias("message"), details.alias("technical_details"),
         F.coalesce(whole, F.lit("(No data)")).alias("_full_details"),
     )
+
+
+# Reference SQL (DuckDB, raw tables).
+AGENT_ROUTING_CTE = """
+agent_routing AS (
+  SELECT timestamp, session_id, user_id, invocation_id, root_agent_name AS orchestrator,
+    agent AS assigned_specialist, event_type
+  FROM flat WHERE event_type IN ('LLM_REQUEST', 'AGENT_COMPLETED')
+)
+"""
+
+USER_INTENT_CTE = f"""
+user_intent AS (
+  SELECT timestamp, session_id, user_id, {scalar('cj', '$.text_summary')} AS raw_user_prompt, user_timezone
+  FROM flat WHERE event_type = 'USER_MESSAGE_RECEIVED'
+)
+"""
+
+SESSION_TRANSCRIPT_CTE = f"""
+st_agent AS (
+  SELECT timestamp, session_id, user_id, message, row_number() OVER (PARTITION BY session_id, invocation_id
+    ORDER BY timestamp DESC NULLS LAST, message DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+  FROM (SELECT *, {RESPONSE_TEXT} AS message FROM flat WHERE event_type = 'LLM_RESPONSE')
+),
+session_transcript AS (
+  SELECT timestamp, session_id, user_id, 'Human' AS speaker, {HUMAN_TEXT} AS message
+  FROM flat WHERE event_type = 'USER_MESSAGE_RECEIVED'
+  UNION ALL
+  SELECT timestamp, session_id, user_id, 'Agent' AS speaker, message FROM st_agent WHERE rn = 1
+)
+"""
+
+_ACTOR = "COALESCE(tool_name, agent, root_agent_name, 'System')"
+SESSION_CHRONOLOGY_CTE = f"""
+session_chronology AS (
+  SELECT timestamp AS time, session_id, user_id, invocation_id, event_type,
+    CASE event_type WHEN 'USER_MESSAGE_RECEIVED' THEN 'human_input' WHEN 'AGENT_STARTING' THEN 'agent_start'
+      WHEN 'LLM_REQUEST' THEN 'llm_request' WHEN 'LLM_RESPONSE' THEN 'llm_response'
+      WHEN 'TOOL_STARTING' THEN 'tool_start' WHEN 'TOOL_COMPLETED' THEN 'tool_result'
+      WHEN 'AGENT_COMPLETED' THEN 'agent_done' END AS step_type,
+    {_ACTOR} AS actor,
+    COALESCE(total_ms, 0) AS duration_ms, status, error_message,
+    CASE WHEN event_type = 'USER_MESSAGE_RECEIVED' THEN {HUMAN_TEXT}
+         WHEN event_type IN ('LLM_RESPONSE', 'AGENT_COMPLETED') THEN {RESPONSE_TEXT} END AS message,
+    CASE WHEN event_type = 'LLM_REQUEST' THEN 'Inference started (' || {_ACTOR} || ')'
+         WHEN event_type = 'TOOL_STARTING'
+           THEN COALESCE({first_jtext('cj', ['$.args', '$.arguments', '$.parameters', '$.input'])}, CAST(cj AS VARCHAR))
+         WHEN event_type = 'TOOL_COMPLETED'
+           THEN COALESCE({first_jtext('cj', ['$.result', '$.response', '$.output'])}, CAST(cj AS VARCHAR))
+         WHEN event_type IN ('LLM_RESPONSE', 'AGENT_COMPLETED') AND root_agent_name IS NOT NULL
+           AND agent IS NOT NULL AND agent <> root_agent_name AND {_ACTOR} <> root_agent_name
+           THEN CAST(cj AS VARCHAR) END AS technical_details,
+    COALESCE(CAST(cj AS VARCHAR), '(No data)') AS _full_details
+  FROM flat
+  WHERE event_type IN ('USER_MESSAGE_RECEIVED', 'AGENT_STARTING', 'LLM_REQUEST', 'LLM_RESPONSE',
+    'TOOL_STARTING', 'TOOL_COMPLETED', 'AGENT_COMPLETED')
+)
+"""
+
+AGENT_ROUTING_SQL = with_ctes(FLAT_CTES, AGENT_ROUTING_CTE) + "SELECT * FROM agent_routing"
+USER_INTENT_SQL = with_ctes(FLAT_CTES, USER_INTENT_CTE) + "SELECT * FROM user_intent"
+SESSION_TRANSCRIPT_SQL = with_ctes(FLAT_CTES, SESSION_TRANSCRIPT_CTE) + "SELECT * FROM session_transcript"
+SESSION_CHRONOLOGY_SQL = with_ctes(FLAT_CTES, SESSION_CHRONOLOGY_CTE) + "SELECT * FROM session_chronology"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
+from agentlens.functions.sqltext import FLAT_CTES, RESPONSE_TEXT, jtext, with_ctes
 from agentlens.sources.events import LLM_REQUEST, LLM_RESPONSE, response_message
 from agentlens.sources.pricing import PriceList, with_cost
 
@@ -68,3 +69,31 @@ def llm_calls(flat: DataFrame, prices: PriceList, with_text: bool = True) -> Dat
         F.coalesce(F.col("turn_prompt"), F.col("own_prompt")).alias("prompt"),
         "response",
     )
+
+
+# Reference SQL (DuckDB, raw tables).
+LLM_CALLS_CTE = f"""
+lc_prompts AS (
+  SELECT session_id, invocation_id, p FROM (
+    SELECT session_id, invocation_id, p,
+      row_number() OVER (PARTITION BY session_id, invocation_id ORDER BY timestamp ASC NULLS LAST, p ASC) AS rn
+    FROM (SELECT session_id, invocation_id, timestamp,
+            COALESCE({jtext('cj', '$.prompt')}, {jtext('cj', '$.request.prompt')}) AS p
+          FROM flat WHERE event_type IN ('LLM_REQUEST', 'LLM_RESPONSE')
+            AND session_id IS NOT NULL AND invocation_id IS NOT NULL)
+    WHERE p IS NOT NULL) WHERE rn = 1
+),
+llm_calls AS (
+  SELECT r.timestamp, r.session_id, r.invocation_id, r.user_id, r.agent, r.model_version AS model,
+    r.prompt_tokens, r.completion_tokens, r.total_tokens, CAST(r.cost AS DOUBLE) AS calculated_usd_cost,
+    r.cost AS call_cost,
+    COALESCE(p.p, {jtext('cj', '$.prompt')}) AS prompt,
+    COALESCE({RESPONSE_TEXT}, {jtext('cj', '$.response')}, CAST(r.cj AS VARCHAR)) AS response
+  FROM priced r LEFT JOIN lc_prompts p ON r.session_id = p.session_id AND r.invocation_id = p.invocation_id
+  WHERE r.event_type = 'LLM_RESPONSE'
+)
+"""
+
+LLM_CALLS_SQL = with_ctes(FLAT_CTES, LLM_CALLS_CTE) + (
+    "SELECT timestamp, session_id, invocation_id, user_id, agent, model, prompt_tokens, completion_tokens, "
+    "total_tokens, calculated_usd_cost, prompt, response FROM llm_calls")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
+from agentlens.functions.sqltext import FLAT_CTES, first_jtext, with_ctes
 from agentlens.functions.scope import Scope
 from agentlens.sources.events import TOOL_ARG_PATHS, TOOL_COMPLETED, TOOL_RESULT_PATHS, TOOL_STARTING
 
@@ -36,7 +37,7 @@ def tool_starts(flat: DataFrame) -> DataFrame:
     return _grouped(flat, TOOL_STARTING).select(
         "timestamp", "session_id", "invocation_id", "user_id", "agent", "tool_name",
         J.first_json(F.col("cv"), TOOL_ARG_PATHS).alias("input_args"),
-        J.whole_json(F.col("cv")).alias("content_json"),
+        F.col("content_text"),
     )
 
 
@@ -45,7 +46,7 @@ def tool_completions(flat: DataFrame) -> DataFrame:
         "timestamp", "session_id", "user_id", "agent", "invocation_id", "tool_name", "status", "error_message",
         F.col("total_ms").alias("latency_ms"),
         J.first_json(F.col("cv"), TOOL_RESULT_PATHS).alias("output_result"),
-        J.whole_json(F.col("cv")).alias("content_json"),
+        F.col("content_text"),
     )
 
 
@@ -66,15 +67,15 @@ def tool_usage(flat: DataFrame, pairing: str = "all") -> DataFrame:
     starts = tool_starts(flat)
     ends = tool_completions(flat).select(
         F.col("timestamp").alias("end_ts"), "invocation_id", "tool_name", "status", "error_message",
-        "latency_ms", "output_result", "content_json",
+        "latency_ms", "output_result", "content_text",
         F.col("session_id").alias("end_session"), F.col("user_id").alias("end_user"),
         F.col("agent").alias("end_agent"))
     keys = list(GROUP)
     if pairing == "ordinal":
         # Ties by payload text, then by the other columns; exact repeats are
         # distinct events and each takes its own number.
-        starts = _numbered(starts, ["timestamp", "content_json", "session_id", "user_id", "agent", "input_args"])
-        ends = _numbered(ends, ["end_ts", "content_json", "end_session", "end_user", "end_agent", "status",
+        starts = _numbered(starts, ["timestamp", "content_text", "session_id", "user_id", "agent", "input_args"])
+        ends = _numbered(ends, ["end_ts", "content_text", "end_session", "end_user", "end_agent", "status",
                                 "error_message", "latency_ms", "output_result"])
         keys.append("n")
     s = starts.select(*keys, "session_id", "user_id", "agent", "input_args")
@@ -107,3 +108,43 @@ def pair_totals(flat: DataFrame, scope: Scope, by_agent: bool) -> DataFrame:
         (F.col("starts") * F.col("lat_n")).alias("lat_n"),
         (F.col("starts") * F.col("lat_sum")).alias("lat_sum"),
     )
+
+
+# Reference SQL (DuckDB, raw tables).
+_STARTS = f"""SELECT timestamp, session_id, invocation_id, user_id, agent, tool_name, content,
+    {first_jtext('cj', ['$.args', '$.arguments', '$.parameters', '$.input'])} AS input_args
+  FROM flat WHERE event_type = 'TOOL_STARTING' AND invocation_id IS NOT NULL AND tool_name IS NOT NULL"""
+_ENDS = f"""SELECT timestamp, session_id, invocation_id, user_id, agent, tool_name, status, error_message, content,
+    total_ms AS latency_ms, {first_jtext('cj', ['$.result', '$.response', '$.output'])} AS output_result
+  FROM flat WHERE event_type = 'TOOL_COMPLETED' AND invocation_id IS NOT NULL AND tool_name IS NOT NULL"""
+
+TOOL_USAGE_CTE = f"""
+tu_starts AS ({_STARTS}),
+tu_ends AS ({_ENDS}),
+tool_usage AS (
+  SELECT e.timestamp, s.session_id, s.invocation_id, s.user_id, s.agent, s.tool_name, e.status, e.error_message,
+    e.latency_ms, s.input_args, e.output_result
+  FROM tu_starts s JOIN tu_ends e ON s.invocation_id = e.invocation_id AND s.tool_name = e.tool_name
+)
+"""
+
+TOOL_USAGE_ORDINAL_CTE = f"""
+to_starts AS (
+  SELECT *, row_number() OVER (PARTITION BY invocation_id, tool_name ORDER BY timestamp ASC NULLS FIRST,
+    content ASC NULLS FIRST, session_id ASC NULLS FIRST, user_id ASC NULLS FIRST, agent ASC NULLS FIRST,
+    input_args ASC NULLS FIRST) AS n FROM ({_STARTS})),
+to_ends AS (
+  SELECT *, row_number() OVER (PARTITION BY invocation_id, tool_name ORDER BY timestamp ASC NULLS FIRST,
+    content ASC NULLS FIRST, session_id ASC NULLS FIRST, user_id ASC NULLS FIRST, agent ASC NULLS FIRST,
+    status ASC NULLS FIRST, error_message ASC NULLS FIRST, latency_ms ASC NULLS FIRST,
+    output_result ASC NULLS FIRST) AS n
+  FROM ({_ENDS})),
+tool_usage_ordinal AS (
+  SELECT e.timestamp, s.session_id, s.invocation_id, s.user_id, s.agent, s.tool_name, e.status, e.error_message,
+    e.latency_ms, s.input_args, e.output_result
+  FROM to_starts s JOIN to_ends e ON s.invocation_id = e.invocation_id AND s.tool_name = e.tool_name AND s.n = e.n
+)
+"""
+
+TOOL_USAGE_SQL = with_ctes(FLAT_CTES, TOOL_USAGE_CTE) + "SELECT * FROM tool_usage"
+TOOL_USAGE_ORDINAL_SQL = with_ctes(FLAT_CTES, TOOL_USAGE_ORDINAL_CTE) + "SELECT * FROM tool_usage_ordinal"

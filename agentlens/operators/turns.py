@@ -20,6 +20,7 @@ from agentlens.functions.timeutil import elapsed_ms
 from agentlens.sources.events import ERROR_STATUS, LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, USER_MESSAGE
 from agentlens.sources.pricing import PriceList, with_cost
 from agentlens.functions import json as J
+from agentlens.functions.sqltext import FLAT_CTES, scalar, with_ctes
 
 TURN_KEYS = ["session_id", "invocation_id", "user_id"]
 SESSION_KEYS = ["session_id", "user_id"]
@@ -154,3 +155,77 @@ def session_summary_from_rollup(rollup: DataFrame, keep: list[str] | None = None
 def session_summary(flat: DataFrame, prices: PriceList) -> DataFrame:
     """One row per (session_id, user_id): span, counts, session tokens and cost."""
     return session_summary_from_rollup(turn_rollup(flat, prices)).select(*SESSION_COLUMNS)
+
+
+# Reference SQL (DuckDB, raw tables).  Session totals come from a separate
+# per-session aggregate of responses joined back by session_id.
+SESSION_SUMMARY_CTE = """
+ss_groups AS (
+  SELECT session_id, user_id, min(timestamp) AS s, max(timestamp) AS e,
+    count(DISTINCT invocation_id) AS turns,
+    count(*) FILTER (WHERE event_type = 'USER_MESSAGE_RECEIVED') AS hm,
+    count(*) FILTER (WHERE event_type = 'LLM_REQUEST') AS lc,
+    count(*) FILTER (WHERE event_type = 'TOOL_COMPLETED') AS tc,
+    count(*) FILTER (WHERE status = 'ERROR') AS ec,
+    max(ttft_ms) AS mt
+  FROM flat GROUP BY session_id, user_id
+),
+ss_resp AS (
+  SELECT session_id, sum(total_tokens) AS tt, sum(prompt_tokens) AS pt, sum(completion_tokens) AS ct,
+    sum(cost) AS cc
+  FROM priced WHERE event_type = 'LLM_RESPONSE' AND session_id IS NOT NULL GROUP BY session_id
+),
+session_summary AS (
+  SELECT g.session_id, g.user_id, g.s AS session_start, g.e AS session_end,
+    CAST((epoch_us(g.e) - epoch_us(g.s)) // 1000 AS BIGINT) AS session_duration_ms,
+    CAST(g.turns AS BIGINT) AS total_turns, CAST(g.hm AS BIGINT) AS human_messages,
+    CAST(g.lc AS BIGINT) AS total_llm_calls, CAST(g.tc AS BIGINT) AS total_tools_executed,
+    CAST(g.ec AS BIGINT) AS total_errors, CAST(r.tt AS BIGINT) AS session_total_tokens,
+    CAST(r.pt AS BIGINT) AS session_prompt_tokens, CAST(r.ct AS BIGINT) AS session_completion_tokens,
+    CAST(r.cc AS DOUBLE) AS session_total_cost_usd, g.mt AS max_ttft_ms
+  FROM ss_groups g LEFT JOIN ss_resp r ON g.session_id = r.session_id
+)
+"""
+
+TURN_SUMMARY_CTE = f"""
+ts_groups AS (
+  SELECT session_id, invocation_id, user_id, min(timestamp) AS s, max(timestamp) AS e,
+    count(*) FILTER (WHERE event_type = 'LLM_REQUEST') AS lc,
+    count(*) FILTER (WHERE event_type = 'TOOL_COMPLETED') AS tc,
+    count(*) FILTER (WHERE status = 'ERROR') AS ec,
+    sum(CASE WHEN event_type = 'LLM_RESPONSE' THEN total_ms ELSE 0 END) AS llm,
+    sum(CASE WHEN event_type = 'TOOL_COMPLETED' THEN total_ms ELSE 0 END) AS tool
+  FROM flat GROUP BY session_id, invocation_id, user_id
+),
+ts_resp AS (
+  SELECT session_id, invocation_id, sum(total_tokens) AS tt, sum(cost) AS cc
+  FROM priced WHERE event_type = 'LLM_RESPONSE' AND session_id IS NOT NULL AND invocation_id IS NOT NULL
+  GROUP BY session_id, invocation_id
+),
+ts_query AS (
+  SELECT session_id, invocation_id, q FROM (
+    SELECT session_id, invocation_id, q,
+      row_number() OVER (PARTITION BY session_id, invocation_id ORDER BY timestamp ASC NULLS LAST, q ASC) AS rn
+    FROM (SELECT session_id, invocation_id, timestamp, {scalar('cj', '$.text_summary')} AS q FROM flat
+          WHERE event_type = 'USER_MESSAGE_RECEIVED' AND session_id IS NOT NULL AND invocation_id IS NOT NULL)
+    WHERE q IS NOT NULL) WHERE rn = 1
+),
+turn_summary AS (
+  SELECT g.session_id, g.invocation_id, g.user_id, q.q AS user_query,
+    CAST(row_number() OVER (PARTITION BY g.session_id ORDER BY g.s ASC NULLS FIRST,
+      g.invocation_id ASC NULLS FIRST, g.user_id ASC NULLS FIRST) AS INTEGER) AS turn_index,
+    g.s AS turn_start, g.e AS turn_end, CAST(g.lc AS BIGINT) AS llm_calls_in_turn,
+    CAST(g.tc AS BIGINT) AS tools_in_turn, CAST(g.ec AS BIGINT) AS errors_in_turn,
+    CAST(r.tt AS BIGINT) AS tokens, CAST(r.cc AS DOUBLE) AS cost,
+    CAST(g.llm AS BIGINT) AS total_llm_latency_ms, CAST(g.tool AS BIGINT) AS total_tool_latency_ms,
+    CAST((epoch_us(g.e) - epoch_us(g.s)) // 1000 AS BIGINT) AS turn_duration_ms,
+    CAST(CASE WHEN g.s IS NULL OR g.llm IS NULL OR g.tool IS NULL THEN NULL
+      ELSE greatest((epoch_us(g.e) - epoch_us(g.s)) // 1000 - g.llm - g.tool, 0) END AS BIGINT) AS turn_overhead_ms
+  FROM ts_groups g
+  LEFT JOIN ts_resp r ON g.session_id = r.session_id AND g.invocation_id = r.invocation_id
+  LEFT JOIN ts_query q ON g.session_id = q.session_id AND g.invocation_id = q.invocation_id
+)
+"""
+
+SESSION_SUMMARY_SQL = with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE) + "SELECT * FROM session_summary"
+TURN_SUMMARY_SQL = with_ctes(FLAT_CTES, TURN_SUMMARY_CTE) + "SELECT * FROM turn_summary"

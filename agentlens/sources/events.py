@@ -80,6 +80,7 @@ def flatten(log: DataFrame) -> DataFrame:
     """
     parsed = log.select(
         *ENVELOPE,
+        F.col("content").alias("content_text"),
         J.parse("content").alias("cv"),
         J.parse("attributes").alias("av"),
         J.parse("latency_ms").alias("lv"),
@@ -97,6 +98,7 @@ def flatten(log: DataFrame) -> DataFrame:
         J.scalar(av, "$.root_agent_name").alias("root_agent_name"),
         J.scalar(av, '$.session_metadata.state.state["user:timezone"]').alias("user_timezone"),
         cv,
+        "content_text",
     )
 
 
@@ -113,3 +115,14 @@ def response_message(cv) -> "F.Column":
 def human_message(cv) -> "F.Column":
     """Text of a user message: ``text``, else ``text_summary``."""
     return F.coalesce(J.scalar(cv, "$.text"), J.scalar(cv, "$.text_summary"))
+
+
+# Reference SQL (DuckDB, raw tables) for read_events.
+def _read_events_sql() -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES) + """SELECT timestamp, event_type, agent, session_id, invocation_id, user_id, status,
+  error_message, model_version, prompt_tokens, completion_tokens, total_tokens, total_ms, ttft_ms, tool_name,
+  root_agent_name, user_timezone FROM flat"""
+
+
+READ_EVENTS_SQL = _read_events_sql()
