@@ -1,10 +1,12 @@
 """Running totals per key that stay balanced when one key holds most rows.
 
 A window partitioned only by the key would put a hot key in one task.
-Instead the rows are range-partitioned by (key, order), running totals are
-taken inside each (key, range partition) slice, and each slice adds the
-totals of the same key's earlier slices.  The table of slice totals has one
-row per (key, slice), at most keys + partitions rows.
+Instead each key's rows are cut into *slices* by a caller-given column that
+never decreases along the order (for time-ordered rows, a time bucket).
+Running totals are taken inside each (key, slice); each slice then adds the
+totals of the same key's earlier slices, taken from a small table with one
+row per (key, slice).  Slices are a function of the data, so every use of
+them agrees, and a retried task computes the same slice.
 """
 
 from __future__ import annotations
@@ -14,19 +16,17 @@ from pyspark.sql import functions as F
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
-                   partitions: int | None = None) -> DataFrame:
+                   slice_col: Column) -> DataFrame:
     """Add ``run_<v>``: the sum of ``v`` over rows of the same key up to this row.
 
-    ``order`` must sort ties so that rows whose running value is read come
-    where intended; rows tied on every order column are summed in any order.
+    ``slice_col`` must not decrease along ``order`` within a key.  Rows tied
+    on every order column are summed in any order, so callers order the rows
+    whose running value they read so that they are not tied with others.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    sliced = df.withColumn("_slice", slice_col)
     local = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    with_local = ranged.select("*", *[F.sum(v).over(local).alias(f"_loc_{v}") for v in values])
-    totals = ranged.groupBy(*keys, "_slice").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    with_local = sliced.select("*", *[F.sum(v).over(local).alias(f"_loc_{v}") for v in values])
+    totals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_slice",
                             *[F.coalesce(F.sum(f"_tot_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}")

@@ -82,3 +82,46 @@ def daily_cost_by_model(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
                  F.sum("total_tokens").alias("total_tokens"),
                  _cost_sum().alias("cost_usd"))
             .orderBy(F.col("day").asc_nulls_first(), F.col("model").asc_nulls_first()))
+
+
+# Reference SQL (DuckDB, raw tables), whole range and no selection.
+def _sql(body: str, *ctes: str) -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES, *ctes) + body
+
+
+def _ctes():
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
+    return SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE, LLM_CALLS_CTE
+
+
+_SS, _TS, _LC = _ctes()
+
+SESSION_COST_SERIES_SQL = _sql(
+    "SELECT session_start AS time, session_total_cost_usd AS value, session_id, user_id FROM session_summary "
+    "ORDER BY time NULLS FIRST", _SS)
+TURN_TOKEN_SERIES_SQL = _sql(
+    "SELECT turn_start AS time, tokens AS value, session_id, user_id FROM turn_summary ORDER BY time NULLS FIRST",
+    _TS)
+USAGE_BY_MODEL_SQL = _sql(
+    "SELECT model, CAST(sum(total_tokens) AS BIGINT) AS total_tokens, CAST(sum(call_cost) AS DOUBLE) AS total_cost_usd "
+    "FROM llm_calls GROUP BY model ORDER BY total_tokens DESC NULLS LAST, model NULLS FIRST", _LC)
+SESSION_COST_BREAKDOWN_SQL = _sql(
+    "SELECT session_id, user_id, CAST(sum(call_cost) AS DOUBLE) AS total_cost_usd, min(timestamp) AS session_start, "
+    "CAST(sum(prompt_tokens) AS BIGINT) AS input_tokens, CAST(sum(completion_tokens) AS BIGINT) AS output_tokens, "
+    "CAST(sum(total_tokens) AS BIGINT) AS total_tokens FROM llm_calls GROUP BY session_id, user_id "
+    "ORDER BY session_start DESC NULLS LAST, session_id ASC NULLS FIRST, user_id ASC NULLS FIRST LIMIT 20", _LC)
+USAGE_BY_AGENT_SQL = _sql(
+    "SELECT agent, CAST(sum(total_tokens) AS BIGINT) AS total_tokens FROM llm_calls GROUP BY agent "
+    "ORDER BY total_tokens DESC NULLS LAST, agent NULLS FIRST", _LC)
+LLM_COST_SQL = _sql("SELECT CAST(sum(call_cost) AS DOUBLE) AS cost_usd FROM llm_calls", _LC)
+TOP_USERS_BY_COST_SQL = _sql(
+    "SELECT user_id, CAST(sum(CAST(session_total_cost_usd AS DECIMAL(38, 12))) AS DOUBLE) AS total_cost_usd, "
+    "CAST(count(DISTINCT session_id) AS BIGINT) AS sessions FROM session_summary GROUP BY user_id "
+    "ORDER BY total_cost_usd DESC NULLS LAST, user_id ASC NULLS FIRST LIMIT 10", _SS)
+DAILY_COST_BY_MODEL_SQL = _sql(
+    "SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, model, CAST(count(*) AS BIGINT) AS calls, "
+    "CAST(sum(prompt_tokens) AS BIGINT) AS prompt_tokens, CAST(sum(completion_tokens) AS BIGINT) AS completion_tokens, "
+    "CAST(sum(total_tokens) AS BIGINT) AS total_tokens, CAST(sum(call_cost) AS DOUBLE) AS cost_usd "
+    "FROM llm_calls GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST", _LC)

@@ -152,3 +152,61 @@ def diagnostics_tiles(flat: DataFrame, prices: PriceList, scope: Scope = ALL) ->
         F.try_divide(F.count_if(turn_in & (F.col("n_errors") == 0)).cast("double"),
                      F.count_if(turn_in).cast("double")).alias("success_rate"),
     )
+
+
+# Reference SQL (DuckDB, raw tables), whole range and no selection.
+def _sql(body: str, *ctes: str) -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES, *ctes) + body
+
+
+def _ctes():
+    from agentlens.operators.activity import AGENT_ROUTING_CTE
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    from agentlens.operators.tools import TOOL_USAGE_CTE
+    from agentlens.operators.turns import TURN_SUMMARY_CTE
+    return TURN_SUMMARY_CTE, LLM_CALLS_CTE, TOOL_USAGE_CTE, AGENT_ROUTING_CTE
+
+
+_TS, _LC, _TU, _AR = _ctes()
+
+TOTAL_ERRORS_SQL = _sql("SELECT CAST(count(*) FILTER (WHERE status = 'ERROR') AS BIGINT) AS total_errors FROM flat")
+MAX_TTFT_SQL = _sql("SELECT max(ttft_ms) AS max_ttft_ms FROM flat WHERE event_type = 'LLM_RESPONSE'")
+SUCCESS_RATE_SQL = _sql(
+    "SELECT CAST(count(*) FILTER (WHERE errors_in_turn = 0) AS DOUBLE) / NULLIF(count(*), 0) AS success_rate "
+    "FROM turn_summary", _TS)
+LATENCY_ATTRIBUTION_SQL = _sql(
+    "SELECT metric, avg_ms, p95_ms FROM ("
+    "SELECT 1 AS k, 'LLM Reasoning' AS metric, CAST(round(avg(total_llm_latency_ms)) AS BIGINT) AS avg_ms, "
+    "CAST(quantile_disc(total_llm_latency_ms, 0.95) AS BIGINT) AS p95_ms FROM turn_summary "
+    "UNION ALL SELECT 2, 'Tool Execution', CAST(round(avg(total_tool_latency_ms)) AS BIGINT), "
+    "CAST(quantile_disc(total_tool_latency_ms, 0.95) AS BIGINT) FROM turn_summary "
+    "UNION ALL SELECT 3, 'Agent Overhead', CAST(round(avg(turn_overhead_ms)) AS BIGINT), "
+    "CAST(quantile_disc(turn_overhead_ms, 0.95) AS BIGINT) FROM turn_summary) ORDER BY k", _TS)
+TURN_LATENCY_HISTOGRAM_SQL = _sql(
+    "SELECT CAST(turn_duration_ms - turn_duration_ms % 500 AS BIGINT) AS bucket_start_ms, "
+    "CAST(count(*) AS BIGINT) AS turns FROM turn_summary WHERE turn_duration_ms IS NOT NULL GROUP BY 1 ORDER BY 1",
+    _TS)
+LATENCY_ATTRIBUTION_SERIES_SQL = _sql(
+    "SELECT turn_start AS time, total_llm_latency_ms AS llm_ms, total_tool_latency_ms AS tool_ms, "
+    "turn_overhead_ms AS overhead_ms FROM turn_summary ORDER BY time NULLS FIRST", _TS)
+TTFT_SERIES_SQL = _sql(
+    "SELECT timestamp AS time, ttft_ms AS value FROM flat WHERE event_type = 'LLM_RESPONSE' ORDER BY time NULLS FIRST")
+SLOWEST_TOOLS_SQL = _sql(
+    "SELECT tool_name, avg(latency_ms) AS avg_latency FROM tool_usage GROUP BY tool_name "
+    "ORDER BY avg_latency DESC NULLS LAST, tool_name LIMIT 10", _TU)
+ORCHESTRATOR_HANDOFFS_SQL = _sql(
+    "SELECT assigned_specialist, CAST(count(*) AS BIGINT) AS count FROM agent_routing "
+    "WHERE event_type = 'LLM_REQUEST' GROUP BY 1 ORDER BY count DESC, assigned_specialist NULLS FIRST", _AR)
+AGENT_TOOL_DISTRIBUTION_SQL = _sql(
+    "SELECT agent, tool_name, CAST(count(*) AS BIGINT) AS calls, avg(latency_ms) AS avg_ms FROM tool_usage "
+    "GROUP BY agent, tool_name ORDER BY calls DESC, agent NULLS FIRST, tool_name", _TU)
+ERROR_DETAILS_SQL = _sql(
+    "SELECT timestamp AS time, event_type, session_id, invocation_id, agent, tool_name, error_message FROM flat "
+    "WHERE status = 'ERROR' ORDER BY time DESC NULLS LAST")
+DIAGNOSTICS_TILES_SQL = _sql(
+    "SELECT (SELECT CAST(count(*) FILTER (WHERE status = 'ERROR') AS BIGINT) FROM flat) AS total_errors, "
+    "(SELECT max(ttft_ms) FROM flat WHERE event_type = 'LLM_RESPONSE') AS max_ttft_ms, "
+    "(SELECT CAST(sum(call_cost) AS DOUBLE) FROM llm_calls) AS cost_usd, "
+    "(SELECT CAST(count(*) FILTER (WHERE errors_in_turn = 0) AS DOUBLE) / NULLIF(count(*), 0) FROM turn_summary) "
+    "AS success_rate", _TS, _LC)

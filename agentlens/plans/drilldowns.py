@@ -94,3 +94,52 @@ def context_inflation(calls: DataFrame, turn_rows: DataFrame, scope: Scope = ALL
             .orderBy("session_id", "turn_index")
             .select("session_id", F.col("turn_index").cast("string").alias("turn"), "context_tokens",
                     "response_tokens", "invocation_id"))
+
+
+# Reference SQL (DuckDB, raw tables), every session and the whole range.
+def _sql(body: str, *ctes: str) -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES, *ctes) + body
+
+
+def _ctes():
+    from agentlens.operators.activity import SESSION_CHRONOLOGY_CTE, SESSION_TRANSCRIPT_CTE
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
+    return SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE, LLM_CALLS_CTE, SESSION_TRANSCRIPT_CTE, SESSION_CHRONOLOGY_CTE
+
+
+_SS, _TS, _LC, _ST, _SC = _ctes()
+
+CONVERSATION_FLOW_SQL = _sql(
+    "SELECT session_id, timestamp AS time, speaker, message, "
+    "CAST((epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w)) // 1000 AS BIGINT) AS duration_ms "
+    "FROM session_transcript WHERE session_id IS NOT NULL "
+    "WINDOW w AS (PARTITION BY session_id ORDER BY timestamp ASC NULLS FIRST, "
+    "CASE WHEN speaker = 'Human' THEN 0 ELSE 1 END, message ASC NULLS FIRST)", _ST)
+SESSION_PERFORMANCE_PROFILE_SQL = _sql(
+    "SELECT session_id, CASE WHEN length(invocation_id) > 8 THEN right(invocation_id, 8) ELSE invocation_id END "
+    "AS turn, total_llm_latency_ms AS llm_ms, total_tool_latency_ms AS tool_ms, turn_overhead_ms AS overhead_ms "
+    "FROM turn_summary WHERE session_id IS NOT NULL ORDER BY session_id, turn NULLS FIRST", _TS)
+SESSION_DURATION_SQL = _sql(
+    "SELECT session_id, user_id, session_duration_ms FROM session_summary WHERE session_id IS NOT NULL", _SS)
+SESSION_LLM_CALL_COUNT_SQL = _sql(
+    "SELECT session_id, user_id, total_llm_calls FROM session_summary WHERE session_id IS NOT NULL", _SS)
+SESSION_TOOL_CALL_COUNT_SQL = _sql(
+    "SELECT session_id, user_id, total_tools_executed AS total_tool_calls FROM session_summary "
+    "WHERE session_id IS NOT NULL", _SS)
+SESSION_TRACE_SQL = _sql(
+    "SELECT session_id, time, step_type, actor, duration_ms, message, technical_details, status, error_message "
+    "FROM session_chronology WHERE session_id IS NOT NULL ORDER BY session_id, time NULLS FIRST", _SC)
+PROMPT_AUDIT_SQL = _sql(
+    "SELECT session_id, timestamp, agent, model, invocation_id, prompt_tokens, completion_tokens, total_tokens, "
+    "calculated_usd_cost, prompt, response FROM llm_calls WHERE session_id IS NOT NULL "
+    "ORDER BY session_id, timestamp NULLS FIRST", _LC)
+SESSION_TOKENS_SQL = _sql(
+    "SELECT session_id, CAST(sum(total_tokens) AS BIGINT) AS total_tokens FROM llm_calls "
+    "WHERE session_id IS NOT NULL GROUP BY session_id", _LC)
+CONTEXT_INFLATION_SQL = _sql(
+    "SELECT c.session_id, CAST(t.turn_index AS VARCHAR) AS turn, max(c.prompt_tokens) AS context_tokens, "
+    "max(c.completion_tokens) AS response_tokens, max(c.invocation_id) AS invocation_id "
+    "FROM llm_calls c JOIN turn_summary t ON c.session_id = t.session_id AND c.invocation_id = t.invocation_id "
+    "GROUP BY c.session_id, t.turn_index ORDER BY c.session_id, t.turn_index", _LC, _TS)

@@ -58,3 +58,27 @@ def session_health(flat: DataFrame, prices: PriceList, scope: Scope = ALL,
     sessions = sessions.withColumn(
         "success_rate", F.try_divide(F.col("ok_turn_rows").cast("double"), F.col("turn_rows").cast("double")))
     return grade(sessions, th)
+
+
+# Reference SQL (DuckDB, raw tables), whole range and no selection.
+def _health_sql() -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
+    return with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE) + """
+SELECT s.session_id, s.user_id, r.rate AS success_rate,
+  CASE WHEN s.total_errors IS NULL THEN NULL WHEN s.total_errors >= 1 THEN 'red' ELSE 'green' END AS error_grade,
+  CASE WHEN s.max_ttft_ms IS NULL THEN NULL WHEN s.max_ttft_ms >= 7000 THEN 'red'
+       WHEN s.max_ttft_ms >= 3000 THEN 'yellow' ELSE 'green' END AS ttft_grade,
+  CASE WHEN r.rate IS NULL THEN NULL WHEN r.rate >= 0.95 THEN 'green' WHEN r.rate >= 0.8 THEN 'yellow'
+       ELSE 'red' END AS success_grade,
+  CASE WHEN s.session_duration_ms IS NULL THEN NULL WHEN s.session_duration_ms >= 30000 THEN 'red'
+       ELSE 'green' END AS duration_grade,
+  CASE WHEN s.session_total_tokens IS NULL THEN NULL WHEN s.session_total_tokens >= 1000000 THEN 'red'
+       ELSE 'green' END AS token_grade
+FROM session_summary s LEFT JOIN (
+  SELECT session_id, user_id, CAST(count(*) FILTER (WHERE errors_in_turn = 0) AS DOUBLE) / count(*) AS rate
+  FROM turn_summary GROUP BY session_id, user_id) r
+ON s.session_id IS NOT DISTINCT FROM r.session_id AND s.user_id IS NOT DISTINCT FROM r.user_id"""
+
+
+SESSION_HEALTH_SQL = _health_sql()

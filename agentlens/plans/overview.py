@@ -125,3 +125,53 @@ def overview_tiles(flat: DataFrame, prices: PriceList, scope: Scope = ALL) -> Da
         F.sum(F.when(started, F.col("tokens"))).alias("tokens"),
         F.sum(F.when(started, F.col("cost"))).cast("double").alias("usd_cost"),
     )
+
+
+# Reference SQL (DuckDB, raw tables), whole range.
+def _sql(body: str, *ctes: str) -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES, *ctes) + body
+
+
+def _ctes():
+    from agentlens.operators.activity import USER_INTENT_CTE
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE
+    return SESSION_SUMMARY_CTE, USER_INTENT_CTE
+
+
+_SS, _UI = _ctes()
+_DAY = "to_timestamp((epoch_us({c}) - (epoch_us({c}) % 86400000000 + 86400000000) % 86400000000) / 1000000)"
+
+TOTAL_SESSIONS_SQL = _sql("SELECT CAST(count(DISTINCT session_id) AS BIGINT) AS total_sessions FROM session_summary",
+                          _SS)
+TOTAL_QUESTIONS_SQL = _sql("SELECT CAST(count(*) AS BIGINT) AS total_questions FROM user_intent", _UI)
+TOTAL_TOKENS_SQL = _sql("SELECT CAST(sum(session_total_tokens) AS BIGINT) AS tokens FROM session_summary", _SS)
+TOTAL_COST_SQL = _sql("SELECT CAST(sum(CAST(session_total_cost_usd AS DECIMAL(38, 12))) AS DOUBLE) AS usd_cost "
+                      "FROM session_summary", _SS)
+SESSIONS_PER_DAY_SQL = _sql(
+    f"SELECT {_DAY.format(c='session_start')} AS time, CAST(count(DISTINCT session_id) AS BIGINT) AS value "
+    "FROM session_summary GROUP BY 1 ORDER BY 1 NULLS FIRST", _SS)
+QUESTIONS_PER_DAY_SQL = _sql(
+    f"SELECT {_DAY.format(c='timestamp')} AS time, CAST(count(*) AS BIGINT) AS value "
+    "FROM user_intent GROUP BY 1 ORDER BY 1 NULLS FIRST", _UI)
+DAILY_TOKENS_SQL = _sql(
+    f"SELECT {_DAY.format(c='session_start')} AS time, CAST(sum(session_total_tokens) AS BIGINT) AS total_tokens, "
+    "CAST(sum(session_prompt_tokens) AS BIGINT) AS input_tokens, "
+    "CAST(sum(session_completion_tokens) AS BIGINT) AS output_tokens "
+    "FROM session_summary GROUP BY 1 ORDER BY 1 NULLS FIRST", _SS)
+TOKEN_TOTALS_SQL = _sql(
+    "SELECT CAST(sum(session_total_tokens) AS BIGINT) AS total_tokens, "
+    "CAST(sum(session_prompt_tokens) AS BIGINT) AS input_tokens, "
+    "CAST(sum(session_completion_tokens) AS BIGINT) AS output_tokens FROM session_summary", _SS)
+USER_QUESTIONS_SQL = _sql("SELECT timestamp AS time, raw_user_prompt FROM user_intent ORDER BY time DESC NULLS LAST",
+                          _UI)
+RECENT_SESSIONS_SQL = _sql(
+    "SELECT session_id, user_id, session_start, session_end, total_turns, session_total_tokens, "
+    "session_total_cost_usd FROM session_summary "
+    "ORDER BY session_start DESC NULLS LAST, session_id ASC NULLS FIRST, user_id ASC NULLS FIRST LIMIT 20", _SS)
+OVERVIEW_TILES_SQL = _sql(
+    "SELECT (SELECT CAST(count(DISTINCT session_id) AS BIGINT) FROM session_summary) AS total_sessions, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM user_intent) AS total_questions, "
+    "(SELECT CAST(sum(session_total_tokens) AS BIGINT) FROM session_summary) AS tokens, "
+    "(SELECT CAST(sum(CAST(session_total_cost_usd AS DECIMAL(38, 12))) AS DOUBLE) FROM session_summary) AS usd_cost",
+    _SS, _UI)

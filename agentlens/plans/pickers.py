@@ -42,3 +42,30 @@ def tool_names(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
 def agent_names(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
     return (call_costs.filter(scope.where("timestamp", user="user_id", session="session_id"))
             .select("agent").distinct().orderBy(F.col("agent").asc_nulls_first()))
+
+
+# Reference SQL (DuckDB, raw tables), whole range and no selection.
+def _sql(body: str, *ctes: str) -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    return with_ctes(FLAT_CTES, *ctes) + body
+
+
+def _ctes():
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    from agentlens.operators.tools import TOOL_USAGE_CTE
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE
+    return SESSION_SUMMARY_CTE, LLM_CALLS_CTE, TOOL_USAGE_CTE
+
+
+_SS, _LC, _TU = _ctes()
+
+RECENT_USERS_SQL = _sql(
+    "SELECT user_id, max(session_start) AS last_session_start FROM session_summary WHERE user_id IS NOT NULL "
+    "GROUP BY user_id ORDER BY last_session_start DESC NULLS LAST, user_id LIMIT 1000", _SS)
+RECENT_SESSION_IDS_SQL = _sql(
+    "SELECT session_id, max(timestamp) AS last_event FROM flat GROUP BY session_id "
+    "ORDER BY last_event DESC NULLS LAST, session_id ASC NULLS FIRST LIMIT 1000")
+USER_SESSION_IDS_SQL = _sql(
+    "SELECT session_id, max(timestamp) AS last_event FROM flat WHERE false GROUP BY session_id")
+TOOL_NAMES_SQL = _sql("SELECT DISTINCT tool_name FROM tool_usage ORDER BY tool_name", _TU)
+AGENT_NAMES_SQL = _sql("SELECT DISTINCT agent FROM llm_calls ORDER BY agent NULLS FIRST", _LC)

@@ -29,7 +29,8 @@ def _bad_json(col: str) -> F.Column:
 
 
 def _bad_count(av: F.Column, path: str) -> F.Column:
-    present = ~F.is_variant_null(F.try_variant_get(av, path, "variant"))
+    sub = F.try_variant_get(av, path, "variant")
+    present = sub.isNotNull() & ~F.is_variant_null(sub)
     return present & J.integer(av, path).isNull()
 
 
@@ -59,3 +60,31 @@ def log_quality_report(log: DataFrame) -> DataFrame:
     totals = groups.agg(*sums)
     pairs = ", ".join(f"'{c}', `{c}`" for c in CHECKS)
     return totals.select(F.expr(f"stack({len(CHECKS)}, {pairs}) as (check, rows)"))
+
+
+# Reference SQL (DuckDB, raw tables).
+def _quality_sql() -> str:
+    from agentlens.functions.sqltext import integer
+    tok = ["$.usage_metadata.prompt_token_count", "$.usage_metadata.candidates_token_count",
+           "$.usage_metadata.total_token_count"]
+    bad_tok = " OR ".join(
+        f"(json_type(aj, '{p}') IS NOT NULL AND json_type(aj, '{p}') <> 'NULL' AND {integer('aj', p)} IS NULL)"
+        for p in tok)
+    return f"""
+WITH src AS (SELECT *, CASE WHEN json_valid(attributes) THEN CAST(attributes AS JSON) END AS aj FROM agent_events),
+c AS (SELECT
+  count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamp,
+  count(*) FILTER (WHERE session_id IS NULL) AS null_session_id,
+  count(*) FILTER (WHERE invocation_id IS NULL) AS null_invocation_id,
+  count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('USER_MESSAGE_RECEIVED', 'AGENT_STARTING',
+    'LLM_REQUEST', 'LLM_RESPONSE', 'TOOL_STARTING', 'TOOL_COMPLETED', 'AGENT_COMPLETED')) AS unknown_event_type,
+  count(*) FILTER (WHERE content IS NOT NULL AND NOT json_valid(content)) AS bad_content,
+  count(*) FILTER (WHERE attributes IS NOT NULL AND NOT json_valid(attributes)) AS bad_attributes,
+  count(*) FILTER (WHERE latency_ms IS NOT NULL AND NOT json_valid(latency_ms)) AS bad_latency,
+  count(*) FILTER (WHERE event_type = 'LLM_RESPONSE' AND ({bad_tok})) AS bad_token_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM agent_events)) AS repeated_rows
+FROM src)
+SELECT "check", CAST("rows" AS BIGINT) AS "rows" FROM (UNPIVOT c ON COLUMNS(*) INTO NAME "check" VALUE "rows")"""
+
+
+LOG_QUALITY_REPORT_SQL = _quality_sql()

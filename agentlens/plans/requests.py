@@ -10,7 +10,9 @@ keyed four ways -- all calls, by user, by session, by user and session --
 keeping only keys some request asks for.  Along each key the calls and the
 requests' range ends are sorted together and running totals are taken
 (:mod:`agentlens.functions.prefix`), so a request's answer is the running
-total at its upper end minus the one just before its lower end.
+total at its upper end minus the one just before its lower end.  The work is
+linear in calls plus requests, and a key holding most calls is spread over
+one task per minute of calls.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agentlens.functions.prefix import running_totals
+from agentlens.functions.timeutil import MICROS_PER_MINUTE, truncate
 from agentlens.functions.scope import SESSION_PLACEHOLDERS, TOOL_AGENT_PLACEHOLDERS, USER_PLACEHOLDERS, norm_column
 from agentlens.sources.pricing import COST_TYPE
 
@@ -43,8 +46,12 @@ def _key(hu, ku, hs, ks):
     return F.struct(F.lit(hu).alias("hu"), ku.alias("ku"), F.lit(hs).alias("hs"), ks.alias("ks"))
 
 
-def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame) -> DataFrame:
-    """Calls and cost per request within its scope (tool and agent are ignored)."""
+def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame, slice_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+    """Calls and cost per request within its scope (tool and agent are ignored).
+
+    ``slice_micros`` is the time span of one running-total slice: a key's
+    calls within one slice are summed in one task.
+    """
     blank = F.lit("")
     req = scopes.select(
         "request_id", "empty_range", F.col("range_from").alias("lo"), F.col("range_to").alias("hi"),
@@ -85,7 +92,8 @@ def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame) -> DataFrame:
               .unionByName(ends.select(*KEYS, "timestamp", "ord", "request_id", "side",
                                        F.lit(0).cast("long").alias("w"), zero_c.alias("c"),
                                        F.lit(0).cast("long").alias("cn"))))
-    run = running_totals(stream, KEYS, [F.col("timestamp"), F.col("ord")], ["w", "c", "cn"])
+    run = running_totals(stream, KEYS, [F.col("timestamp"), F.col("ord")], ["w", "c", "cn"],
+                         slice_col=truncate(F.col("timestamp"), slice_micros))
     at_ends = (run.filter(F.col("request_id").isNotNull())
                .groupBy("request_id")
                .agg(*[F.max(F.when(F.col("side") == F.lit(side), F.col(f"run_{v}"))).alias(f"{side}_{v}")
@@ -110,3 +118,34 @@ def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame) -> DataFrame:
         calls.cast("long").alias("calls"),
         F.when(costed > 0, cost).cast("double").alias("cost_usd"),
     )
+
+
+# Reference SQL (DuckDB, raw tables): each request tested against each call.
+def _requests_sql():
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    scopes = """
+scopes AS (
+  SELECT request_id, panel, range_from, range_to,
+    CASE WHEN user_sel IS NULL OR user_sel IN ('', 'Select_User', '--', 'All') THEN NULL ELSE user_sel END AS "user",
+    CASE WHEN session_sel IS NULL OR session_sel IN ('', 'Select_Session', '--', 'All') THEN NULL
+         ELSE session_sel END AS "session",
+    CASE WHEN tool_sel IS NULL OR tool_sel = 'All' THEN NULL ELSE tool_sel END AS tool,
+    CASE WHEN agent_sel IS NULL OR agent_sel = 'All' THEN NULL ELSE agent_sel END AS agent,
+    COALESCE(range_from IS NOT NULL AND range_to IS NOT NULL AND range_from > range_to, false) AS empty_range
+  FROM scope_requests
+)"""
+    apply = with_ctes(scopes) + "SELECT * FROM scopes"
+    cost = with_ctes(FLAT_CTES, LLM_CALLS_CTE, scopes) + """
+SELECT s.request_id, CAST(count(c.k) AS BIGINT) AS calls, CAST(sum(c.call_cost) AS DOUBLE) AS cost_usd
+FROM scopes s LEFT JOIN (SELECT *, 1 AS k FROM llm_calls) c
+  ON NOT s.empty_range
+  AND (s.range_from IS NULL OR c.timestamp >= s.range_from)
+  AND (s.range_to IS NULL OR c.timestamp <= s.range_to)
+  AND (s."user" IS NULL OR c.user_id = s."user")
+  AND (s."session" IS NULL OR c.session_id = s."session")
+GROUP BY s.request_id"""
+    return apply, cost
+
+
+APPLY_SCOPE_SQL, SCOPED_CALL_COST_SQL = _requests_sql()

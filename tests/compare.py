@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import math
 
@@ -45,11 +46,11 @@ def _norm_value(v):
         return _norm_value(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        try:
-            return pd.Timestamp(v).value // 1000 if hasattr(v, "hour") else v.isoformat()
-        except Exception:
-            return str(v)
+    if isinstance(v, (datetime.datetime, datetime.date)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.value // 1000
     return v
 
 
