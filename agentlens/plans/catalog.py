@@ -109,17 +109,57 @@ def incremental_summary_refresh(late: DataFrame, prices: PriceList, store_dir: s
     Expects ``<store_dir>/log`` (the stored log) and
     ``<store_dir>/session_summary`` (the stored summary) to exist.  Touched
     sessions are recomputed over the merged log, each distinct event once;
-    every other stored row is kept as it was.  The result is committed as the
-    next version of the summary.
+    every other stored row is kept as it was, including the group of rows
+    without a session id (NULL is no session).  The result is committed as
+    the next version of the summary.
     """
     spark = late.sparkSession
     summary = read_stored(spark, store_dir, "session_summary")
     if summary is None:
         raise FileNotFoundError(f"no stored session summary under {store_dir}")
-    touched = late.select("session_id").distinct()
+    touched = late.filter(F.col("session_id").isNotNull()).select("session_id").distinct()
     merged = merge_late_events(late, f"{store_dir}/log").select(*LOG_COLUMNS)
-    hit = merged.join(touched, merged["session_id"].eqNullSafe(touched["session_id"]), "left_semi")
+    hit = merged.join(touched, "session_id", "left_semi")
     redone = turns.session_summary(flatten(hit), prices)
-    kept = summary.join(touched, summary["session_id"].eqNullSafe(touched["session_id"]), "left_anti")
+    kept = summary.join(touched, "session_id", "left_anti")
     path = store.commit(kept.unionByName(redone.select(*summary.columns)), f"{store_dir}/session_summary")
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, raw tables).
+def _catalog_sql():
+    import re
+
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
+    status = ", ".join(f"('{n}', '{k}', true)" for n, k in [("model_pricing", "table")] + [(v, "view") for v in VIEW_NAMES])
+    publish = f"SELECT * FROM (VALUES {status}) AS t(object_name, kind, ok)"
+    refresh = with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE, LLM_CALLS_CTE) + (
+        "SELECT 'session_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM session_summary "
+        "UNION ALL SELECT 'turn_summary', CAST(count(*) AS BIGINT) FROM turn_summary "
+        "UNION ALL SELECT 'llm_calls', CAST(count(*) AS BIGINT) FROM llm_calls")
+
+    def renamed(sql: str) -> str:
+        for name in ["src", "flat", "priced", "ss_groups", "ss_resp", "session_summary"]:
+            sql = re.sub(rf"\b{name}\b", f"m_{name}", sql)
+        return sql.replace("FROM agent_events", "FROM merged_log")
+
+    cols = ", ".join(LOG_COLUMNS)
+    merged = f"""
+merged_log AS (
+  SELECT {cols} FROM (SELECT DISTINCT {cols} FROM agent_events)
+  UNION ALL
+  SELECT {cols} FROM (SELECT DISTINCT {cols} FROM late_agent_events) l
+  WHERE NOT EXISTS (SELECT 1 FROM agent_events a WHERE """ + " AND ".join(
+        f"a.{c} IS NOT DISTINCT FROM l.{c}" for c in LOG_COLUMNS) + """)
+),
+touched AS (SELECT DISTINCT session_id FROM late_agent_events WHERE session_id IS NOT NULL)"""
+    incremental = with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE, merged, renamed(FLAT_CTES),
+                            renamed(SESSION_SUMMARY_CTE)) + (
+        "SELECT * FROM session_summary WHERE session_id IS NULL OR session_id NOT IN (SELECT session_id FROM touched) "
+        "UNION ALL SELECT * FROM m_session_summary WHERE session_id IN (SELECT session_id FROM touched)")
+    return publish, refresh, incremental
+
+
+PUBLISH_VIEWS_SQL, REFRESH_DERIVED_TABLES_SQL, INCREMENTAL_SUMMARY_REFRESH_SQL = _catalog_sql()

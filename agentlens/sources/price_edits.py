@@ -49,3 +49,27 @@ def apply_price_changes(prices: DataFrame, changes: DataFrame) -> DataFrame:
         .alias("output_cost_per_token"),
         F.col("last_change_id").cast("long").alias("last_change_id"),
     )
+
+
+# Reference SQL (DuckDB, raw tables): the edits replayed one by one per model.
+APPLY_PRICE_CHANGES_SQL = """
+WITH RECURSIVE
+e AS (SELECT model_version, input_cost_per_token AS i, output_cost_per_token AS o, changed_at,
+        min(change_id) AS change_id FROM price_changes GROUP BY model_version, i, o, changed_at),
+s AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY changed_at, change_id) AS k FROM e),
+models AS (SELECT model_version FROM model_prices UNION SELECT model_version FROM e),
+st AS (
+  SELECT m.model_version, 0 AS k, p.model_version IS NOT NULL AS present, p.input_cost_per_token AS i,
+    p.output_cost_per_token AS o, CAST(NULL AS BIGINT) AS last_id
+  FROM models m LEFT JOIN model_prices p ON m.model_version = p.model_version
+  UNION ALL
+  SELECT st.model_version, s.k, NOT (s.i IS NULL AND s.o IS NULL),
+    CASE WHEN s.i IS NULL AND s.o IS NULL THEN NULL ELSE COALESCE(s.i, CASE WHEN st.present THEN st.i END) END,
+    CASE WHEN s.i IS NULL AND s.o IS NULL THEN NULL ELSE COALESCE(s.o, CASE WHEN st.present THEN st.o END) END,
+    s.change_id
+  FROM st JOIN s ON s.model_version = st.model_version AND s.k = st.k + 1
+)
+SELECT model_version, CAST(i AS DECIMAL(15, 12)) AS input_cost_per_token,
+  CAST(o AS DECIMAL(15, 12)) AS output_cost_per_token, last_id AS last_change_id
+FROM (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY k DESC) AS rn FROM st)
+WHERE rn = 1 AND present"""

@@ -93,3 +93,7 @@ def exact_sum(col: str) -> Column:
     its exact decimal; the decimal sum does not depend on row order.
     """
     return F.sum(F.col(col).cast(COST_TYPE)).cast("double")
+
+
+# Reference SQL (DuckDB, raw tables).
+MODEL_PRICING_SQL = "SELECT model_version, input_cost_per_token, output_cost_per_token FROM model_prices"

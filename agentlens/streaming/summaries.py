@@ -135,3 +135,22 @@ def stream_error_counts(spark: SparkSession, source: str, job_dir: str) -> DataF
     _run(agg, f"{job_dir}/error_counts", ["minute", "event_type", "agent"],
          f"{job_dir}/_checkpoint/error_counts").awaitTermination()
     return store.read_current(spark, f"{job_dir}/error_counts").select("minute", "event_type", "agent", "errors")
+
+
+# Reference SQL (DuckDB, raw tables) for the final state of the streaming jobs.
+def _stream_sql():
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    from agentlens.operators.llm_calls import LLM_CALLS_CTE
+    hour = "to_timestamp((epoch_us(timestamp) - epoch_us(timestamp) % 3600000000) / 1000000)"
+    minute = "to_timestamp((epoch_us(timestamp) - epoch_us(timestamp) % 60000000) / 1000000)"
+    hourly = with_ctes(FLAT_CTES, LLM_CALLS_CTE) + (
+        f"SELECT {hour} AS hour, model, CAST(count(*) AS BIGINT) AS calls, "
+        "CAST(sum(total_tokens) AS BIGINT) AS total_tokens, CAST(sum(call_cost) AS DOUBLE) AS cost_usd "
+        "FROM llm_calls WHERE timestamp IS NOT NULL GROUP BY 1, 2")
+    errors = with_ctes(FLAT_CTES) + (
+        f"SELECT {minute} AS minute, event_type, agent, CAST(count(*) AS BIGINT) AS errors FROM flat "
+        "WHERE status = 'ERROR' AND timestamp IS NOT NULL GROUP BY 1, 2, 3")
+    return hourly, errors
+
+
+STREAM_HOURLY_MODEL_USAGE_SQL, STREAM_ERROR_COUNTS_SQL = _stream_sql()
