@@ -36,9 +36,9 @@ def _sub(v: Column, path: str) -> Column:
 def scalar(v: Column, path: str) -> Column:
     """Text of a string, number or boolean at ``path``; otherwise NULL."""
     sub = _sub(v, path)
-    kind = F.schema_of_variant(sub)
-    is_scalar = ~F.is_variant_null(sub) & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
-    return F.when(is_scalar, F.try_variant_get(sub, "$", "string"))
+    # The type name's first letter: O for OBJECT, A for ARRAY, V for a JSON null.
+    kind = F.substring(F.schema_of_variant(sub), 1, 1)
+    return F.when(~kind.isin("O", "A", "V"), F.try_variant_get(sub, "$", "string"))
 
 
 def integer(v: Column, path: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agentlens.sources.events import LATE_SCHEMA, LOG_SCHEMA, flatten
@@ -36,6 +37,27 @@ SCOPE_REQUEST_SCHEMA = T.StructType([
 ])
 
 
+# Inputs up to this size (the optimizer's estimate) are spread over all cores.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Hash-spread a small log so its JSON is parsed on every core.
+
+    Parquet splits no finer than a row group, and a small file may hold a
+    single one, leaving one task to parse every payload.  Below
+    ``SPREAD_MAX_BYTES`` the rows are hash-partitioned over all cores first
+    (no sort, unlike a round-robin split).  Larger logs have many row groups
+    and are left alone, so their aggregations keep the map-side combine
+    before any shuffle.
+    """
+    stats = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stats > SPREAD_MAX_BYTES:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, F.xxhash64("session_id", "invocation_id", "timestamp"))
+
+
 @dataclass
 class LogFolder:
     spark: SparkSession
@@ -48,7 +70,7 @@ class LogFolder:
         return f"{self.path.rstrip('/')}/{name}.parquet"
 
     def log(self) -> DataFrame:
-        return self._read("agent_events", LOG_SCHEMA)
+        return spread_small(self._read("agent_events", LOG_SCHEMA))
 
     def late(self) -> DataFrame:
         return self._read("late_agent_events", LATE_SCHEMA)

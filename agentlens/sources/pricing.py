@@ -7,7 +7,7 @@ depend on row order; costs become doubles only on output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,40 +18,44 @@ PRICE_SCHEMA = T.StructType([
     T.StructField("output_cost_per_token", PRICE_TYPE),
 ])
 
-# A price list is a dimension with one row per model.  Above this many rows
-# it is joined with a shuffle instead of being broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-class DuplicateModelError(ValueError):
-    pass
+# A price list is a dimension with one row per model.  It is broadcast when
+# the optimizer's size estimate is at most this many bytes; larger lists are
+# joined with a shuffle.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 class PriceList:
-    """A validated price list and the row count that proves its size."""
+    """A price list whose model names are checked to be unique.
+
+    The check is part of the plan: a query using the list fails when a model
+    appears twice, with no separate job to run first.
+    """
 
-    def __init__(self, df: DataFrame, rows: int):
+    def __init__(self, df: DataFrame, size_bytes: int):
         self.df = df
-        self.rows = rows
+        self.size_bytes = size_bytes
 
     def for_join(self) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= BROADCAST_MAX_ROWS else self.df
+        return F.broadcast(self.df) if self.size_bytes <= BROADCAST_MAX_BYTES else self.df
+
+
+def _size_estimate(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def model_pricing(prices: DataFrame) -> PriceList:
-    """Validate a price list: reject a model listed twice, record its size."""
+    """Validate a price list: a model listed twice fails the query using it."""
     df = prices.select(
         F.col("model_version").cast("string").alias("model_version"),
         F.col("input_cost_per_token").cast(PRICE_TYPE).alias("input_cost_per_token"),
         F.col("output_cost_per_token").cast(PRICE_TYPE).alias("output_cost_per_token"),
     )
-    stats = (df.groupBy("model_version").count()
-             .agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
-             .first())
-    rows, most = int(stats["rows"] or 0), int(stats["most"] or 0)
-    if most > 1:
-        raise DuplicateModelError("price list holds a model_version more than once")
-    return PriceList(df, rows)
+    copies = F.count(F.lit(1)).over(Window.partitionBy("model_version"))
+    checked = (df.withColumn("_copies", copies)
+               .filter(F.assert_true(F.col("_copies") == 1, "price list holds a model_version more than once")
+                       .isNull())
+               .drop("_copies"))
+    return PriceList(checked, _size_estimate(df))
 
 
 def as_price_list(prices: "PriceList | DataFrame") -> PriceList:
