@@ -395,9 +395,12 @@ def apply_price_changes(spark: SparkSession, folder: str, store: str | None = No
     return spark.read.parquet(path)
 
 
-def publish_views(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, folder: str, store: str | None = None,
+                  log_table: str = "agent_events") -> DataFrame:
+    """Register the folder's log as table ``log_table`` and publish the views over it."""
     f = LogFolder(spark, folder)
-    return catalog.publish_views(f.log(), f.prices(), f"{store_mod.store_for(spark, folder, store)}/model_pricing")
+    log = catalog.register_log_table(spark, log_table, f.table_path("agent_events"))
+    return catalog.publish_views(log, f.prices(), f"{store_mod.store_for(spark, folder, store)}/model_pricing")
 
 
 def refresh_derived_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from agentlens.operators import activity, llm_calls, tools, turns
 from agentlens.sources import store
-from agentlens.sources.events import LOG_COLUMNS, flatten
+from agentlens.sources.events import LOG_COLUMNS, LOG_SCHEMA, flatten
 from agentlens.sources.ingest import merge_late_events, stored_log
 from agentlens.sources.pricing import PriceList
 
@@ -47,19 +47,32 @@ def _views(log: DataFrame, prices: PriceList) -> dict:
     }
 
 
-def publish_views(log: DataFrame, prices: PriceList, table_dir: str) -> DataFrame:
+def register_log_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register stored log files as an external catalog table (files are only read)."""
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=LOG_SCHEMA)
+    return spark.table(name)
+
+
+def publish_views(log: DataFrame, prices: PriceList, table_dir: str,
+                  price_table: str = "model_pricing") -> DataFrame:
     """Create or replace the price table and the eight views; report each object.
 
-    A failure on one object is reported with ``ok`` false and the rest go on.
+    Pass the log as a catalog table (``spark.table(name)``): a view then
+    reflects rows later written to that table through Spark without being
+    published again.  The price table is an external table over a committed
+    version of the price list.  A failure on one object is reported with
+    ``ok`` false and the rest go on.
     """
     spark = log.sparkSession
     status = []
     try:
         path = store.commit(prices.df, table_dir)
-        spark.read.parquet(path).createOrReplaceTempView("model_pricing")
-        status.append(("model_pricing", "table", True))
+        spark.sql(f"DROP TABLE IF EXISTS `{price_table}`")
+        spark.catalog.createTable(price_table, path=path, source="parquet")
+        status.append((price_table, "table", True))
     except Exception:
-        status.append(("model_pricing", "table", False))
+        status.append((price_table, "table", False))
     for name, build in _views(log, prices).items():
         try:
             build().createOrReplaceTempView(name)

@@ -162,3 +162,20 @@ def test_session_windows_are_partitioned(spark, sf001):
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "Window [" in plan or "Window" in plan
+
+
+def test_published_views_follow_the_log_table(spark, sf0001, tmp_path):
+    from agentlens.plans import catalog
+    from agentlens.sources.events import read_log
+
+    src = LogFolder(spark, sf0001)
+    first = src.log().filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").limit(10)
+    first.write.parquet(str(tmp_path / "log"))
+    log = catalog.register_log_table(spark, "published_log_test", str(tmp_path / "log"))
+    status = catalog.publish_views(log, src.prices(), str(tmp_path / "prices"), price_table="prices_test")
+    assert all(r.ok for r in status.collect()) and status.count() == 9
+    assert spark.table("user_intent").count() == 10
+    src.log().filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").write.insertInto("published_log_test")
+    expected = read_log(spark, str(tmp_path / "log")).filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").count()
+    assert spark.table("user_intent").count() == expected > 10
+    assert spark.table("prices_test").count() == src.price_table().count()
