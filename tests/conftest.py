@@ -26,6 +26,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="agentlens-test-wh-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
