@@ -206,6 +206,11 @@ def daily_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
     return cost.daily_cost_by_model(_call_costs(spark, folder))
 
 
+def unpriced_models(spark: SparkSession, folder: str) -> DataFrame:
+    _, flat, prices = _ctx(spark, folder)
+    return cost.unpriced_models(calls_op.llm_call_costs(flat, prices), prices)
+
+
 def scoped_call_cost(spark: SparkSession, folder: str) -> DataFrame:
     f, flat, prices = _ctx(spark, folder)
     return requests.scoped_call_cost(requests.apply_scope(f.scope_requests()),
@@ -273,6 +278,11 @@ def error_details(spark: SparkSession, folder: str, start: Time = None, end: Tim
     return diagnostics.error_details(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
+def tool_error_rates(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
+                     session=None, tool=None) -> DataFrame:
+    return diagnostics.tool_error_rates(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
+
+
 def diagnostics_tiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                       session=None) -> DataFrame:
     _, flat, prices = _ctx(spark, folder)
@@ -368,6 +378,10 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.log_quality_report(LogFolder(spark, folder).log())
 
 
+def multi_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.multi_user_sessions(_sessions(spark, folder))
+
+
 def intent_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     return topics.intent_topics(_intent(spark, folder), k=k)
 

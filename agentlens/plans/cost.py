@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agentlens.functions.scope import ALL, Scope
 from agentlens.functions.timeutil import utc_date
-from agentlens.sources.pricing import exact_sum
+from agentlens.sources.pricing import PriceList, exact_sum
 
 
 def _scoped_calls(calls: DataFrame, scope: Scope) -> DataFrame:
@@ -84,6 +84,25 @@ def daily_cost_by_model(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
             .orderBy(F.col("day").asc_nulls_first(), F.col("model").asc_nulls_first()))
 
 
+def unpriced_models(call_costs: DataFrame, prices: PriceList) -> DataFrame:
+    """Models logged on responses that the price list lacks; their calls cost 0.
+
+    ``priced_as`` is the priced name equal to the logged one after trimming
+    and case folding (the smallest if several), to show likely typos.
+    """
+    p = prices.for_join().select("model_version")
+    unpriced = (call_costs.join(p, call_costs["model"] == p["model_version"], "left_anti")
+                .groupBy("model")
+                .agg(F.count(F.lit(1)).alias("calls"), F.sum("total_tokens").alias("total_tokens"),
+                     F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    norm = prices.for_join().select(F.lower(F.trim("model_version")).alias("_norm"),
+                                    F.col("model_version").alias("_priced"))
+    return (unpriced.join(norm, F.lower(F.trim(unpriced["model"])) == norm["_norm"], "left")
+            .groupBy("model", "calls", "total_tokens", "first_seen", "last_seen")
+            .agg(F.min("_priced").alias("priced_as"))
+            .orderBy(F.col("calls").desc(), F.col("model").asc_nulls_first()))
+
+
 # Reference SQL (DuckDB, raw tables), whole range and no selection.
 def _sql(body: str, *ctes: str) -> str:
     from agentlens.functions.sqltext import FLAT_CTES, with_ctes
@@ -125,3 +144,12 @@ DAILY_COST_BY_MODEL_SQL = _sql(
     "CAST(sum(prompt_tokens) AS BIGINT) AS prompt_tokens, CAST(sum(completion_tokens) AS BIGINT) AS completion_tokens, "
     "CAST(sum(total_tokens) AS BIGINT) AS total_tokens, CAST(sum(call_cost) AS DOUBLE) AS cost_usd "
     "FROM llm_calls GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST", _LC)
+
+UNPRICED_MODELS_SQL = _sql(
+    "SELECT u.model, u.calls, u.total_tokens, u.first_seen, u.last_seen, min(p.model_version) AS priced_as FROM ("
+    "SELECT model, CAST(count(*) AS BIGINT) AS calls, CAST(sum(total_tokens) AS BIGINT) AS total_tokens, "
+    "min(timestamp) AS first_seen, max(timestamp) AS last_seen FROM llm_calls "
+    "WHERE model IS NULL OR model NOT IN (SELECT model_version FROM model_prices) GROUP BY model) u "
+    "LEFT JOIN model_prices p ON lower(trim(u.model)) = lower(trim(p.model_version)) "
+    "GROUP BY u.model, u.calls, u.total_tokens, u.first_seen, u.last_seen ORDER BY calls DESC, model NULLS FIRST",
+    _LC)

@@ -130,6 +130,19 @@ def tool_latency_quantiles(flat: DataFrame) -> DataFrame:
             .orderBy(F.col("tool_name").asc_nulls_first()))
 
 
+def tool_error_rates(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Per tool: completed calls, failed calls, error share and mean latency."""
+    from agentlens.sources.events import TOOL_COMPLETED
+    done = flat.filter((F.col("event_type") == F.lit(TOOL_COMPLETED))
+                       & scope.where("timestamp", user="user_id", session="session_id", tool="tool_name"))
+    return (done.groupBy("tool_name")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count_if(F.col("status") == F.lit(ERROR_STATUS)).alias("errors"),
+                 F.avg("total_ms").alias("avg_ms"))
+            .select("tool_name", "calls", "errors", (F.col("errors") / F.col("calls")).alias("error_rate"), "avg_ms")
+            .orderBy(F.col("error_rate").desc(), F.col("calls").desc(), F.col("tool_name").asc_nulls_first()))
+
+
 def diagnostics_tiles(flat: DataFrame, prices: PriceList, scope: Scope = ALL) -> DataFrame:
     """Errors, peak first-token time, call cost and success rate in one job.
 
@@ -210,3 +223,8 @@ DIAGNOSTICS_TILES_SQL = _sql(
     "(SELECT CAST(sum(call_cost) AS DOUBLE) FROM llm_calls) AS cost_usd, "
     "(SELECT CAST(count(*) FILTER (WHERE errors_in_turn = 0) AS DOUBLE) / NULLIF(count(*), 0) FROM turn_summary) "
     "AS success_rate", _TS, _LC)
+TOOL_ERROR_RATES_SQL = _sql(
+    "SELECT tool_name, calls, errors, CAST(errors AS DOUBLE) / calls AS error_rate, avg_ms FROM ("
+    "SELECT tool_name, CAST(count(*) AS BIGINT) AS calls, CAST(count(*) FILTER (WHERE status = 'ERROR') AS BIGINT) "
+    "AS errors, avg(total_ms) AS avg_ms FROM flat WHERE event_type = 'TOOL_COMPLETED' GROUP BY tool_name) "
+    "ORDER BY error_rate DESC, calls DESC, tool_name NULLS FIRST")

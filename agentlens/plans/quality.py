@@ -62,6 +62,20 @@ def log_quality_report(log: DataFrame) -> DataFrame:
     return totals.select(F.expr(f"stack({len(CHECKS)}, {pairs}) as (check, rows)"))
 
 
+def multi_user_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions carrying more than one user (a NULL user counts as one).
+
+    Session-based token and cost totals count such a session once per user.
+    """
+    return (sessions.filter(F.col("session_id").isNotNull()).groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("users"),
+                 F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user"),
+                 F.count_if(F.col("user_id").isNull()).alias("null_user_rows"),
+                 F.min("session_start").alias("session_start"))
+            .filter(F.col("users") > 1)
+            .orderBy(F.col("users").desc(), "session_id"))
+
+
 # Reference SQL (DuckDB, raw tables).
 def _quality_sql() -> str:
     from agentlens.functions.sqltext import integer
@@ -88,3 +102,16 @@ SELECT "check", CAST("rows" AS BIGINT) AS "rows" FROM (UNPIVOT c ON COLUMNS(*) I
 
 
 LOG_QUALITY_REPORT_SQL = _quality_sql()
+
+
+def _multi_user_sql() -> str:
+    from agentlens.functions.sqltext import FLAT_CTES, with_ctes
+    from agentlens.operators.turns import SESSION_SUMMARY_CTE
+    return with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE) + (
+        "SELECT session_id, CAST(count(*) AS BIGINT) AS users, min(user_id) AS first_user, max(user_id) AS last_user, "
+        "CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS null_user_rows, "
+        "min(session_start) AS session_start FROM session_summary WHERE session_id IS NOT NULL "
+        "GROUP BY session_id HAVING count(*) > 1 ORDER BY users DESC, session_id")
+
+
+MULTI_USER_SESSIONS_SQL = _multi_user_sql()

@@ -58,6 +58,9 @@ CASES = [
     ("log_quality_report", quality.LOG_QUALITY_REPORT_SQL, (), False),
     ("apply_scope", requests.APPLY_SCOPE_SQL, (), False),
     ("scoped_call_cost", requests.SCOPED_CALL_COST_SQL, (), False),
+    ("unpriced_models", cost.UNPRICED_MODELS_SQL, (), True),
+    ("tool_error_rates", diagnostics.TOOL_ERROR_RATES_SQL, (), True),
+    ("multi_user_sessions", quality.MULTI_USER_SESSIONS_SQL, (), True),
 ]
 
 
