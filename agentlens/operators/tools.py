@@ -13,11 +13,12 @@ tool is repeated many times in one turn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
 from agentlens.functions.sqltext import FLAT_CTES, first_jtext, with_ctes
+from agentlens.functions.prefix import minute_slice, position
 from agentlens.functions.scope import Scope
 from agentlens.sources.events import TOOL_ARG_PATHS, TOOL_COMPLETED, TOOL_RESULT_PATHS, TOOL_STARTING
 
@@ -51,9 +52,13 @@ def tool_completions(flat: DataFrame) -> DataFrame:
 
 
 def _numbered(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Number rows 1, 2, ... within (invocation_id, tool_name), NULLs first."""
+    """Number rows 1, 2, ... within (invocation_id, tool_name), NULLs first.
+
+    Numbering runs per (group, minute of the first order column), so one
+    tool repeated very often in one turn is still numbered by many tasks.
+    """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    return df.withColumn("n", F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order)))
+    return position(df, GROUP, order, minute_slice(F.col(order_cols[0])), "n")
 
 
 def tool_usage(flat: DataFrame, pairing: str = "all") -> DataFrame:

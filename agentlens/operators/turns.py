@@ -1,10 +1,12 @@
 """Turn and session summaries.
 
 Both come from one aggregation of the log by (session, invocation, user):
-the *turn rollup*.  It is partially aggregated before its shuffle, then
-repartitioned by ``session_id`` once, so the session-wide windows (turn
-numbering, session token totals) and the session aggregation that follow
-need no further shuffle.
+the *turn rollup*, combined map-side before its shuffle.  The session
+summary aggregates turn rows again by (session, user), also map-side first,
+and spreads session totals over the few user rows of a session with a
+window.  Turn numbering within a session uses sliced positions
+(:func:`agentlens.functions.prefix.position`), so a session holding a large
+share of all turns is still numbered by many tasks.
 
 Token and cost totals belong to the session (or turn) and not to the user:
 every user row of a multi-user session repeats the session's totals.  NULL
@@ -16,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agentlens.functions.prefix import minute_slice, position
 from agentlens.functions.timeutil import elapsed_ms
 from agentlens.sources.events import ERROR_STATUS, LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, USER_MESSAGE
 from agentlens.sources.pricing import PriceList, with_cost
@@ -68,24 +71,26 @@ def turn_rollup(flat: DataFrame, prices: PriceList, extra: dict[str, Column] | N
     ``extra`` adds more aggregate columns (used by one-pass dashboard tiles).
     """
     rows = with_cost(flat, prices)
-    return rows.groupBy(*TURN_KEYS).agg(*rollup_aggregates(extra)).repartition("session_id")
+    return rows.groupBy(*TURN_KEYS).agg(*rollup_aggregates(extra))
 
 
 def turn_summary_from_rollup(rollup: DataFrame) -> DataFrame:
     by_turn = Window.partitionBy("session_id", "invocation_id")
-    by_session = Window.partitionBy("session_id").orderBy(
-        F.col("t_start").asc_nulls_first(), F.col("invocation_id").asc_nulls_first(),
-        F.col("user_id").asc_nulls_first())
     ids_known = F.col("session_id").isNotNull() & F.col("invocation_id").isNotNull()
     duration = elapsed_ms(F.col("t_start"), F.col("t_end"))
     overhead = F.when(
         duration.isNotNull() & F.col("llm_ms").isNotNull() & F.col("tool_ms").isNotNull(),
         F.greatest(duration - F.col("llm_ms") - F.col("tool_ms"), F.lit(0).cast("long")),
     )
-    return rollup.select(
+    numbered = position(
+        rollup, ["session_id"],
+        [F.col("t_start").asc_nulls_first(), F.col("invocation_id").asc_nulls_first(),
+         F.col("user_id").asc_nulls_first()],
+        minute_slice(F.col("t_start")), "turn_index")
+    return numbered.select(
         "session_id", "invocation_id", "user_id",
         F.when(ids_known, F.min("query_pick").over(by_turn).getField("text")).alias("user_query"),
-        F.row_number().over(by_session).cast("int").alias("turn_index"),
+        F.col("turn_index").cast("int").alias("turn_index"),
         F.col("t_start").alias("turn_start"),
         F.col("t_end").alias("turn_end"),
         F.col("n_llm_requests").alias("llm_calls_in_turn"),
@@ -106,7 +111,7 @@ def turn_summary(flat: DataFrame, prices: PriceList) -> DataFrame:
 
 
 def session_rollup(rollup: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Aggregate turn rows to (session_id, user_id); no shuffle after the rollup."""
+    """Aggregate turn rows to (session_id, user_id), combined map-side first."""
     aggs = [
         F.min("t_start").alias("session_start"),
         F.max("t_end").alias("session_end"),

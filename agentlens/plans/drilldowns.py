@@ -7,10 +7,11 @@ selected it gives that session's panel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions.scope import ALL, Scope
+from agentlens.functions.prefix import minute_slice, previous
 from agentlens.functions.timeutil import elapsed_ms
 
 
@@ -25,15 +26,16 @@ def conversation_flow(transcript: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Chat replay with the gap since the previous message of the same session.
 
     The range is applied first, so the first message in range has no gap.
+    The previous message is found per (session, minute) slice, so a long
+    session is not replayed by a single task.
     """
     rows = _sessions(transcript, scope, "timestamp")
-    order = Window.partitionBy("session_id").orderBy(
-        F.col("timestamp").asc_nulls_first(), (F.col("speaker") != F.lit("Human")).asc(),
-        F.col("message").asc_nulls_first())
-    prev = F.lag("timestamp").over(order)
-    return rows.select(
+    human_first = (F.col("speaker") != F.lit("Human")).asc()
+    order = [F.col("timestamp").asc_nulls_first(), human_first, F.col("message").asc_nulls_first()]
+    with_prev = previous(rows, ["session_id"], order, "timestamp", minute_slice(F.col("timestamp")), "_prev")
+    return with_prev.select(
         "session_id", F.col("timestamp").alias("time"), "speaker", "message",
-        elapsed_ms(prev, F.col("timestamp")).alias("duration_ms"),
+        elapsed_ms(F.col("_prev"), F.col("timestamp")).alias("duration_ms"),
     ).orderBy("session_id", F.col("time").asc_nulls_first(), (F.col("speaker") != F.lit("Human")).asc(),
               F.col("message").asc_nulls_first())
 

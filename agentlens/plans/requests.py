@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agentlens.functions.prefix import running_totals
-from agentlens.functions.timeutil import MICROS_PER_MINUTE, truncate
+from agentlens.functions.prefix import minute_slice, running_totals
 from agentlens.functions.scope import SESSION_PLACEHOLDERS, TOOL_AGENT_PLACEHOLDERS, USER_PLACEHOLDERS, norm_column
 from agentlens.sources.pricing import COST_TYPE
 
@@ -46,11 +45,10 @@ def _key(hu, ku, hs, ks):
     return F.struct(F.lit(hu).alias("hu"), ku.alias("ku"), F.lit(hs).alias("hs"), ks.alias("ks"))
 
 
-def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame, slice_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame) -> DataFrame:
     """Calls and cost per request within its scope (tool and agent are ignored).
 
-    ``slice_micros`` is the time span of one running-total slice: a key's
-    calls within one slice are summed in one task.
+    A key's calls within one minute are summed in one task.
     """
     blank = F.lit("")
     req = scopes.select(
@@ -93,7 +91,7 @@ def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame, slice_micros: int
                                        F.lit(0).cast("long").alias("w"), zero_c.alias("c"),
                                        F.lit(0).cast("long").alias("cn"))))
     run = running_totals(stream, KEYS, [F.col("timestamp"), F.col("ord")], ["w", "c", "cn"],
-                         slice_col=truncate(F.col("timestamp"), slice_micros))
+                         slice_col=minute_slice(F.col("timestamp")))
     at_ends = (run.filter(F.col("request_id").isNotNull())
                .groupBy("request_id")
                .agg(*[F.max(F.when(F.col("side") == F.lit(side), F.col(f"run_{v}"))).alias(f"{side}_{v}")
