@@ -6,11 +6,14 @@ Every job has the same shape:
 2. a streaming ``groupBy`` aggregation in *update* mode with no watermark,
    so a row is never dropped however late it arrives -- Spark's state store,
    checkpointed under the job's folder, holds the running aggregates;
-3. a ``foreachBatch`` sink that upserts the changed groups (their full
-   current values) into a stored table committed as a new version.
+3. a ``foreachBatch`` sink that writes the changed groups (their full
+   current values) as the change set of that batch, in its own folder.
 
-Replaying a micro-batch after a restart re-applies the same full values, so
-the upsert is idempotent and a stop anywhere neither loses nor doubles rows.
+The current table is the latest change of every key, found with an
+aggregation combined map-side.  A micro-batch costs work in proportion to
+what it changed, not to the whole table.  Replaying a micro-batch after a
+restart rewrites the same folder with the same values, so a stop anywhere
+neither loses nor doubles rows.
 
 The session and turn summaries share one streaming aggregation per
 (session, invocation, user): the mergeable turn partials of
@@ -42,40 +45,35 @@ def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return reader.parquet(path)
 
 
-def _upsert_sink(table_dir: str, keys: list[str]):
-    """foreachBatch function replacing the stored rows of the changed keys."""
+def _changes_sink(table_dir: str):
+    """foreachBatch function writing a batch's changed groups to its own folder."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The changed groups are written once per batch id (a replay rewrites
-        # the same folder) and read back, so the micro-batch is computed once.
-        staged = f"{table_dir}/_batches/b{batch_id:010d}"
-        batch.write.mode("overwrite").parquet(staged)
-        changed = spark.read.parquet(staged)
-        old = store.read_current(spark, table_dir)
-        if old is None:
-            merged = changed
-        else:
-            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-            merged = old.join(changed, cond, "left_anti").unionByName(changed)
-        store.commit(merged, table_dir)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{table_dir}/changes/b={batch_id:012d}")
 
     return sink
 
 
+def current_rows(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
+    """The latest change of every key (NULL keys included), without bookkeeping columns."""
+    path = f"{table_dir}/changes"
+    if not store.exists(spark, path):
+        return None
+    changes = spark.read.parquet(path).drop("b")
+    values = [c for c in changes.columns if c not in keys and c != "_batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def _run(agg: DataFrame, table_dir: str, keys: list[str], checkpoint: str, available_now: bool = True):
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_sink(table_dir, keys)))
+              .foreachBatch(_changes_sink(table_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _stored(spark: SparkSession, table_dir: str, schema: DataFrame) -> DataFrame:
-    df = store.read_current(spark, table_dir)
-    return df if df is not None else schema.limit(0)
-
-
 def turn_partials(events: DataFrame, prices: PriceList) -> DataFrame:
     """Streaming turn partials; the batch side repartitions them by session."""
     rows = with_cost(flatten(events), prices)
@@ -90,8 +88,7 @@ def run_turn_partials(spark: SparkSession, source: str, prices: PriceList, job_d
 
 
 def stored_turn_partials(spark: SparkSession, job_dir: str) -> DataFrame | None:
-    df = store.read_current(spark, f"{job_dir}/turn_partials")
-    return None if df is None else df.repartition("session_id")
+    return current_rows(spark, f"{job_dir}/turn_partials", turns.TURN_KEYS)
 
 
 def stream_session_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str) -> DataFrame:
@@ -120,7 +117,7 @@ def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceLis
     agg = hourly_model_usage(log_stream(spark, source), prices)
     _run(agg, f"{job_dir}/hourly_model_usage", ["hour", "model"],
          f"{job_dir}/_checkpoint/hourly_model_usage").awaitTermination()
-    out = store.read_current(spark, f"{job_dir}/hourly_model_usage")
+    out = current_rows(spark, f"{job_dir}/hourly_model_usage", ["hour", "model"])
     return out.select("hour", "model", "calls", "total_tokens", F.col("cost").cast("double").alias("cost_usd"))
 
 
@@ -134,7 +131,8 @@ def stream_error_counts(spark: SparkSession, source: str, job_dir: str) -> DataF
     agg = minute_error_counts(log_stream(spark, source))
     _run(agg, f"{job_dir}/error_counts", ["minute", "event_type", "agent"],
          f"{job_dir}/_checkpoint/error_counts").awaitTermination()
-    return store.read_current(spark, f"{job_dir}/error_counts").select("minute", "event_type", "agent", "errors")
+    out = current_rows(spark, f"{job_dir}/error_counts", ["minute", "event_type", "agent"])
+    return out.select("minute", "event_type", "agent", "errors")
 
 
 # Reference SQL (DuckDB, raw tables) for the final state of the streaming jobs.
