@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from agentlens.operators import activity, llm_calls, tools, turns
 from agentlens.sources import store
 from agentlens.sources.events import LOG_COLUMNS, LOG_SCHEMA, flatten
-from agentlens.sources.ingest import merge_late_events, stored_log
+from agentlens.sources.ingest import merge_late_events
 from agentlens.sources.pricing import PriceList
 
 VIEW_NAMES = ["session_summary", "turn_summary", "llm_calls", "tool_usage", "agent_routing", "user_intent",

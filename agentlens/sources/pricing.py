@@ -58,10 +58,6 @@ def model_pricing(prices: DataFrame) -> PriceList:
     return PriceList(checked, _size_estimate(df))
 
 
-def as_price_list(prices: "PriceList | DataFrame") -> PriceList:
-    return prices if isinstance(prices, PriceList) else model_pricing(prices)
-
-
 COST_TYPE = T.DecimalType(38, 12)
 
 

@@ -3,14 +3,13 @@
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from agentlens import jobs
 from agentlens.operators import tools, turns
 from agentlens.plans import diagnostics
 from agentlens.sources import store
-from agentlens.sources.events import LOG_COLUMNS, flatten
+from agentlens.sources.events import LOG_COLUMNS
 from agentlens.sources.folder import LogFolder
 from agentlens.sources.ingest import ingest_agent_events, merge_late_events, stored_log
 from agentlens.streaming import summaries

@@ -15,7 +15,6 @@ from agentlens.operators.llm_calls import LLM_CALLS_CTE
 from agentlens.operators.tools import TOOL_USAGE_CTE
 from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
 from tests.compare import assert_same, duck
-from tests.conftest import data_dir
 
 LO = datetime(2026, 3, 10, 0, 0, tzinfo=timezone.utc)
 HI = datetime(2026, 3, 17, 12, 0, tzinfo=timezone.utc)
