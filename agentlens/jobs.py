@@ -283,6 +283,11 @@ def tool_error_rates(spark: SparkSession, folder: str, start: Time = None, end:
     return diagnostics.tool_error_rates(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
 
 
+def model_latency_quantiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
+                            session=None) -> DataFrame:
+    return diagnostics.model_latency_quantiles(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+
+
 def diagnostics_tiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                       session=None) -> DataFrame:
     _, flat, prices = _ctx(spark, folder)

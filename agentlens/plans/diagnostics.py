@@ -143,6 +143,21 @@ def tool_error_rates(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
             .orderBy(F.col("error_rate").desc(), F.col("calls").desc(), F.col("tool_name").asc_nulls_first()))
 
 
+def model_latency_quantiles(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Approximate median and 95th percentile of response latency and first-token time per model."""
+    def q(col: str) -> "F.Column":
+        return F.percentile_approx(col, [0.5, 0.95], PERCENTILE_ACCURACY)
+
+    calls = _responses(flat, scope)
+    return (calls.groupBy(F.col("model_version").alias("model"))
+            .agg(F.count(F.lit(1)).alias("calls"), q("total_ms").alias("lat"), q("ttft_ms").alias("ttft"))
+            .select("model", "calls",
+                    F.col("lat")[0].cast("long").alias("p50_ms"), F.col("lat")[1].cast("long").alias("p95_ms"),
+                    F.col("ttft")[0].cast("long").alias("p50_ttft_ms"),
+                    F.col("ttft")[1].cast("long").alias("p95_ttft_ms"))
+            .orderBy(F.col("calls").desc(), F.col("model").asc_nulls_first()))
+
+
 def diagnostics_tiles(flat: DataFrame, prices: PriceList, scope: Scope = ALL) -> DataFrame:
     """Errors, peak first-token time, call cost and success rate in one job.
 

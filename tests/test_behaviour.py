@@ -124,6 +124,30 @@ def test_tool_latency_quantiles_ranks(spark, sf001):
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * len(vals))
 
 
+def _check_rank(vals, p, value):
+    if not vals:
+        assert value is None
+        return
+    exact_rank = next(i for i, v in enumerate(vals) if (i + 1) >= p * len(vals))
+    assert value in vals
+    ranks = [i for i, v in enumerate(vals) if v == value]
+    assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * len(vals))
+
+
+def test_model_latency_quantiles_ranks(spark, sf001):
+    got = {r.model: r for r in jobs.model_latency_quantiles(spark, sf001).collect()}
+    flat = LogFolder(spark, sf001).flat().filter(F.col("event_type") == "LLM_RESPONSE")
+    pdf = flat.select("model_version", "total_ms", "ttft_ms").toPandas()
+    for model, grp in pdf.groupby("model_version", dropna=False):
+        row = got[None if pd.isna(model) else model]
+        assert row.calls == len(grp)
+        lat = sorted(int(v) for v in grp["total_ms"].dropna())
+        ttft = sorted(int(v) for v in grp["ttft_ms"].dropna())
+        for p, a, b in ((0.5, row.p50_ms, row.p50_ttft_ms), (0.95, row.p95_ms, row.p95_ttft_ms)):
+            _check_rank(lat, p, a)
+            _check_rank(ttft, p, b)
+
+
 def test_pair_totals_equal_the_pair_listing(spark, odd):
     flat = LogFolder(spark, odd).flat()
     listing = tools.tool_usage(flat)
