@@ -37,13 +37,21 @@ def _resp(col: str) -> Column:
     return F.when(_is(LLM_RESPONSE), F.col(col))
 
 
-def rollup_aggregates(extra: dict[str, Column] | None = None) -> list[Column]:
-    """Mergeable per-turn partials over rows carrying ``call_cost`` and ``cv``."""
+def _query_pick() -> Column:
     summary = J.scalar(F.col("cv"), "$.text_summary")
-    query_pick = F.when(
+    return F.when(
         _is(USER_MESSAGE) & summary.isNotNull(),
         F.struct(F.col("timestamp").isNull().alias("late"), F.col("timestamp").alias("ts"), summary.alias("text")),
     )
+
+
+def rollup_aggregates(extra: dict[str, Column] | None = None, with_query: bool = False) -> list[Column]:
+    """Mergeable per-turn partials over rows carrying ``call_cost`` (and ``cv``).
+
+    All are numeric, so the aggregation stays hash-based.  ``with_query``
+    adds ``query_pick`` (the earliest summary), a string-valued partial that
+    makes Spark sort the rows; batch jobs pick it separately instead.
+    """
     aggs = [
         F.min("timestamp").alias("t_start"),
         F.max("timestamp").alias("t_end"),
@@ -58,13 +66,22 @@ def rollup_aggregates(extra: dict[str, Column] | None = None) -> list[Column]:
         F.sum(F.when(_is(LLM_RESPONSE), F.col("total_ms")).otherwise(F.lit(0))).alias("llm_ms"),
         F.sum(F.when(_is(TOOL_COMPLETED), F.col("total_ms")).otherwise(F.lit(0))).alias("tool_ms"),
         F.max("ttft_ms").alias("max_ttft"),
-        F.min(query_pick).alias("query_pick"),
     ]
+    if with_query:
+        aggs.append(F.min(_query_pick()).alias("query_pick"))
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
     return aggs
 
 
+def turn_queries(flat: DataFrame) -> DataFrame:
+    """The earliest user-message summary of each (session_id, invocation_id), ties to the smaller text."""
+    msgs = flat.filter(_is(USER_MESSAGE) & F.col("session_id").isNotNull() & F.col("invocation_id").isNotNull())
+    return (msgs.select("session_id", "invocation_id", _query_pick().alias("pick"))
+            .filter(F.col("pick").isNotNull())
+            .groupBy("session_id", "invocation_id").agg(F.min("pick").getField("text").alias("user_query")))
+
+
 def turn_rollup(flat: DataFrame, prices: PriceList, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per (session_id, invocation_id, user_id) with mergeable partials.
 
@@ -74,7 +91,17 @@ def turn_rollup(flat: DataFrame, prices: PriceList, extra: dict[str, Column] | N
     return rows.groupBy(*TURN_KEYS).agg(*rollup_aggregates(extra))
 
 
-def turn_summary_from_rollup(rollup: DataFrame) -> DataFrame:
+def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """Turn rows from the rollup; ``queries`` holds each turn's user query.
+
+    Without ``queries`` the rollup must carry ``query_pick`` partials (as the
+    streaming rollup does).
+    """
+    if queries is not None:
+        rollup = rollup.join(queries, ["session_id", "invocation_id"], "left")
+        query = F.col("user_query")
+    else:
+        query = F.min("query_pick").over(Window.partitionBy("session_id", "invocation_id")).getField("text")
     by_turn = Window.partitionBy("session_id", "invocation_id")
     ids_known = F.col("session_id").isNotNull() & F.col("invocation_id").isNotNull()
     duration = elapsed_ms(F.col("t_start"), F.col("t_end"))
@@ -89,7 +116,7 @@ def turn_summary_from_rollup(rollup: DataFrame) -> DataFrame:
         minute_slice(F.col("t_start")), "turn_index")
     return numbered.select(
         "session_id", "invocation_id", "user_id",
-        F.when(ids_known, F.min("query_pick").over(by_turn).getField("text")).alias("user_query"),
+        F.when(ids_known, query).alias("user_query"),
         F.col("turn_index").cast("int").alias("turn_index"),
         F.col("t_start").alias("turn_start"),
         F.col("t_end").alias("turn_end"),
@@ -107,7 +134,7 @@ def turn_summary_from_rollup(rollup: DataFrame) -> DataFrame:
 
 def turn_summary(flat: DataFrame, prices: PriceList) -> DataFrame:
     """One row per turn and user: query, position, counts, tokens, cost, latency split."""
-    return turn_summary_from_rollup(turn_rollup(flat, prices))
+    return turn_summary_from_rollup(turn_rollup(flat, prices), turn_queries(flat))
 
 
 def session_rollup(rollup: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:

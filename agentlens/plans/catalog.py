@@ -100,7 +100,7 @@ def refresh_derived_tables(log: DataFrame, prices: PriceList, store_dir: str) ->
     try:
         tables = {
             "session_summary": turns.session_summary_from_rollup(rollup).select(*turns.SESSION_COLUMNS),
-            "turn_summary": turns.turn_summary_from_rollup(rollup),
+            "turn_summary": turns.turn_summary_from_rollup(rollup, turns.turn_queries(flat)),
             "llm_calls": llm_calls.llm_calls(flat, prices),
         }
         counts = []

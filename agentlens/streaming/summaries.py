@@ -77,7 +77,7 @@ def _run(agg: DataFrame, table_dir: str, keys: list[str], checkpoint: str, avail
 def turn_partials(events: DataFrame, prices: PriceList) -> DataFrame:
     """Streaming turn partials; the batch side repartitions them by session."""
     rows = with_cost(flatten(events), prices)
-    return rows.groupBy(*turns.TURN_KEYS).agg(*turns.rollup_aggregates())
+    return rows.groupBy(*turns.TURN_KEYS).agg(*turns.rollup_aggregates(with_query=True))
 
 
 def run_turn_partials(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
