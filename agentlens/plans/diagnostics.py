@@ -55,16 +55,21 @@ LATENCY_TIERS = [
 ]
 
 
-def latency_attribution(turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:
-    """Mean and approximate 95th percentile of the three latency tiers.
-
-    One global aggregation, then ``stack`` into three rows, so the three rows
-    exist even with no turns in scope.
+def latency_attribution(turn_rows: DataFrame, scope: Scope = ALL, exact: bool = False) -> DataFrame:
+    """Mean and 95th percentile of the three latency tiers.
+
+    The percentile is approximate (a logged value within 1/10,000 of the
+    count of the exact rank); ``exact=True`` takes the exact discrete
+    percentile, whose aggregation buffer holds every distinct value of a tier.  One global
+    aggregation, then ``stack`` into three rows, so the three rows exist even
+    with no turns in scope.
     """
     aggs = []
     for i, (_, col) in enumerate(LATENCY_TIERS):
         aggs.append(F.round(F.avg(col)).cast("long").alias(f"a{i}"))
-        aggs.append(F.percentile_approx(col, 0.95, PERCENTILE_ACCURACY).cast("long").alias(f"p{i}"))
+        p95 = (F.expr(f"percentile_disc(0.95) WITHIN GROUP (ORDER BY {col})") if exact
+               else F.percentile_approx(col, 0.95, PERCENTILE_ACCURACY))
+        aggs.append(p95.cast("long").alias(f"p{i}"))
     one = _scoped_turns(turn_rows, scope).agg(*aggs)
     pairs = ", ".join(f"'{name}', a{i}, p{i}" for i, (name, _) in enumerate(LATENCY_TIERS))
     return one.select(F.expr(f"stack({len(LATENCY_TIERS)}, {pairs}) as (metric, avg_ms, p95_ms)"))

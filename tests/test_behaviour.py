@@ -202,3 +202,12 @@ def test_published_views_follow_the_log_table(spark, sf0001, tmp_path):
     expected = read_log(spark, str(tmp_path / "log")).filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").count()
     assert spark.table("user_intent").count() == expected > 10
     assert spark.table("prices_test").count() == src.price_table().count()
+
+
+def test_exact_latency_percentile_matches_duckdb(spark, odd):
+    from agentlens.plans.diagnostics import LATENCY_ATTRIBUTION_SQL
+    from tests.compare import duck
+
+    turn_rows = turns.turn_summary(LogFolder(spark, odd).flat(), LogFolder(spark, odd).prices())
+    got = diagnostics.latency_attribution(turn_rows, exact=True)
+    assert_same(got, duck(odd, LATENCY_ATTRIBUTION_SQL), ordered=True)
