@@ -91,15 +91,17 @@ def stored_turn_partials(spark: SparkSession, job_dir: str) -> DataFrame | None:
     return current_rows(spark, f"{job_dir}/turn_partials", turns.TURN_KEYS)
 
 
-def stream_session_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str) -> DataFrame:
-    q = run_turn_partials(spark, source, prices, job_dir)
+def stream_session_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
     partials = stored_turn_partials(spark, job_dir)
     return turns.session_summary_from_rollup(partials).select(*turns.SESSION_COLUMNS)
 
 
-def stream_turn_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str) -> DataFrame:
-    q = run_turn_partials(spark, source, prices, job_dir)
+def stream_turn_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
     return turns.turn_summary_from_rollup(stored_turn_partials(spark, job_dir))
 
@@ -113,8 +115,9 @@ def hourly_model_usage(events: DataFrame, prices: PriceList) -> DataFrame:
                  F.sum("call_cost").alias("cost")))
 
 
-def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceList, job_dir: str) -> DataFrame:
-    agg = hourly_model_usage(log_stream(spark, source), prices)
+def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
+                              files_per_batch: int | None = None) -> DataFrame:
+    agg = hourly_model_usage(log_stream(spark, source, files_per_batch), prices)
     _run(agg, f"{job_dir}/hourly_model_usage", ["hour", "model"],
          f"{job_dir}/_checkpoint/hourly_model_usage").awaitTermination()
     out = current_rows(spark, f"{job_dir}/hourly_model_usage", ["hour", "model"])
@@ -127,8 +130,9 @@ def minute_error_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("errors")))
 
 
-def stream_error_counts(spark: SparkSession, source: str, job_dir: str) -> DataFrame:
-    agg = minute_error_counts(log_stream(spark, source))
+def stream_error_counts(spark: SparkSession, source: str, job_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    agg = minute_error_counts(log_stream(spark, source, files_per_batch))
     _run(agg, f"{job_dir}/error_counts", ["minute", "event_type", "agent"],
          f"{job_dir}/_checkpoint/error_counts").awaitTermination()
     out = current_rows(spark, f"{job_dir}/error_counts", ["minute", "event_type", "agent"])

@@ -29,7 +29,7 @@ def test_stream_restart_gives_the_batch_summary(spark, sf001, tmp_path):
     writers = list(_split_log(spark, sf001, src, 4))
     for w in writers[:2]:
         w()
-    first = summaries.stream_session_summary(spark, src, prices, job).count()
+    first = summaries.stream_session_summary(spark, src, prices, job, files_per_batch=1).count()
     assert first > 0
     for w in writers[2:]:
         w()
