@@ -211,3 +211,12 @@ def test_exact_latency_percentile_matches_duckdb(spark, odd):
     turn_rows = turns.turn_summary(LogFolder(spark, odd).flat(), LogFolder(spark, odd).prices())
     got = diagnostics.latency_attribution(turn_rows, exact=True)
     assert_same(got, duck(odd, LATENCY_ATTRIBUTION_SQL), ordered=True)
+
+
+def test_session_selection_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    session = "e0e2242b-585d-4c84-b62f-00000000014d"
+    for df in (jobs.session_trace(spark, sf001, session=session), jobs.session_duration(spark, sf001, session=session),
+               jobs.prompt_audit(spark, sf001, session=session)):
+        scans = [line for line in _plan(df).split("\n") if "PushedFilters" in line and "session_id" in line]
+        assert any(f"EqualTo(session_id,{session})" in line for line in scans)
