@@ -17,9 +17,10 @@ one task per minute of calls.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agentlens.functions.prefix import minute_slice, running_totals
 from agentlens.functions.scope import SESSION_PLACEHOLDERS, TOOL_AGENT_PLACEHOLDERS, USER_PLACEHOLDERS, norm_column
@@ -27,6 +28,10 @@ from agentlens.sources.pricing import COST_TYPE
 
 KEYS = ["hu", "ku", "hs", "ks"]
 
+# The earliest and latest times Spark represents: the ends of an open range.
+EARLIEST = datetime(1, 1, 1, tzinfo=timezone.utc)
+LATEST = datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
+
 
 def apply_scope(requests: DataFrame) -> DataFrame:
     """One normalised scope per request row."""
@@ -72,45 +77,39 @@ def scoped_call_cost(scopes: DataFrame, call_costs: DataFrame) -> DataFrame:
                            F.coalesce(F.col("c"), F.lit(0).cast(COST_TYPE)).alias("c"),
                            F.when(F.col("c").isNotNull(), 1).otherwise(0).cast("long").alias("cn"))
 
-    timed = counted.filter(F.col("timestamp").isNotNull())
-    untimed = (counted.filter(F.col("timestamp").isNull()).groupBy(*KEYS)
-               .agg(F.sum("w").alias("nw"), F.sum("c").alias("nc"), F.sum("cn").alias("ncn")))
-    totals = timed.groupBy(*KEYS).agg(F.sum("w").alias("tw"), F.sum("c").alias("tc"), F.sum("cn").alias("tcn"))
-
+    # Range ends join the calls on one time line.  An open upper end is the
+    # latest representable time.  An open lower end is the earliest one when
+    # the upper end is set: calls with a NULL time sort before it, so they
+    # fall outside any range with a bounded side, and inside a range open on
+    # both sides (which has no lower end at all).
     live = req.filter(~F.col("empty_range"))
     zero_c = F.lit(0).cast(COST_TYPE)
-    ends = (live.filter(F.col("lo").isNotNull())
-            .select("request_id", *KEYS, F.col("lo").alias("timestamp"), F.lit(0).alias("ord"),
-                    F.lit("lo").alias("side"))
-            .unionByName(live.filter(F.col("hi").isNotNull())
-                         .select("request_id", *KEYS, F.col("hi").alias("timestamp"), F.lit(2).alias("ord"),
-                                 F.lit("hi").alias("side"))))
-    stream = (timed.select(*KEYS, "timestamp", F.lit(1).alias("ord"), F.lit(None).cast("long").alias("request_id"),
-                           F.lit(None).cast("string").alias("side"), "w", "c", "cn")
+    lower = F.coalesce(F.col("lo"), F.when(F.col("hi").isNotNull(), F.lit(EARLIEST)))
+    ends = (live.filter(lower.isNotNull())
+            .select("request_id", *KEYS, lower.alias("timestamp"), F.lit(0).alias("ord"), F.lit("lo").alias("side"))
+            .unionByName(live.select("request_id", *KEYS, F.coalesce(F.col("hi"), F.lit(LATEST)).alias("timestamp"),
+                                     F.lit(2).alias("ord"), F.lit("hi").alias("side"))))
+    stream = (counted.select(*KEYS, "timestamp", F.lit(1).alias("ord"), F.lit(None).cast("long").alias("request_id"),
+                             F.lit(None).cast("string").alias("side"), "w", "c", "cn")
               .unionByName(ends.select(*KEYS, "timestamp", "ord", "request_id", "side",
                                        F.lit(0).cast("long").alias("w"), zero_c.alias("c"),
                                        F.lit(0).cast("long").alias("cn"))))
-    run = running_totals(stream, KEYS, [F.col("timestamp"), F.col("ord")], ["w", "c", "cn"],
+    run = running_totals(stream, KEYS, [F.col("timestamp").asc_nulls_first(), F.col("ord")], ["w", "c", "cn"],
                          slice_col=minute_slice(F.col("timestamp")))
     at_ends = (run.filter(F.col("request_id").isNotNull())
                .groupBy("request_id")
                .agg(*[F.max(F.when(F.col("side") == F.lit(side), F.col(f"run_{v}"))).alias(f"{side}_{v}")
                       for side in ("lo", "hi") for v in ("w", "c", "cn")]))
 
-    out = (req.join(at_ends, "request_id", "left")
-           .join(totals, KEYS, "left")
-           .join(untimed, KEYS, "left"))
-    both_open = F.col("lo").isNull() & F.col("hi").isNull()
+    out = req.join(at_ends, "request_id", "left")
 
-    def amount(v: str, total: str, untimed_col: str, zero):
-        upper = F.when(F.col("hi").isNull(), F.coalesce(F.col(total), zero)).otherwise(F.col(f"hi_{v}"))
-        lower = F.when(F.col("lo").isNull(), zero).otherwise(F.col(f"lo_{v}"))
-        extra = F.when(both_open, F.coalesce(F.col(untimed_col), zero)).otherwise(zero)
-        return F.when(F.col("empty_range"), zero).otherwise(upper - lower + extra)
+    def amount(v: str, zero):
+        inside = F.coalesce(F.col(f"hi_{v}"), zero) - F.coalesce(F.col(f"lo_{v}"), zero)
+        return F.when(F.col("empty_range"), zero).otherwise(inside)
 
-    calls = amount("w", "tw", "nw", F.lit(0).cast("long"))
-    cost = amount("c", "tc", "nc", zero_c)
-    costed = amount("cn", "tcn", "ncn", F.lit(0).cast("long"))
+    calls = amount("w", F.lit(0).cast("long"))
+    cost = amount("c", zero_c)
+    costed = amount("cn", F.lit(0).cast("long"))
     return out.select(
         "request_id",
         calls.cast("long").alias("calls"),
