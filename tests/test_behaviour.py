@@ -220,3 +220,14 @@ def test_session_selection_reaches_the_scan(spark, sf001):
                jobs.prompt_audit(spark, sf001, session=session)):
         scans = [line for line in _plan(df).split("\n") if "PushedFilters" in line and "session_id" in line]
         assert any(f"EqualTo(session_id,{session})" in line for line in scans)
+
+
+def test_readme_lists_every_job():
+    import inspect
+    import re
+
+    text = open(os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "README.md")).read()
+    listed = set(re.findall(r"`([a-z_]+)`", text))
+    public = {name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+              if not name.startswith("_") and fn.__module__ == jobs.__name__}
+    assert public <= listed, public - listed
