@@ -11,23 +11,28 @@ _SCALAR_TYPES = "('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN'
 
 
 def scalar(j: str, path: str) -> str:
+    """DuckDB text of a string, number or boolean at ``path``."""
     return f"(CASE WHEN json_type({j}, '{path}') IN {_SCALAR_TYPES} THEN json_extract_string({j}, '{path}') END)"
 
 
 def integer(j: str, path: str) -> str:
+    """DuckDB whole number at ``path`` (JSON number or numeric text)."""
     s = scalar(j, path)
     return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END)"
 
 
 def jtext(j: str, path: str) -> str:
+    """DuckDB JSON text at ``path``; NULL only when absent."""
     return f"(CASE WHEN json_type({j}, '{path}') IS NOT NULL THEN CAST(json_extract({j}, '{path}') AS VARCHAR) END)"
 
 
 def first_jtext(j: str, paths: list[str]) -> str:
+    """DuckDB JSON text of the first present path."""
     return "COALESCE(" + ", ".join(jtext(j, p) for p in paths) + ")"
 
 
 def with_ctes(*ctes: str) -> str:
+    """A WITH clause over the given common table expressions."""
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
 

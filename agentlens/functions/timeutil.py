@@ -28,10 +28,12 @@ def truncate(ts: Column, unit: int) -> Column:
 
 
 def utc_midnight(ts: Column) -> Column:
+    """Midnight UTC of the day holding ``ts``."""
     return truncate(ts, MICROS_PER_DAY)
 
 
 def utc_date(ts: Column) -> Column:
+    """UTC calendar date of ``ts``."""
     return F.date_from_unix_date((_floor_micros(ts, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
@@ -54,4 +56,5 @@ def to_utc_micros(value: datetime | str | None) -> int | None:
 
 
 def ts_literal(value: datetime | str) -> Column:
+    """A timestamp literal for a datetime or ISO text (naive means UTC)."""
     return F.timestamp_micros(F.lit(to_utc_micros(value)))

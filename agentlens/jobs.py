@@ -42,55 +42,69 @@ def _ctx(spark: SparkSession, folder: str):
 # Foundations ---------------------------------------------------------------
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log row with the JSON fields the reports use as typed columns."""
     return flatten_public(LogFolder(spark, folder).log())
 
 
 def model_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    """The price list, failing when a model is listed twice."""
     return LogFolder(spark, folder).prices().df
 
 
 def apply_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dashboard request normalised into a scope (placeholders mean none, reversed ranges are empty)."""
     return requests.apply_scope(LogFolder(spark, folder).scope_requests())
 
 
 # Derived tables ------------------------------------------------------------
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session and user: span, turns, message/call/tool/error counts, session tokens and cost, peak
+    first-token time.
+    """
     _, flat, prices = _ctx(spark, folder)
     return turns.session_summary(flat, prices)
 
 
 def turn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per turn and user: first question, position in the session, counts, tokens, cost, LLM/tool/overhead split."""
     _, flat, prices = _ctx(spark, folder)
     return turns.turn_summary(flat, prices)
 
 
 def llm_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model response: model, tokens, cost, the turn's prompt and the answer."""
     _, flat, prices = _ctx(spark, folder)
     return calls_op.llm_calls(flat, prices)
 
 
 def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every start paired with every completion of the same tool in the same turn."""
     return tools.tool_usage(LogFolder(spark, folder).flat(), pairing="all")
 
 
 def tool_usage_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """The nth start of a tool in a turn paired with its nth completion."""
     return tools.tool_usage(LogFolder(spark, folder).flat(), pairing="ordinal")
 
 
 def agent_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Model requests and agent completions with the root orchestrator and the handling agent."""
     return activity.agent_routing(LogFolder(spark, folder).flat())
 
 
 def user_intent(spark: SparkSession, folder: str) -> DataFrame:
+    """User messages with their summary and the user's time zone."""
     return activity.user_intent(LogFolder(spark, folder).flat())
 
 
 def session_transcript(spark: SparkSession, folder: str) -> DataFrame:
+    """User messages plus each turn's final answer, as speaker and message."""
     return activity.session_transcript(LogFolder(spark, folder).flat())
 
 
 def session_chronology(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known event as a labelled step with actor, duration, message and details."""
     return activity.session_chronology(LogFolder(spark, folder).flat())
 
 
@@ -106,51 +120,63 @@ def _intent(spark, folder):
 
 
 def total_sessions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Home-page tiles over sessions started (or messages sent) in range."""
     return overview.total_sessions(_sessions(spark, folder), _scope(start, end))
 
 
 def total_questions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Home-page tiles over sessions started (or messages sent) in range."""
     return overview.total_questions(_intent(spark, folder), _scope(start, end))
 
 
 def total_tokens(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Home-page tiles over sessions started (or messages sent) in range."""
     return overview.total_tokens(_sessions(spark, folder), _scope(start, end))
 
 
 def total_cost(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Home-page tiles over sessions started (or messages sent) in range."""
     return overview.total_cost(_sessions(spark, folder), _scope(start, end))
 
 
 def sessions_per_day(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """UTC daily series."""
     return overview.sessions_per_day(_sessions(spark, folder), _scope(start, end))
 
 
 def approx_sessions_per_day(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Daily distinct sessions from a sketch, exact for small days."""
     return overview.approx_sessions_per_day(_sessions(spark, folder), _scope(start, end))
 
 
 def questions_per_day(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """UTC daily series."""
     return overview.questions_per_day(_intent(spark, folder), _scope(start, end))
 
 
 def daily_tokens(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """UTC daily series."""
     return overview.daily_tokens(_sessions(spark, folder), _scope(start, end))
 
 
 def token_totals(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Range totals of the daily token series."""
     return overview.token_totals(_sessions(spark, folder), _scope(start, end))
 
 
 def user_questions(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
+    """User message summaries, newest first."""
     return overview.user_questions(_intent(spark, folder), _scope(start, end, user, session))
 
 
 def recent_sessions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """The 20 latest sessions."""
     return overview.recent_sessions(_sessions(spark, folder), _scope(start, end))
 
 
 def overview_tiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """The four home-page tiles from one scan."""
     _, flat, prices = _ctx(spark, folder)
     return overview.overview_tiles(flat, prices, _scope(start, end))
 
@@ -169,49 +195,59 @@ def _turn_rows(spark, folder):
 
 def session_cost_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                         session=None) -> DataFrame:
+    """Cost per session and tokens per turn at their start times."""
     return cost.session_cost_series(_sessions(spark, folder), _scope(start, end, user, session))
 
 
 def turn_token_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                       session=None) -> DataFrame:
+    """Cost per session and tokens per turn at their start times."""
     return cost.turn_token_series(_turn_rows(spark, folder), _scope(start, end, user, session))
 
 
 def usage_by_model(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
+    """Tokens (and cost) per model or agent over calls in range."""
     return cost.usage_by_model(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
 def session_cost_breakdown(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                            session=None) -> DataFrame:
+    """The 20 sessions with the latest first call in range, with their call cost and tokens."""
     return cost.session_cost_breakdown(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
 def usage_by_agent(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
+    """Tokens (and cost) per model or agent over calls in range."""
     return cost.usage_by_agent(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
 def llm_cost(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
              session=None) -> DataFrame:
+    """Cost of the calls in range."""
     return cost.llm_cost(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
 def top_users_by_cost(spark: SparkSession, folder: str, start: Time = None, end: Time = None,
                       n: int = 10) -> DataFrame:
+    """The users whose sessions cost the most."""
     return cost.top_users_by_cost(_sessions(spark, folder), _scope(start, end), n=n)
 
 
 def daily_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chargeback: calls, tokens and cost per UTC day and model."""
     return cost.daily_cost_by_model(_call_costs(spark, folder))
 
 
 def unpriced_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged models missing from the price list (their calls cost 0), with the priced name they nearly match."""
     _, flat, prices = _ctx(spark, folder)
     return cost.unpriced_models(calls_op.llm_call_costs(flat, prices), prices)
 
 
 def scoped_call_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and cost inside each request of a batch of dashboard requests."""
     f, flat, prices = _ctx(spark, folder)
     return requests.scoped_call_cost(requests.apply_scope(f.scope_requests()),
                                      calls_op.llm_call_costs(flat, prices))
@@ -221,80 +257,95 @@ def scoped_call_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_errors(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                  session=None) -> DataFrame:
+    """Diagnostics tiles."""
     return diagnostics.total_errors(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def max_ttft(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
              session=None) -> DataFrame:
+    """Diagnostics tiles."""
     return diagnostics.max_ttft(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 
 def success_rate(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                  session=None) -> DataFrame:
+    """Diagnostics tiles."""
     return diagnostics.success_rate(_turn_rows(spark, folder), _scope(start, end, user, session))
 
 
 def latency_attribution(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                         session=None) -> DataFrame:
+    """Mean and 95th percentile of LLM, tool and overhead time per turn."""
     return diagnostics.latency_attribution(_turn_rows(spark, folder), _scope(start, end, user, session))
 
 
 def turn_latency_histogram(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                            session=None, bucket_ms: int = 500) -> DataFrame:
+    """Turn durations in 500 ms buckets."""
     return diagnostics.turn_latency_histogram(_turn_rows(spark, folder), _scope(start, end, user, session),
                                               bucket_ms=bucket_ms)
 
 
 def latency_attribution_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None,
                                user=None, session=None) -> DataFrame:
+    """Per-turn LLM, tool and overhead time at each turn's start."""
     return diagnostics.latency_attribution_series(_turn_rows(spark, folder), _scope(start, end, user, session))
 
 
 def ttft_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                 session=None) -> DataFrame:
+    """Time to first token of every response."""
     return diagnostics.ttft_series(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def slowest_tools(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                   session=None, tool=None) -> DataFrame:
+    """The ten tools with the highest mean latency."""
     return diagnostics.slowest_tools(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
 
 
 def orchestrator_handoffs(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                           session=None, agent=None) -> DataFrame:
+    """Model requests per agent, root included."""
     routing = activity.agent_routing(LogFolder(spark, folder).flat())
     return diagnostics.orchestrator_handoffs(routing, _scope(start, end, user, session, agent=agent))
 
 
 def agent_tool_distribution(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                             session=None, tool=None, agent=None) -> DataFrame:
+    """Calls and mean latency per agent and tool."""
     return diagnostics.agent_tool_distribution(LogFolder(spark, folder).flat(),
                                                _scope(start, end, user, session, tool, agent))
 
 
 def error_details(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                   session=None) -> DataFrame:
+    """Error events, newest first."""
     return diagnostics.error_details(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def tool_error_rates(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                      session=None, tool=None) -> DataFrame:
+    """Completed calls, failures and error share per tool."""
     return diagnostics.tool_error_rates(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
 
 
 def model_latency_quantiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                             session=None) -> DataFrame:
+    """Approximate median and 95th-percentile latency and first-token time per model."""
     return diagnostics.model_latency_quantiles(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def diagnostics_tiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                       session=None) -> DataFrame:
+    """The four diagnostics tiles from one scan."""
     _, flat, prices = _ctx(spark, folder)
     return diagnostics.diagnostics_tiles(flat, prices, _scope(start, end, user, session))
 
 
 def tool_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th-percentile latency per tool."""
     return diagnostics.tool_latency_quantiles(LogFolder(spark, folder).flat())
 
 
@@ -302,44 +353,53 @@ def tool_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_flow(spark: SparkSession, folder: str, session=None, start: Time = None,
                       end: Time = None) -> DataFrame:
+    """Per-session chat replay with the gap since the previous message."""
     transcript = activity.session_transcript(LogFolder(spark, folder).flat())
     return drilldowns.conversation_flow(transcript, _scope(start, end, session=session))
 
 
 def session_performance_profile(spark: SparkSession, folder: str, session=None) -> DataFrame:
+    """Per turn of each session, LLM/tool/overhead time labelled by the turn id's end."""
     return drilldowns.session_performance_profile(_turn_rows(spark, folder), _scope(session=session))
 
 
 def session_duration(spark: SparkSession, folder: str, session=None) -> DataFrame:
+    """Per-session figures."""
     return drilldowns.session_duration(_sessions(spark, folder), _scope(session=session))
 
 
 def session_llm_call_count(spark: SparkSession, folder: str, session=None) -> DataFrame:
+    """Per-session figures."""
     return drilldowns.session_llm_call_count(_sessions(spark, folder), _scope(session=session))
 
 
 def session_tool_call_count(spark: SparkSession, folder: str, session=None) -> DataFrame:
+    """Per-session figures."""
     return drilldowns.session_tool_call_count(_sessions(spark, folder), _scope(session=session))
 
 
 def session_trace(spark: SparkSession, folder: str, session=None, start: Time = None,
                   end: Time = None) -> DataFrame:
+    """Per-session step-by-step trace."""
     chronology = activity.session_chronology(LogFolder(spark, folder).flat())
     return drilldowns.session_trace(chronology, _scope(start, end, session=session))
 
 
 def prompt_audit(spark: SparkSession, folder: str, session=None, start: Time = None,
                  end: Time = None) -> DataFrame:
+    """Every call of each session with prompt and answer, in time order."""
     _, flat, prices = _ctx(spark, folder)
     return drilldowns.prompt_audit(calls_op.llm_calls(flat, prices), _scope(start, end, session=session))
 
 
 def session_tokens(spark: SparkSession, folder: str, session=None, start: Time = None,
                    end: Time = None) -> DataFrame:
+    """Billable tokens of each session's calls in range."""
     return drilldowns.session_tokens(_call_costs(spark, folder), _scope(start, end, session=session))
 
 
 def context_inflation(spark: SparkSession, folder: str, session=None) -> DataFrame:
+    """Largest prompt and completion per turn: how the context grows."""
     _, flat, prices = _ctx(spark, folder)
     return drilldowns.context_inflation(calls_op.llm_call_costs(flat, prices), turns.turn_summary(flat, prices),
                                         _scope(session=session))
@@ -348,26 +408,31 @@ def context_inflation(spark: SparkSession, folder: str, session=None) -> DataFra
 # Pickers ---------------------------------------------------------------------
 
 def recent_users(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
+    """Picker lists."""
     return pickers.recent_users(_sessions(spark, folder), _scope(start, end))
 
 
 def recent_session_ids(spark: SparkSession, folder: str, start: Time = None, end: Time = None,
                        user=None) -> DataFrame:
+    """Picker lists."""
     return pickers.recent_session_ids(LogFolder(spark, folder).flat(), _scope(start, end, user))
 
 
 def user_session_ids(spark: SparkSession, folder: str, user=None, start: Time = None,
                      end: Time = None) -> DataFrame:
+    """Picker lists."""
     return pickers.user_session_ids(LogFolder(spark, folder).flat(), _scope(start, end, user))
 
 
 def tool_names(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                session=None) -> DataFrame:
+    """Picker lists."""
     return pickers.tool_names(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def agent_names(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                 session=None) -> DataFrame:
+    """Picker lists."""
     return pickers.agent_names(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
@@ -375,25 +440,30 @@ def agent_names(spark: SparkSession, folder: str, start: Time = None, end: Time
 
 def session_health(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
+    """Green/yellow/red grades per session on errors, first-token time, turn success, duration and tokens."""
     _, flat, prices = _ctx(spark, folder)
     return health.session_health(flat, prices, _scope(start, end, user, session))
 
 
 def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each of nine data checks."""
     return quality.log_quality_report(LogFolder(spark, folder).log())
 
 
 def multi_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions carrying more than one user."""
     return quality.multi_user_sessions(_sessions(spark, folder))
 
 
 def intent_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Topics of user questions (TF-IDF and k-means) with sizes and top terms."""
     return topics.intent_topics(_intent(spark, folder), k=k)
 
 
 # Stored tables -----------------------------------------------------------------
 
 def ingest_agent_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Stores the distinct rows of the log and the late delivery, partitioned by UTC day."""
     f = LogFolder(spark, folder)
     out = ingest_rows([f.log(), f.late()], f"{store_mod.store_for(spark, folder, store)}/ingested_log")
     return out.drop("delivered_at")
@@ -408,6 +478,7 @@ def merge_late_events(spark: SparkSession, folder: str, store: str | None = None
 
 
 def apply_price_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Applies the price edits in order and stores the current price list."""
     f = LogFolder(spark, folder)
     merged = merge_prices(f.prices().df, f.price_changes())
     path = store_mod.commit(merged, f"{store_mod.store_for(spark, folder, store)}/current_prices")
@@ -423,6 +494,7 @@ def publish_views(spark: SparkSession, folder: str, store: str | None = None,
 
 
 def refresh_derived_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Stores session, turn and call tables as new committed versions."""
     f = LogFolder(spark, folder)
     return catalog.refresh_derived_tables(f.log(), f.prices(), f"{store_mod.store_for(spark, folder, store)}/derived")
 
@@ -444,24 +516,28 @@ def _stream_dir(spark: SparkSession, folder: str, store: str | None, name: str)
 
 
 def stream_session_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The summaries kept current from a stream of log files."""
     f = LogFolder(spark, folder)
     return streams.stream_session_summary(spark, f.table_path("agent_events"), f.prices(),
                                           _stream_dir(spark, folder, store, "turns"))
 
 
 def stream_turn_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The summaries kept current from a stream of log files."""
     f = LogFolder(spark, folder)
     return streams.stream_turn_summary(spark, f.table_path("agent_events"), f.prices(),
                                        _stream_dir(spark, folder, store, "turns"))
 
 
 def stream_hourly_model_usage(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Live hourly model usage and per-minute error counts."""
     f = LogFolder(spark, folder)
     return streams.stream_hourly_model_usage(spark, f.table_path("agent_events"), f.prices(),
                                              _stream_dir(spark, folder, store, "hourly_model_usage"))
 
 
 def stream_error_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Live hourly model usage and per-minute error counts."""
     f = LogFolder(spark, folder)
     return streams.stream_error_counts(spark, f.table_path("agent_events"),
                                        _stream_dir(spark, folder, store, "error_counts"))

@@ -52,6 +52,7 @@ def turn_prompts(flat: DataFrame) -> DataFrame:
 
 
 def llm_calls(flat: DataFrame, prices: PriceList, with_text: bool = True) -> DataFrame:
+    """One row per model response; ``with_text`` adds the turn's prompt and the answer."""
     calls = _calls(flat, prices)
     base = [
         "timestamp", "session_id", "invocation_id", "user_id", "agent",

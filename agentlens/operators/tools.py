@@ -35,6 +35,7 @@ def _grouped(flat: DataFrame, event_type: str) -> DataFrame:
 
 
 def tool_starts(flat: DataFrame) -> DataFrame:
+    """Tool starts with a turn and tool name, with their arguments."""
     return _grouped(flat, TOOL_STARTING).select(
         "timestamp", "session_id", "invocation_id", "user_id", "agent", "tool_name",
         J.first_json(F.col("cv"), TOOL_ARG_PATHS).alias("input_args"),
@@ -43,6 +44,7 @@ def tool_starts(flat: DataFrame) -> DataFrame:
 
 
 def tool_completions(flat: DataFrame) -> DataFrame:
+    """Tool completions with a turn and tool name, with their results."""
     return _grouped(flat, TOOL_COMPLETED).select(
         "timestamp", "session_id", "user_id", "agent", "invocation_id", "tool_name", "status", "error_message",
         F.col("total_ms").alias("latency_ms"),

@@ -168,6 +168,7 @@ SESSION_COLUMNS = [
 
 
 def session_summary_from_rollup(rollup: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Session rows from turn rows; ``keep`` adds rollup-only columns."""
     sessions = session_rollup(rollup)
     whole = Window.partitionBy("session_id")
     known = F.col("session_id").isNotNull()

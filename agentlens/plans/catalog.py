@@ -113,6 +113,7 @@ def refresh_derived_tables(log: DataFrame, prices: PriceList, store_dir: str) ->
 
 
 def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
+    """The current committed version of a stored table, or None."""
     return store.read_current(spark, f"{store_dir}/{name}")
 
 
@@ -146,7 +147,8 @@ def _catalog_sql():
     from agentlens.functions.sqltext import FLAT_CTES, with_ctes
     from agentlens.operators.llm_calls import LLM_CALLS_CTE
     from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
-    status = ", ".join(f"('{n}', '{k}', true)" for n, k in [("model_pricing", "table")] + [(v, "view") for v in VIEW_NAMES])
+    objects = [("model_pricing", "table")] + [(v, "view") for v in VIEW_NAMES]
+    status = ", ".join(f"('{n}', '{k}', true)" for n, k in objects)
     publish = f"SELECT * FROM (VALUES {status}) AS t(object_name, kind, ok)"
     refresh = with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE, LLM_CALLS_CTE) + (
         "SELECT 'session_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM session_summary "

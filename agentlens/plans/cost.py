@@ -24,6 +24,7 @@ def _cost_sum() -> "F.Column":
 
 
 def session_cost_series(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Each session's cost at its start time, ascending."""
     return (sessions.filter(scope.where("session_start", user="user_id", session="session_id"))
             .select(F.col("session_start").alias("time"), F.col("session_total_cost_usd").alias("value"),
                     "session_id", "user_id")
@@ -31,18 +32,21 @@ def session_cost_series(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def turn_token_series(turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Each turn's token total at its start time, ascending."""
     return (turn_rows.filter(scope.where("turn_start", user="user_id", session="session_id"))
             .select(F.col("turn_start").alias("time"), F.col("tokens").alias("value"), "session_id", "user_id")
             .orderBy(F.col("time").asc_nulls_first()))
 
 
 def usage_by_model(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Tokens and cost per model over calls in scope, most tokens first."""
     return (_scoped_calls(call_costs, scope).groupBy("model")
             .agg(F.sum("total_tokens").alias("total_tokens"), _cost_sum().alias("total_cost_usd"))
             .orderBy(F.col("total_tokens").desc_nulls_last(), F.col("model").asc_nulls_first()))
 
 
 def session_cost_breakdown(call_costs: DataFrame, scope: Scope = ALL, n: int = 20) -> DataFrame:
+    """The ``n`` sessions with the latest first call in scope, with call cost and tokens."""
     return (_scoped_calls(call_costs, scope).groupBy("session_id", "user_id")
             .agg(_cost_sum().alias("total_cost_usd"),
                  F.min("timestamp").alias("session_start"),
@@ -55,16 +59,19 @@ def session_cost_breakdown(call_costs: DataFrame, scope: Scope = ALL, n: int = 2
 
 
 def usage_by_agent(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Tokens per agent over calls in scope, most first."""
     return (_scoped_calls(call_costs, scope).groupBy("agent")
             .agg(F.sum("total_tokens").alias("total_tokens"))
             .orderBy(F.col("total_tokens").desc_nulls_last(), F.col("agent").asc_nulls_first()))
 
 
 def llm_cost(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Cost of the calls whose own time is in scope."""
     return _scoped_calls(call_costs, scope).agg(_cost_sum().alias("cost_usd"))
 
 
 def top_users_by_cost(sessions: DataFrame, scope: Scope = ALL, n: int = 10) -> DataFrame:
+    """The ``n`` users whose sessions started in range cost the most, with session counts."""
     return (sessions.filter(scope.time("session_start")).groupBy("user_id")
             .agg(exact_sum("session_total_cost_usd").alias("total_cost_usd"),
                  F.countDistinct("session_id").alias("sessions"))

@@ -20,6 +20,7 @@ def _errors(flat: DataFrame) -> "F.Column":
 
 
 def total_errors(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Events in scope with status exactly ``ERROR``, any event type."""
     return (flat.filter(scope.where("timestamp", user="user_id", session="session_id") & _errors(flat))
             .agg(F.count(F.lit(1)).alias("total_errors")))
 
@@ -30,10 +31,12 @@ def _responses(flat: DataFrame, scope: Scope) -> DataFrame:
 
 
 def max_ttft(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Largest time to first token over responses in scope."""
     return _responses(flat, scope).agg(F.max("ttft_ms").alias("max_ttft_ms"))
 
 
 def ttft_series(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Time to first token of each response in scope, ascending."""
     return (_responses(flat, scope).select(F.col("timestamp").alias("time"), F.col("ttft_ms").alias("value"))
             .orderBy(F.col("time").asc_nulls_first()))
 
@@ -43,6 +46,7 @@ def _scoped_turns(turn_rows: DataFrame, scope: Scope) -> DataFrame:
 
 
 def success_rate(turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Share of turns in scope without an error event; NULL without turns."""
     return _scoped_turns(turn_rows, scope).agg(
         F.try_divide(F.count_if(F.col("errors_in_turn") == 0).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("success_rate"))
@@ -76,6 +80,7 @@ def latency_attribution(turn_rows: DataFrame, scope: Scope = ALL, exact: bool =
 
 
 def turn_latency_histogram(turn_rows: DataFrame, scope: Scope = ALL, bucket_ms: int = 500) -> DataFrame:
+    """Turn durations counted in buckets of ``bucket_ms``."""
     d = F.col("turn_duration_ms")
     return (_scoped_turns(turn_rows, scope).filter(d.isNotNull())
             .groupBy((d - F.pmod(d, F.lit(bucket_ms))).cast("long").alias("bucket_start_ms"))
@@ -84,6 +89,7 @@ def turn_latency_histogram(turn_rows: DataFrame, scope: Scope = ALL, bucket_ms:
 
 
 def latency_attribution_series(turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Per-turn LLM, tool and overhead milliseconds at each turn's start."""
     return (_scoped_turns(turn_rows, scope)
             .select(F.col("turn_start").alias("time"), F.col("total_llm_latency_ms").alias("llm_ms"),
                     F.col("total_tool_latency_ms").alias("tool_ms"), F.col("turn_overhead_ms").alias("overhead_ms"))
@@ -100,6 +106,7 @@ def slowest_tools(flat: DataFrame, scope: Scope = ALL, n: int = 10) -> DataFrame
 
 
 def agent_tool_distribution(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Calls and mean latency per agent and tool over all pairings, most calls first."""
     t = tools.pair_totals(flat, scope, by_agent=True)
     return (t.groupBy("agent", "tool_name")
             .agg(F.sum("pairs").alias("calls"),
@@ -108,6 +115,7 @@ def agent_tool_distribution(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def orchestrator_handoffs(routing: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Model requests per handling agent, the root agent included, most first."""
     return (routing.filter((F.col("event_type") == F.lit(LLM_REQUEST))
                            & scope.where("timestamp", user="user_id", session="session_id",
                                          agent="assigned_specialist"))

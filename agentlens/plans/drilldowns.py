@@ -51,19 +51,23 @@ def session_performance_profile(turn_rows: DataFrame, scope: Scope = ALL) -> Dat
 
 
 def session_duration(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Duration of each session and user, user thinking time included."""
     return _sessions(sessions, scope).select("session_id", "user_id", "session_duration_ms")
 
 
 def session_llm_call_count(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Model requests of each session and user."""
     return _sessions(sessions, scope).select("session_id", "user_id", "total_llm_calls")
 
 
 def session_tool_call_count(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Completed tool calls of each session and user."""
     return _sessions(sessions, scope).select(
         "session_id", "user_id", F.col("total_tools_executed").alias("total_tool_calls"))
 
 
 def session_trace(chronology: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Each session's step-by-step trace in time order."""
     return (_sessions(chronology, scope, "time")
             .select("session_id", "time", "step_type", "actor", "duration_ms", "message", "technical_details",
                     "status", "error_message")
@@ -71,6 +75,7 @@ def session_trace(chronology: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def prompt_audit(calls: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Every call of each session with prompt and answer, in time order."""
     return (_sessions(calls, scope, "timestamp")
             .select("session_id", "timestamp", "agent", "model", "invocation_id", "prompt_tokens",
                     "completion_tokens", "total_tokens", "calculated_usd_cost", "prompt", "response")
@@ -78,6 +83,7 @@ def prompt_audit(calls: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def session_tokens(calls: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Billable tokens of each session's calls in range."""
     return (_sessions(calls, scope, "timestamp").groupBy("session_id")
             .agg(F.sum("total_tokens").alias("total_tokens")))
 

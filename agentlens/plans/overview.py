@@ -25,22 +25,27 @@ def _in_range(sessions: DataFrame, scope: Scope) -> DataFrame:
 
 
 def total_sessions(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Distinct sessions that started in range; a multi-user session counts once."""
     return _in_range(sessions, scope).agg(F.countDistinct("session_id").alias("total_sessions"))
 
 
 def total_questions(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """User messages sent in range, repeats counted."""
     return intent.filter(scope.time("timestamp")).agg(F.count(F.lit(1)).alias("total_questions"))
 
 
 def total_tokens(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Session token totals summed over sessions started in range (once per user row)."""
     return _in_range(sessions, scope).agg(F.sum("session_total_tokens").alias("tokens"))
 
 
 def total_cost(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Session costs summed over sessions started in range (once per user row), exactly."""
     return _in_range(sessions, scope).agg(exact_sum("session_total_cost_usd").alias("usd_cost"))
 
 
 def sessions_per_day(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Distinct sessions per UTC start day, ascending; days without sessions are absent."""
     return (_in_range(sessions, scope)
             .groupBy(utc_midnight(F.col("session_start")).alias("time"))
             .agg(F.countDistinct("session_id").alias("value"))
@@ -65,6 +70,7 @@ def approx_sessions_per_day(sessions: DataFrame, scope: Scope = ALL, rsd: float
 
 
 def questions_per_day(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """User messages per UTC day, ascending."""
     return (intent.filter(scope.time("timestamp"))
             .groupBy(utc_midnight(F.col("timestamp")).alias("time"))
             .agg(F.count(F.lit(1)).alias("value"))
@@ -72,6 +78,7 @@ def questions_per_day(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def daily_tokens(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Total, input and output tokens per UTC start day, each session booked to its start day."""
     return (_in_range(sessions, scope)
             .groupBy(utc_midnight(F.col("session_start")).alias("time"))
             .agg(F.sum("session_total_tokens").alias("total_tokens"),
@@ -81,6 +88,7 @@ def daily_tokens(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def token_totals(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Range totals of the daily token series."""
     return _in_range(sessions, scope).agg(
         F.sum("session_total_tokens").alias("total_tokens"),
         F.sum("session_prompt_tokens").alias("input_tokens"),
@@ -88,12 +96,14 @@ def token_totals(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def user_questions(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """User message summaries in scope, newest first."""
     return (intent.filter(scope.where("timestamp", user="user_id", session="session_id"))
             .select(F.col("timestamp").alias("time"), "raw_user_prompt")
             .orderBy(F.col("time").desc_nulls_last()))
 
 
 def recent_sessions(sessions: DataFrame, scope: Scope = ALL, n: int = 20) -> DataFrame:
+    """The ``n`` most recently started session rows."""
     return (_in_range(sessions, scope)
             .select("session_id", "user_id", "session_start", "session_end", "total_turns",
                     "session_total_tokens", "session_total_cost_usd")

@@ -12,6 +12,7 @@ PICKER_LIMIT = 1000
 
 
 def recent_users(sessions: DataFrame, scope: Scope = ALL, n: int = PICKER_LIMIT) -> DataFrame:
+    """Up to ``n`` users by their latest session start."""
     return (sessions.filter(F.col("user_id").isNotNull() & scope.time("session_start"))
             .groupBy("user_id").agg(F.max("session_start").alias("last_session_start"))
             .orderBy(F.col("last_session_start").desc_nulls_last(), F.col("user_id").asc())
@@ -19,6 +20,7 @@ def recent_users(sessions: DataFrame, scope: Scope = ALL, n: int = PICKER_LIMIT)
 
 
 def recent_session_ids(flat: DataFrame, scope: Scope = ALL, n: int = PICKER_LIMIT) -> DataFrame:
+    """Up to ``n`` sessions by their latest event, optionally for one user."""
     return (flat.filter(scope.where("timestamp", user="user_id"))
             .groupBy("session_id").agg(F.max("timestamp").alias("last_event"))
             .orderBy(F.col("last_event").desc_nulls_last(), F.col("session_id").asc_nulls_first())
@@ -40,6 +42,7 @@ def tool_names(flat: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def agent_names(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Agents that produced responses in scope, NULL first."""
     return (call_costs.filter(scope.where("timestamp", user="user_id", session="session_id"))
             .select("agent").distinct().orderBy(F.col("agent").asc_nulls_first()))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def topic_model(k: int = 8, seed: int = 7, vocab: int = 1 << 16, min_df: float = 2.0) -> Pipeline:
+    """The tokenise, TF-IDF and k-means pipeline used to find topics."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2,
                        toLowercase=True),

@@ -68,6 +68,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_late(spark: SparkSession, path: str) -> DataFrame:
+    """Read a late delivery by column name with its declared schema."""
     return spark.read.schema(LATE_SCHEMA).parquet(path)
 
 

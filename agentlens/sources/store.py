@@ -43,11 +43,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, jpath, _ = _fs(spark, path)
     return fs.exists(jpath)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file rather than a folder."""
     fs, jpath, _ = _fs(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
@@ -66,6 +68,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest committed version, or None."""
     done = [v for v, ok in _versions(spark, table_dir) if ok]
     return f"{table_dir}/{_PREFIX}{done[-1]:08d}" if done else None
 
@@ -84,6 +87,7 @@ def commit(df: DataFrame, table_dir: str, partition_by: list[str] | None = None)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The newest committed version as a DataFrame, or None."""
     path = current_version(spark, table_dir)
     if path is None:
         return None

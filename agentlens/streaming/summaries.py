@@ -88,11 +88,13 @@ def run_turn_partials(spark: SparkSession, source: str, prices: PriceList, job_d
 
 
 def stored_turn_partials(spark: SparkSession, job_dir: str) -> DataFrame | None:
+    """The current streaming turn partials, or None before any batch."""
     return current_rows(spark, f"{job_dir}/turn_partials", turns.TURN_KEYS)
 
 
 def stream_session_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream to the end of its files, then the session summary from the stored partials."""
     q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
     partials = stored_turn_partials(spark, job_dir)
@@ -101,12 +103,14 @@ def stream_session_summary(spark: SparkSession, source: str, prices: PriceList,
 
 def stream_turn_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream to the end of its files, then the turn summary from the stored partials."""
     q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
     return turns.turn_summary_from_rollup(stored_turn_partials(spark, job_dir))
 
 
 def hourly_model_usage(events: DataFrame, prices: PriceList) -> DataFrame:
+    """Streaming calls, tokens and exact cost per UTC hour and model."""
     flat = flatten(events).filter((F.col("event_type") == F.lit(LLM_RESPONSE)) & F.col("timestamp").isNotNull())
     calls = with_cost(flat, prices)
     return (calls.groupBy(truncate(F.col("timestamp"), MICROS_PER_HOUR).alias("hour"),
@@ -117,6 +121,7 @@ def hourly_model_usage(events: DataFrame, prices: PriceList) -> DataFrame:
 
 def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
                               files_per_batch: int | None = None) -> DataFrame:
+    """Run the hourly model usage stream to the end of its files and return the current table."""
     agg = hourly_model_usage(log_stream(spark, source, files_per_batch), prices)
     _run(agg, f"{job_dir}/hourly_model_usage", ["hour", "model"],
          f"{job_dir}/_checkpoint/hourly_model_usage").awaitTermination()
@@ -125,6 +130,7 @@ def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceLis
 
 
 def minute_error_counts(events: DataFrame) -> DataFrame:
+    """Streaming error counts per UTC minute, event type and agent."""
     errors = events.filter((F.col("status") == F.lit(ERROR_STATUS)) & F.col("timestamp").isNotNull())
     return (errors.groupBy(truncate(F.col("timestamp"), MICROS_PER_MINUTE).alias("minute"), "event_type", "agent")
             .agg(F.count(F.lit(1)).alias("errors")))
@@ -132,6 +138,7 @@ def minute_error_counts(events: DataFrame) -> DataFrame:
 
 def stream_error_counts(spark: SparkSession, source: str, job_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
+    """Run the error count stream to the end of its files and return the current table."""
     agg = minute_error_counts(log_stream(spark, source, files_per_batch))
     _run(agg, f"{job_dir}/error_counts", ["minute", "event_type", "agent"],
          f"{job_dir}/_checkpoint/error_counts").awaitTermination()
