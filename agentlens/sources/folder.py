@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agentlens.sources.events import LATE_SCHEMA, LOG_SCHEMA, flatten
-from agentlens.sources.pricing import PRICE_SCHEMA, PRICE_TYPE, PriceList, model_pricing
+from agentlens.sources.pricing import PRICE_SCHEMA, PRICE_TYPE, PriceList, model_pricing, size_estimate
 
 PRICE_CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()),
@@ -51,8 +51,8 @@ def spread_small(df: DataFrame) -> DataFrame:
     and are left alone, so their aggregations keep the map-side combine
     before any shuffle.
     """
-    stats = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if stats > SPREAD_MAX_BYTES:
+    size = size_estimate(df)
+    if size is None or size > SPREAD_MAX_BYTES:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, F.xxhash64("session_id", "invocation_id", "timestamp"))

@@ -39,8 +39,12 @@ class PriceList:
         return F.broadcast(self.df) if self.size_bytes <= BROADCAST_MAX_BYTES else self.df
 
 
-def _size_estimate(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def size_estimate(df: DataFrame) -> int | None:
+    """The optimizer's size estimate in bytes, or None when it has none."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def model_pricing(prices: DataFrame) -> PriceList:
@@ -55,7 +59,8 @@ def model_pricing(prices: DataFrame) -> PriceList:
                .filter(F.assert_true(F.col("_copies") == 1, "price list holds a model_version more than once")
                        .isNull())
                .drop("_copies"))
-    return PriceList(checked, _size_estimate(df))
+    size = size_estimate(df)
+    return PriceList(checked, size if size is not None else BROADCAST_MAX_BYTES + 1)
 
 
 COST_TYPE = T.DecimalType(38, 12)
