@@ -47,10 +47,22 @@ def _views(log: DataFrame, prices: PriceList) -> dict:
     }
 
 
+def replace_external_table(spark: SparkSession, name: str, path: str, schema=None) -> None:
+    """Point catalog table ``name`` at ``path``, replacing an external table of that name.
+
+    Dropping an external table leaves its files alone; a managed table of
+    the same name (whose drop would delete data) is refused.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is not an external table")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def register_log_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register stored log files as an external catalog table (files are only read)."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=LOG_SCHEMA)
+    """Register log files as an external catalog table (files are only read)."""
+    replace_external_table(spark, name, path, LOG_SCHEMA)
     return spark.table(name)
 
 
@@ -68,8 +80,7 @@ def publish_views(log: DataFrame, prices: PriceList, table_dir: str,
     status = []
     try:
         path = store.commit(prices.df, table_dir)
-        spark.sql(f"DROP TABLE IF EXISTS `{price_table}`")
-        spark.catalog.createTable(price_table, path=path, source="parquet")
+        replace_external_table(spark, price_table, path)
         status.append((price_table, "table", True))
     except Exception:
         status.append((price_table, "table", False))

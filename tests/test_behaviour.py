@@ -231,3 +231,15 @@ def test_readme_lists_every_job():
     public = {name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if not name.startswith("_") and fn.__module__ == jobs.__name__}
     assert public <= listed, public - listed
+
+
+def test_publishing_never_replaces_a_managed_table(spark, sf0001, tmp_path):
+    from agentlens.plans import catalog
+
+    spark.sql("CREATE TABLE managed_prices_test (x INT) USING parquet")
+    src = LogFolder(spark, sf0001)
+    log = catalog.register_log_table(spark, "published_log_test2", src.table_path("agent_events"))
+    status = {r.object_name: r.ok for r in
+              catalog.publish_views(log, src.prices(), str(tmp_path / "p"), price_table="managed_prices_test").collect()}
+    assert status["managed_prices_test"] is False and status["session_summary"] is True
+    assert spark.catalog.getTable("managed_prices_test").tableType == "MANAGED"
