@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+TOPIC_SCHEMA = "topic int, messages bigint, share double, top_terms string"
+
+
 def topic_model(k: int = 8, seed: int = 7, vocab: int = 1 << 16, min_df: float = 2.0) -> Pipeline:
     """The tokenise, TF-IDF and k-means pipeline used to find topics."""
     return Pipeline(stages=[
@@ -31,6 +34,8 @@ def topic_model(k: int = 8, seed: int = 7, vocab: int = 1 << 16, min_df: float =
 def intent_topics(intent: DataFrame, k: int = 8, top_terms: int = 8, seed: int = 7) -> DataFrame:
     """One row per topic: size, share of messages and its most frequent terms."""
     texts = intent.filter(F.col("raw_user_prompt").isNotNull()).select(F.col("raw_user_prompt").alias("text"))
+    if texts.isEmpty():
+        return intent.sparkSession.createDataFrame([], TOPIC_SCHEMA)
     model = topic_model(k=k, seed=seed).fit(texts)
     assigned = model.transform(texts).select(F.col("topic").cast("int").alias("topic"), "words")
     sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))

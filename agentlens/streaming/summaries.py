@@ -92,12 +92,22 @@ def stored_turn_partials(spark: SparkSession, job_dir: str) -> DataFrame | None:
     return current_rows(spark, f"{job_dir}/turn_partials", turns.TURN_KEYS)
 
 
+def _partials_or_empty(spark: SparkSession, prices: PriceList, job_dir: str) -> DataFrame:
+    partials = stored_turn_partials(spark, job_dir)
+    if partials is None:
+        # No file has arrived yet: the same aggregation over an empty log.
+        empty = spark.createDataFrame([], LOG_SCHEMA)
+        partials = with_cost(flatten(empty), prices).groupBy(*turns.TURN_KEYS).agg(
+            *turns.rollup_aggregates(with_query=True))
+    return partials
+
+
 def stream_session_summary(spark: SparkSession, source: str, prices: PriceList, job_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Run the stream to the end of its files, then the session summary from the stored partials."""
     q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
-    partials = stored_turn_partials(spark, job_dir)
+    partials = _partials_or_empty(spark, prices, job_dir)
     return turns.session_summary_from_rollup(partials).select(*turns.SESSION_COLUMNS)
 
 
@@ -106,7 +116,7 @@ def stream_turn_summary(spark: SparkSession, source: str, prices: PriceList, job
     """Run the stream to the end of its files, then the turn summary from the stored partials."""
     q = run_turn_partials(spark, source, prices, job_dir, files_per_batch)
     q.awaitTermination()
-    return turns.turn_summary_from_rollup(stored_turn_partials(spark, job_dir))
+    return turns.turn_summary_from_rollup(_partials_or_empty(spark, prices, job_dir))
 
 
 def hourly_model_usage(events: DataFrame, prices: PriceList) -> DataFrame:
@@ -126,6 +136,8 @@ def stream_hourly_model_usage(spark: SparkSession, source: str, prices: PriceLis
     _run(agg, f"{job_dir}/hourly_model_usage", ["hour", "model"],
          f"{job_dir}/_checkpoint/hourly_model_usage").awaitTermination()
     out = current_rows(spark, f"{job_dir}/hourly_model_usage", ["hour", "model"])
+    if out is None:
+        out = hourly_model_usage(spark.createDataFrame([], LOG_SCHEMA), prices)
     return out.select("hour", "model", "calls", "total_tokens", F.col("cost").cast("double").alias("cost_usd"))
 
 
@@ -143,6 +155,8 @@ def stream_error_counts(spark: SparkSession, source: str, job_dir: str,
     _run(agg, f"{job_dir}/error_counts", ["minute", "event_type", "agent"],
          f"{job_dir}/_checkpoint/error_counts").awaitTermination()
     out = current_rows(spark, f"{job_dir}/error_counts", ["minute", "event_type", "agent"])
+    if out is None:
+        out = minute_error_counts(spark.createDataFrame([], LOG_SCHEMA))
     return out.select("minute", "event_type", "agent", "errors")
 
 

@@ -243,3 +243,21 @@ def test_publishing_never_replaces_a_managed_table(spark, sf0001, tmp_path):
               catalog.publish_views(log, src.prices(), str(tmp_path / "p"), price_table="managed_prices_test").collect()}
     assert status["managed_prices_test"] is False and status["session_summary"] is True
     assert spark.catalog.getTable("managed_prices_test").tableType == "MANAGED"
+
+
+def test_streams_before_any_file_are_empty(spark, sf0001, tmp_path):
+    src, job = str(tmp_path / "src"), str(tmp_path / "job")
+    os.makedirs(src)
+    prices = LogFolder(spark, sf0001).prices()
+    assert summaries.stream_session_summary(spark, src, prices, job).count() == 0
+    assert summaries.stream_turn_summary(spark, src, prices, job).count() == 0
+    assert summaries.stream_hourly_model_usage(spark, src, prices, str(tmp_path / "h")).count() == 0
+    assert summaries.stream_error_counts(spark, src, str(tmp_path / "e")).count() == 0
+
+
+def test_topics_of_an_empty_log(spark):
+    from agentlens.plans.topics import intent_topics
+
+    empty = spark.createDataFrame([], "timestamp timestamp, session_id string, user_id string, "
+                                      "raw_user_prompt string, user_timezone string")
+    assert intent_topics(empty).count() == 0
