@@ -261,3 +261,27 @@ def test_topics_of_an_empty_log(spark):
     empty = spark.createDataFrame([], "timestamp timestamp, session_id string, user_id string, "
                                       "raw_user_prompt string, user_timezone string")
     assert intent_topics(empty).count() == 0
+
+
+def test_topics_recover_separate_vocabularies(spark):
+    """Questions made up for the test from three separate vocabularies."""
+    import random
+
+    from agentlens.plans.topics import intent_topics
+
+    vocab = {
+        "billing": ["invoice", "refund", "charge", "payment", "billing", "receipt", "card", "subscription"],
+        "weather": ["rain", "forecast", "sunny", "storm", "temperature", "weather", "wind", "snow"],
+        "code": ["python", "compile", "error", "function", "debug", "stack", "variable", "syntax"],
+    }
+    rng = random.Random(7)
+    rows = []
+    for topic, words in vocab.items():
+        for _ in range(60):
+            rows.append((" ".join(rng.sample(words, 4)) + "?", topic))
+    df = spark.createDataFrame(rows, "raw_user_prompt string, truth string")
+    out = intent_topics(df, k=3, top_terms=4).collect()
+    assert sorted(r.messages for r in out) == [60, 60, 60]
+    for r in out:
+        terms = set(r.top_terms.split())
+        assert any(terms <= set(words) for words in vocab.values()), r.top_terms
