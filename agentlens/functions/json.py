@@ -42,9 +42,17 @@ def scalar(v: Column, path: str) -> Column:
 
 
 def integer(v: Column, path: str) -> Column:
-    """A whole number fitting 64 bits at ``path`` (JSON number or numeric text)."""
-    text = scalar(v, path)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
+    """A whole number fitting 64 bits at ``path`` (JSON number or numeric text).
+
+    A JSON number counts only when written as an integer literal (the
+    variant types it as an integer); ``812.0`` or ``1e3`` do not, just as the
+    text ``"812.5"`` does not.
+    """
+    sub = _sub(v, path)
+    kind = F.schema_of_variant(sub)
+    text = F.try_variant_get(sub, "$", "string")
+    return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), text.try_cast("long"))
+            .when((kind == F.lit("STRING")) & text.rlike(_WHOLE_NUMBER), text.try_cast("long")))
 
 
 def json_text(v: Column, path: str) -> Column:
