@@ -189,3 +189,36 @@ touched AS (SELECT DISTINCT session_id FROM late_agent_events WHERE session_id I
 
 
 PUBLISH_VIEWS_SQL, REFRESH_DERIVED_TABLES_SQL, INCREMENTAL_SUMMARY_REFRESH_SQL = _catalog_sql()
+
+
+class StoredTables:
+    """Reports' inputs read from the copies stored by :func:`refresh_derived_tables`.
+
+    ``sessions()``, ``turns()`` and ``calls()`` are the session summary,
+    turn summary and LLM calls; ``call_costs()`` adds each call's exact
+    decimal cost (costs carry at most 12 decimal places, so the stored double
+    converts back exactly).  Reports over them need not rescan the raw log.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self.spark = spark
+        self.store_dir = store_dir
+
+    def _read(self, name: str) -> DataFrame:
+        df = read_stored(self.spark, self.store_dir, name)
+        if df is None:
+            raise FileNotFoundError(f"no stored {name} under {self.store_dir}; run refresh_derived_tables first")
+        return df
+
+    def sessions(self) -> DataFrame:
+        return self._read("session_summary")
+
+    def turns(self) -> DataFrame:
+        return self._read("turn_summary")
+
+    def calls(self) -> DataFrame:
+        return self._read("llm_calls")
+
+    def call_costs(self) -> DataFrame:
+        from agentlens.sources.pricing import COST_TYPE
+        return self.calls().withColumn("call_cost", F.col("calculated_usd_cost").cast(COST_TYPE))

@@ -285,3 +285,25 @@ def test_topics_recover_separate_vocabularies(spark):
     for r in out:
         terms = set(r.top_terms.split())
         assert any(terms <= set(words) for words in vocab.values()), r.top_terms
+
+
+def test_reports_over_stored_tables_equal_reports_over_the_log(spark, sf001, tmp_path):
+    from agentlens.functions.scope import Scope
+    from agentlens.operators import llm_calls as calls_op
+    from agentlens.plans import catalog, cost, diagnostics, overview
+
+    f = LogFolder(spark, sf001)
+    catalog.refresh_derived_tables(f.log(), f.prices(), str(tmp_path))
+    stored = catalog.StoredTables(spark, str(tmp_path))
+    scope = Scope.of(start="2026-03-10", end="2026-03-20")
+    flat, prices = f.flat(), f.prices()
+    raw_sessions = turns.session_summary(flat, prices)
+    raw_turns = turns.turn_summary(flat, prices)
+    raw_calls = calls_op.llm_call_costs(flat, prices)
+    for a, b in [
+        (overview.total_cost(stored.sessions(), scope), overview.total_cost(raw_sessions, scope)),
+        (overview.daily_tokens(stored.sessions(), scope), overview.daily_tokens(raw_sessions, scope)),
+        (diagnostics.latency_attribution(stored.turns(), scope), diagnostics.latency_attribution(raw_turns, scope)),
+        (cost.usage_by_model(stored.call_costs(), scope), cost.usage_by_model(raw_calls, scope)),
+    ]:
+        assert_same(a, b.toPandas(), ordered=True)
