@@ -401,7 +401,7 @@ def session_tokens(spark: SparkSession, folder: str, session=None, start: Time =
 def context_inflation(spark: SparkSession, folder: str, session=None) -> DataFrame:
     """Largest prompt and completion per turn: how the context grows."""
     _, flat, prices = _ctx(spark, folder)
-    return drilldowns.context_inflation(calls_op.llm_call_costs(flat, prices), turns.turn_summary(flat, prices),
+    return drilldowns.context_inflation(calls_op.llm_call_costs(flat, prices), turns.turn_positions(flat),
                                         _scope(session=session))
 
 

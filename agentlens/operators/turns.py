@@ -132,6 +132,21 @@ def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None
     )
 
 
+def turn_positions(flat: DataFrame) -> DataFrame:
+    """Each turn's ``turn_index`` alone, from its earliest event (no payload is read).
+
+    Numbers equal those of :func:`turn_summary`: the same start times and the
+    same tie-breaks.
+    """
+    starts = flat.groupBy(*TURN_KEYS).agg(F.min("timestamp").alias("t_start"))
+    numbered = position(
+        starts, ["session_id"],
+        [F.col("t_start").asc_nulls_first(), F.col("invocation_id").asc_nulls_first(),
+         F.col("user_id").asc_nulls_first()],
+        minute_slice(F.col("t_start")), "turn_index")
+    return numbered.select(*TURN_KEYS, F.col("turn_index").cast("int").alias("turn_index"))
+
+
 def turn_summary(flat: DataFrame, prices: PriceList) -> DataFrame:
     """One row per turn and user: query, position, counts, tokens, cost, latency split."""
     return turn_summary_from_rollup(turn_rollup(flat, prices), turn_queries(flat))

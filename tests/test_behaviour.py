@@ -307,3 +307,10 @@ def test_reports_over_stored_tables_equal_reports_over_the_log(spark, sf001, tmp
         (cost.usage_by_model(stored.call_costs(), scope), cost.usage_by_model(raw_calls, scope)),
     ]:
         assert_same(a, b.toPandas(), ordered=True)
+
+
+def test_turn_positions_equal_turn_summary_numbers(spark, odd):
+    f = LogFolder(spark, odd)
+    a = turns.turn_positions(f.flat())
+    b = turns.turn_summary(f.flat(), f.prices()).select("session_id", "invocation_id", "user_id", "turn_index")
+    assert_same(a, b.toPandas())
