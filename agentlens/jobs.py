@@ -189,8 +189,9 @@ def _call_costs(spark, folder):
 
 
 def _turn_rows(spark, folder):
+    """Turn rows for reports that never show the question."""
     _, flat, prices = _ctx(spark, folder)
-    return turns.turn_summary(flat, prices)
+    return turns.turn_summary(flat, prices, with_query=False)
 
 
 def session_cost_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,

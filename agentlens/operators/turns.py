@@ -91,13 +91,16 @@ def turn_rollup(flat: DataFrame, prices: PriceList, extra: dict[str, Column] | N
     return rows.groupBy(*TURN_KEYS).agg(*rollup_aggregates(extra))
 
 
-def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None,
+                             with_query: bool = True) -> DataFrame:
     """Turn rows from the rollup; ``queries`` holds each turn's user query.
 
     Without ``queries`` the rollup must carry ``query_pick`` partials (as the
-    streaming rollup does).
+    streaming rollup does), unless ``with_query`` is false (NULL queries).
     """
-    if queries is not None:
+    if not with_query:
+        query = F.lit(None).cast("string")
+    elif queries is not None:
         rollup = rollup.join(queries, ["session_id", "invocation_id"], "left")
         query = F.col("user_query")
     else:
@@ -147,9 +150,16 @@ def turn_positions(flat: DataFrame) -> DataFrame:
     return numbered.select(*TURN_KEYS, F.col("turn_index").cast("int").alias("turn_index"))
 
 
-def turn_summary(flat: DataFrame, prices: PriceList) -> DataFrame:
-    """One row per turn and user: query, position, counts, tokens, cost, latency split."""
-    return turn_summary_from_rollup(turn_rollup(flat, prices), turn_queries(flat))
+def turn_summary(flat: DataFrame, prices: PriceList, with_query: bool = True) -> DataFrame:
+    """One row per turn and user: query, position, counts, tokens, cost, latency split.
+
+    Reports that never show the question pass ``with_query=False``; their
+    ``user_query`` is NULL and user messages' payloads are not read for it.
+    """
+    rollup = turn_rollup(flat, prices)
+    if with_query:
+        return turn_summary_from_rollup(rollup, turn_queries(flat))
+    return turn_summary_from_rollup(rollup, with_query=False)
 
 
 def session_rollup(rollup: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
