@@ -314,3 +314,18 @@ def test_turn_positions_equal_turn_summary_numbers(spark, odd):
     a = turns.turn_positions(f.flat())
     b = turns.turn_summary(f.flat(), f.prices()).select("session_id", "invocation_id", "user_id", "turn_index")
     assert_same(a, b.toPandas())
+
+
+def test_command_line_runs_a_scoped_job(sf001, tmp_path):
+    import subprocess
+    import sys
+
+    import pandas as pd
+
+    out = str(tmp_path / "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "agentlens", "usage_by_model", sf001, "--start", "2026-03-10",
+                    "--user", "svc-nightly-eval", "--out", out], cwd=root, check=True, capture_output=True,
+                   timeout=600)
+    got = pd.read_parquet(out)
+    assert list(got.columns) == ["model", "total_tokens", "total_cost_usd"] and len(got) > 0
