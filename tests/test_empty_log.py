@@ -1,4 +1,4 @@
-"""Every job on a folder of empty tables."""
+"""Every job on a folder of empty tables and on the odd tables."""
 
 import inspect
 import os
@@ -52,3 +52,12 @@ def test_tiles_of_an_empty_log(spark, empty_folder):
     assert (row.total_errors, row.max_ttft_ms, row.cost_usd, row.success_rate) == (0, None, None, None)
     assert [r.metric for r in jobs.latency_attribution(spark, empty_folder).collect()] == [
         "LLM Reasoning", "Tool Execution", "Agent Overhead"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_odd_tables(spark, odd, tmp_path, name):
+    fn = getattr(jobs, name)
+    kwargs = {"store": str(tmp_path)} if "store" in inspect.signature(fn).parameters else {}
+    if name == "publish_views":
+        kwargs["log_table"] = "odd_log_test"
+    assert fn(spark, odd, **kwargs).collect() is not None
