@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.llm.language import learning_row
+from agentlens.llm.tables import stored
 from agentlens.llm.text import LOWER, counted, per_row, slices, text_bytes, words
 
 ORDER = 5
 BLOCK_GRAMS = 1 << 22
 FREQUENT_SHARE = 1 << 21
 TEXT_END = 1
+SCORED_BYTES = 1 << 18
 BYTE = np.uint64(8)
 
 WORD_ROWS = "doc_id long, text_key long, word long, n long, texts long, n_tokens long, n_known long, base double, score double"
@@ -55,7 +57,7 @@ class Index:
     """Where each of some distinct keys stands, by open addressing in an array."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(4, int(len(keys) * 3).bit_length())
+        bits = max(4, (len(keys) * 3 // 2).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys = np.append(keys, np.uint64(2**64 - 1))
         self.slots = np.full(1 << bits, len(keys), np.int32)
@@ -105,7 +107,9 @@ def build_levels(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Leve
             left = np.log10(np.maximum(shorter_total[at] - taken + new, 1))
             after = np.where(new > 0, np.log10(np.maximum(new, 1)) - left, 0), left
         whole = np.log10(total + distinct)
-        levels.append(Level(Index(grams), np.log10(counts), np.repeat(whole, distinct), Index(contexts), np.append(np.log10(distinct) - whole, 0), *(np.append(x, 0) for x in after)))
+        costs = np.log10(counts), np.repeat(whole, distinct), np.append(np.log10(distinct) - whole, 0), *(np.append(x, 0) for x in after)
+        seen, total, *rest = (x.astype(np.float32) for x in costs)
+        levels.append(Level(Index(grams), seen, total, Index(contexts), *rest))
     return levels
 
 
@@ -149,13 +153,20 @@ def log_probabilities(keys: np.ndarray, levels: list[Level]) -> np.ndarray:
     return score
 
 
+def _tally(parts: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs in all parts, as one batch."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for part in parts:
+        more, n = counted(part)
+        keys, counts = counted(np.append(keys, more), np.append(counts, n))
+    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], [name, "n"])
+
+
 def gram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """How often each run of ``order + 1`` bytes occurs in all texts, as ``gram`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            grams, n = counted(byte_keys(*text_bytes(part.column("text")), order)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+        yield from _tally((byte_keys(*text_bytes(part.column("text")), order)[0] for part in slices(batches, limit=SCORED_BYTES)), "gram")
 
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -165,14 +176,17 @@ def _arrays(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
 
 
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and key of every word, and of the end of every text."""
+    found, rows = words(LOWER[data], offsets), len(offsets) - 1
+    return np.append(found.row, np.arange(rows)), np.append(found.key, np.full(rows, TEXT_END, np.uint64))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Occurrences of each word of all texts, and of the end of a text, as ``word`` (its hash) and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            data, offsets = text_bytes(part.column("text"))
-            keys, n = counted(np.append(words(LOWER[data], offsets).key, np.full(part.num_rows, TEXT_END, np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["word", "n"])
+        yield from _tally((_tokens(*text_bytes(part.column("text")))[1] for part in slices(batches, limit=SCORED_BYTES)), "word")
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -187,14 +201,14 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, b
     text give one row.  With nothing to learn from, every byte is as likely as
     any other.
     """
-    store = word_counts(training).checkpoint()
+    store = stored(word_counts(training))
     tokens, vocabulary = store.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most FREQUENT_SHARE words can each be more than that share of all tokens, so this part has a fixed bound.
     frequent_words, frequent_counts = _arrays(store.where(F.col("n") > tokens / FREQUENT_SHARE))
     rare = store.where(F.col("n") <= tokens / FREQUENT_SHARE).withColumnRenamed("n", "count")
     frequent = np.append(np.log10(frequent_counts + 0.5), 0)
 
-    grams = gram_counts(training, order).checkpoint()
+    grams = stored(gram_counts(training, order))
     blocks = grams.count() // block_grams + 1
     pair = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
     shared = _arrays(grams.groupBy(F.col("gram").bitwiseAND(0xFFFF)).agg(F.sum("n")))
@@ -205,7 +219,7 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, b
         common = None if block else Index(frequent_words)
 
         def score(batches: Iterator[pa.RecordBatch], trie=trie, common=common, block=block) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
+            for part in slices(batches, limit=SCORED_BYTES):
                 data, offsets = text_bytes(part.column("text"))
                 keys, row = byte_keys(data, offsets, order)
                 if blocks > 1:
@@ -217,9 +231,7 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, b
                 n_tokens, n_known, base, texts = zero, zero, zero.astype(float), zero
                 rare_row, rare_word = zero[:0], zero[:0]
                 if common:
-                    found = words(LOWER[data], offsets)
-                    row = np.append(found.row, np.arange(part.num_rows))
-                    word = np.append(found.key, np.full(part.num_rows, TEXT_END, np.uint64))
+                    row, word = _tokens(data, offsets)
                     at = common.find(word)
                     hit = at < len(frequent) - 1
                     n_tokens, n_known, texts = np.bincount(row, minlength=part.num_rows), np.bincount(row[hit], minlength=part.num_rows), zero + 1

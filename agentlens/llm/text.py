@@ -59,7 +59,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+        steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n]
