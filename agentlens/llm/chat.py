@@ -35,6 +35,8 @@ def _choices(role: int) -> dict[tuple[int, int], Choice]:
     for before, nexts in LEGAL.items():
         for after in (SYSTEM, USER, ASSISTANT):
             relabel = 0.0 if role == after else RELABEL_COST if role else RELABEL_COST / 2
+            # A guess should not turn a message into instructions.
+            relabel *= 2 if after == SYSTEM else 1
             name = "keep" if role == after else "relabel"
             options = []
             if after in nexts:

@@ -177,16 +177,16 @@ def redact(documents: DataFrame, precision: float = PRECISION) -> DataFrame:
         ).otherwise(F.concat(done, F.array(x))),
     )
     found = find_private_data(documents, precision).where("size(spans) > 0").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), merged.alias("merged")).distinct()
-    joined = documents.join(found, documents["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(documents["text"]) == F.col("key")), "left")
+    text, spans = documents["text"], found["merged"]
+    joined = documents.join(found, documents["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(text) == found["key"]), "left")
     labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
     def piece(x: Column, i: Column) -> Column:
-        start = F.when(i == 0, 0).otherwise(F.get("merged", i - 1)["end"])
-        return F.concat(F.substring(documents["text"], start + 1, x["start"] - start), F.get(labels, x["rank"]))
+        start = F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])
+        return F.concat(F.substring(text, start + 1, x["start"] - start), F.get(labels, x["rank"]))
 
-    last = F.element_at("merged", -1)["end"]
-    redacted = F.concat(F.array_join(F.transform("merged", piece), ""), F.substring(documents["text"], last + 1, F.length(documents["text"])))
-    return joined.select(*[F.when(F.col("merged").isNull(), documents["text"]).otherwise(redacted).alias("text") if c == "text" else documents[c] for c in documents.columns])
+    redacted = F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, F.element_at(spans, -1)["end"] + 1, F.length(text)))
+    return joined.select(*[F.when(spans.isNull(), text).otherwise(redacted).alias("text") if c == "text" else documents[c] for c in documents.columns])
 
 
 def _joined(spans: str) -> Column:
