@@ -59,12 +59,12 @@ def rollup_aggregates(extra: dict[str, Column] | None = None, with_query: bool =
         F.count_if(_is(LLM_REQUEST)).alias("n_llm_requests"),
         F.count_if(_is(TOOL_COMPLETED)).alias("n_tools_done"),
         F.count_if(F.col("status") == F.lit(ERROR_STATUS)).alias("n_errors"),
-        F.sum(_resp("total_tokens")).alias("r_total_tokens"),
-        F.sum(_resp("prompt_tokens")).alias("r_prompt_tokens"),
-        F.sum(_resp("completion_tokens")).alias("r_completion_tokens"),
+        F.try_sum(_resp("total_tokens")).alias("r_total_tokens"),
+        F.try_sum(_resp("prompt_tokens")).alias("r_prompt_tokens"),
+        F.try_sum(_resp("completion_tokens")).alias("r_completion_tokens"),
         F.sum(_resp("call_cost")).alias("r_cost"),
-        F.sum(F.when(_is(LLM_RESPONSE), F.col("total_ms")).otherwise(F.lit(0))).alias("llm_ms"),
-        F.sum(F.when(_is(TOOL_COMPLETED), F.col("total_ms")).otherwise(F.lit(0))).alias("tool_ms"),
+        F.try_sum(F.when(_is(LLM_RESPONSE), F.col("total_ms")).otherwise(F.lit(0))).alias("llm_ms"),
+        F.try_sum(F.when(_is(TOOL_COMPLETED), F.col("total_ms")).otherwise(F.lit(0))).alias("tool_ms"),
         F.max("ttft_ms").alias("max_ttft"),
     ]
     if with_query:
@@ -92,9 +92,12 @@ def turn_rollup(flat: DataFrame, prices: PriceList, extra: dict[str, Column] | N
 
 
 def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None,
-                             with_query: bool = True) -> DataFrame:
+                             with_query: bool = True, numbering: bool = True) -> DataFrame:
     """Turn rows from the rollup; ``queries`` holds each turn's user query.
 
+    Numbering turns reads the rollup twice; without ``numbering`` their
+    ``turn_index`` is NULL.
+
     Without ``queries`` the rollup must carry ``query_pick`` partials (as the
     streaming rollup does), unless ``with_query`` is false (NULL queries).
     """
@@ -116,7 +119,7 @@ def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None
         rollup, ["session_id"],
         [F.col("t_start").asc_nulls_first(), F.col("invocation_id").asc_nulls_first(),
          F.col("user_id").asc_nulls_first()],
-        minute_slice(F.col("t_start")), "turn_index")
+        minute_slice(F.col("t_start")), "turn_index") if numbering else rollup.withColumn("turn_index", F.lit(None))
     return numbered.select(
         "session_id", "invocation_id", "user_id",
         F.when(ids_known, query).alias("user_query"),
@@ -126,7 +129,7 @@ def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None
         F.col("n_llm_requests").alias("llm_calls_in_turn"),
         F.col("n_tools_done").alias("tools_in_turn"),
         F.col("n_errors").alias("errors_in_turn"),
-        F.when(ids_known, F.sum("r_total_tokens").over(by_turn)).alias("tokens"),
+        F.when(ids_known, F.try_sum("r_total_tokens").over(by_turn)).alias("tokens"),
         F.when(ids_known, F.sum("r_cost").over(by_turn)).cast("double").alias("cost"),
         F.col("llm_ms").cast("long").alias("total_llm_latency_ms"),
         F.col("tool_ms").cast("long").alias("total_tool_latency_ms"),
@@ -153,13 +156,14 @@ def turn_positions(flat: DataFrame) -> DataFrame:
 def turn_summary(flat: DataFrame, prices: PriceList, with_query: bool = True) -> DataFrame:
     """One row per turn and user: query, position, counts, tokens, cost, latency split.
 
-    Reports that never show the question pass ``with_query=False``; their
-    ``user_query`` is NULL and user messages' payloads are not read for it.
+    Reports that show neither the question nor the turn's number pass
+    ``with_query=False``; both are NULL, user messages' payloads are not read
+    and the log is scanned once.
     """
     rollup = turn_rollup(flat, prices)
     if with_query:
         return turn_summary_from_rollup(rollup, turn_queries(flat))
-    return turn_summary_from_rollup(rollup, with_query=False)
+    return turn_summary_from_rollup(rollup, with_query=False, numbering=False)
 
 
 def session_rollup(rollup: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -172,9 +176,9 @@ def session_rollup(rollup: DataFrame, extra: dict[str, Column] | None = None) ->
         F.sum("n_llm_requests").alias("total_llm_calls"),
         F.sum("n_tools_done").alias("total_tools_executed"),
         F.sum("n_errors").alias("total_errors"),
-        F.sum("r_total_tokens").alias("r_total_tokens"),
-        F.sum("r_prompt_tokens").alias("r_prompt_tokens"),
-        F.sum("r_completion_tokens").alias("r_completion_tokens"),
+        F.try_sum("r_total_tokens").alias("r_total_tokens"),
+        F.try_sum("r_prompt_tokens").alias("r_prompt_tokens"),
+        F.try_sum("r_completion_tokens").alias("r_completion_tokens"),
         F.sum("r_cost").alias("r_cost"),
         F.max("max_ttft").alias("max_ttft_ms"),
         F.count(F.lit(1)).alias("turn_rows"),
@@ -201,9 +205,9 @@ def session_summary_from_rollup(rollup: DataFrame, keep: list[str] | None = None
         "session_id", "user_id", "session_start", "session_end",
         elapsed_ms(F.col("session_start"), F.col("session_end")).alias("session_duration_ms"),
         "total_turns", "human_messages", "total_llm_calls", "total_tools_executed", "total_errors",
-        F.when(known, F.sum("r_total_tokens").over(whole)).alias("session_total_tokens"),
-        F.when(known, F.sum("r_prompt_tokens").over(whole)).alias("session_prompt_tokens"),
-        F.when(known, F.sum("r_completion_tokens").over(whole)).alias("session_completion_tokens"),
+        F.when(known, F.try_sum("r_total_tokens").over(whole)).alias("session_total_tokens"),
+        F.when(known, F.try_sum("r_prompt_tokens").over(whole)).alias("session_prompt_tokens"),
+        F.when(known, F.try_sum("r_completion_tokens").over(whole)).alias("session_completion_tokens"),
         F.when(known, F.sum("r_cost").over(whole)).cast("double").alias("session_total_cost_usd"),
         "max_ttft_ms",
         *(keep or []),

@@ -41,7 +41,7 @@ def turn_token_series(turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:
 def usage_by_model(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Tokens and cost per model over calls in scope, most tokens first."""
     return (_scoped_calls(call_costs, scope).groupBy("model")
-            .agg(F.sum("total_tokens").alias("total_tokens"), _cost_sum().alias("total_cost_usd"))
+            .agg(F.try_sum("total_tokens").alias("total_tokens"), _cost_sum().alias("total_cost_usd"))
             .orderBy(F.col("total_tokens").desc_nulls_last(), F.col("model").asc_nulls_first()))
 
 
@@ -50,9 +50,9 @@ def session_cost_breakdown(call_costs: DataFrame, scope: Scope = ALL, n: int = 2
     return (_scoped_calls(call_costs, scope).groupBy("session_id", "user_id")
             .agg(_cost_sum().alias("total_cost_usd"),
                  F.min("timestamp").alias("session_start"),
-                 F.sum("prompt_tokens").alias("input_tokens"),
-                 F.sum("completion_tokens").alias("output_tokens"),
-                 F.sum("total_tokens").alias("total_tokens"))
+                 F.try_sum("prompt_tokens").alias("input_tokens"),
+                 F.try_sum("completion_tokens").alias("output_tokens"),
+                 F.try_sum("total_tokens").alias("total_tokens"))
             .orderBy(F.col("session_start").desc_nulls_last(), F.col("session_id").asc_nulls_first(),
                      F.col("user_id").asc_nulls_first())
             .limit(n))
@@ -61,7 +61,7 @@ def session_cost_breakdown(call_costs: DataFrame, scope: Scope = ALL, n: int = 2
 def usage_by_agent(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Tokens per agent over calls in scope, most first."""
     return (_scoped_calls(call_costs, scope).groupBy("agent")
-            .agg(F.sum("total_tokens").alias("total_tokens"))
+            .agg(F.try_sum("total_tokens").alias("total_tokens"))
             .orderBy(F.col("total_tokens").desc_nulls_last(), F.col("agent").asc_nulls_first()))
 
 
@@ -84,9 +84,9 @@ def daily_cost_by_model(call_costs: DataFrame, scope: Scope = ALL) -> DataFrame:
     return (_scoped_calls(call_costs, scope)
             .groupBy(utc_date(F.col("timestamp")).alias("day"), "model")
             .agg(F.count(F.lit(1)).alias("calls"),
-                 F.sum("prompt_tokens").alias("prompt_tokens"),
-                 F.sum("completion_tokens").alias("completion_tokens"),
-                 F.sum("total_tokens").alias("total_tokens"),
+                 F.try_sum("prompt_tokens").alias("prompt_tokens"),
+                 F.try_sum("completion_tokens").alias("completion_tokens"),
+                 F.try_sum("total_tokens").alias("total_tokens"),
                  _cost_sum().alias("cost_usd"))
             .orderBy(F.col("day").asc_nulls_first(), F.col("model").asc_nulls_first()))
 
@@ -100,7 +100,7 @@ def unpriced_models(call_costs: DataFrame, prices: PriceList) -> DataFrame:
     p = prices.for_join().select("model_version")
     unpriced = (call_costs.join(p, call_costs["model"] == p["model_version"], "left_anti")
                 .groupBy("model")
-                .agg(F.count(F.lit(1)).alias("calls"), F.sum("total_tokens").alias("total_tokens"),
+                .agg(F.count(F.lit(1)).alias("calls"), F.try_sum("total_tokens").alias("total_tokens"),
                      F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
     norm = prices.for_join().select(F.lower(F.trim("model_version")).alias("_norm"),
                                     F.col("model_version").alias("_priced"))

@@ -85,7 +85,7 @@ def prompt_audit(calls: DataFrame, scope: Scope = ALL) -> DataFrame:
 def session_tokens(calls: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Billable tokens of each session's calls in range."""
     return (_sessions(calls, scope, "timestamp").groupBy("session_id")
-            .agg(F.sum("total_tokens").alias("total_tokens")))
+            .agg(F.try_sum("total_tokens").alias("total_tokens")))
 
 
 def context_inflation(calls: DataFrame, turn_rows: DataFrame, scope: Scope = ALL) -> DataFrame:

@@ -36,7 +36,7 @@ def total_questions(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 def total_tokens(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Session token totals summed over sessions started in range (once per user row)."""
-    return _in_range(sessions, scope).agg(F.sum("session_total_tokens").alias("tokens"))
+    return _in_range(sessions, scope).agg(F.try_sum("session_total_tokens").alias("tokens"))
 
 
 def total_cost(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
@@ -81,18 +81,18 @@ def daily_tokens(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Total, input and output tokens per UTC start day, each session booked to its start day."""
     return (_in_range(sessions, scope)
             .groupBy(utc_midnight(F.col("session_start")).alias("time"))
-            .agg(F.sum("session_total_tokens").alias("total_tokens"),
-                 F.sum("session_prompt_tokens").alias("input_tokens"),
-                 F.sum("session_completion_tokens").alias("output_tokens"))
+            .agg(F.try_sum("session_total_tokens").alias("total_tokens"),
+                 F.try_sum("session_prompt_tokens").alias("input_tokens"),
+                 F.try_sum("session_completion_tokens").alias("output_tokens"))
             .orderBy(F.col("time").asc_nulls_first()))
 
 
 def token_totals(sessions: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Range totals of the daily token series."""
     return _in_range(sessions, scope).agg(
-        F.sum("session_total_tokens").alias("total_tokens"),
-        F.sum("session_prompt_tokens").alias("input_tokens"),
-        F.sum("session_completion_tokens").alias("output_tokens"))
+        F.try_sum("session_total_tokens").alias("total_tokens"),
+        F.try_sum("session_prompt_tokens").alias("input_tokens"),
+        F.try_sum("session_completion_tokens").alias("output_tokens"))
 
 
 def user_questions(intent: DataFrame, scope: Scope = ALL) -> DataFrame:
@@ -126,13 +126,13 @@ def overview_tiles(flat: DataFrame, prices: PriceList, scope: Scope = ALL) -> Da
     whole = Window.partitionBy("session_id")
     rows = rows.select(
         "session_id", "session_start", "q",
-        F.when(known, F.sum("r_total_tokens").over(whole)).alias("tokens"),
+        F.when(known, F.try_sum("r_total_tokens").over(whole)).alias("tokens"),
         F.when(known, F.sum("r_cost").over(whole)).alias("cost"))
     started = scope.time("session_start")
     return rows.agg(
         F.countDistinct(F.when(started, F.col("session_id"))).alias("total_sessions"),
         F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("total_questions"),
-        F.sum(F.when(started, F.col("tokens"))).alias("tokens"),
+        F.try_sum(F.when(started, F.col("tokens"))).alias("tokens"),
         F.sum(F.when(started, F.col("cost"))).cast("double").alias("usd_cost"),
     )
 

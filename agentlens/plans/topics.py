@@ -8,9 +8,10 @@ Whole summaries are used; nothing is truncated or sampled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +19,21 @@ from pyspark.sql import functions as F
 TOPIC_SCHEMA = "topic int, messages bigint, share double, top_terms string"
 
 
-def topic_model(k: int = 8, seed: int = 7, vocab: int = 1 << 16, min_df: float = 2.0) -> Pipeline:
-    """The tokenise, TF-IDF and k-means pipeline used to find topics."""
+def topic_words(texts: DataFrame) -> DataFrame:
+    """The words of each ``text`` that can tell its topic."""
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2,
+                               toLowercase=True)
+    return StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokenizer.transform(texts)).select("words")
+
+
+def topic_model(k: int = 8, seed: int = 7, features: int = 1 << 18) -> Pipeline:
+    """TF-IDF and k-means over ``words``.
+
+    Terms are hashed into ``features`` weights, so every term counts and no
+    vocabulary is gathered.
+    """
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2,
-                       toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=min_df),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic"),
@@ -36,8 +45,16 @@ def intent_topics(intent: DataFrame, k: int = 8, top_terms: int = 8, seed: int =
     texts = intent.filter(F.col("raw_user_prompt").isNotNull()).select(F.col("raw_user_prompt").alias("text"))
     if texts.isEmpty():
         return intent.sparkSession.createDataFrame([], TOPIC_SCHEMA)
-    model = topic_model(k=k, seed=seed).fit(texts)
-    assigned = model.transform(texts).select(F.col("topic").cast("int").alias("topic"), "words")
+    # Each fitting step reads the words again.
+    words = topic_words(texts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # k-means needs as many different messages as topics.
+        different = words.select(F.array_sort(F.array_distinct("words"))).distinct().limit(k).count()
+        found = topic_model(k=different, seed=seed).fit(words).transform(words) if different > 1 \
+            else words.withColumn("topic", F.lit(0))
+    finally:
+        words.unpersist()
+    assigned = found.select(F.col("topic").cast("int").alias("topic"), "words")
     sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     counts = (assigned.select("topic", F.explode(F.array_distinct("words")).alias("term"))
               .groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n")))

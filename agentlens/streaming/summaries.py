@@ -125,7 +125,7 @@ def hourly_model_usage(events: DataFrame, prices: PriceList) -> DataFrame:
     calls = with_cost(flat, prices)
     return (calls.groupBy(truncate(F.col("timestamp"), MICROS_PER_HOUR).alias("hour"),
                           F.col("model_version").alias("model"))
-            .agg(F.count(F.lit(1)).alias("calls"), F.sum("total_tokens").alias("total_tokens"),
+            .agg(F.count(F.lit(1)).alias("calls"), F.try_sum("total_tokens").alias("total_tokens"),
                  F.sum("call_cost").alias("cost")))
 
 

@@ -329,3 +329,31 @@ def test_command_line_runs_a_scoped_job(sf001, tmp_path):
                    timeout=600)
     got = pd.read_parquet(out)
     assert list(got.columns) == ["model", "total_tokens", "total_cost_usd"] and len(got) > 0
+
+
+def test_topics_of_messages_without_a_shared_word(spark):
+    from agentlens.plans.topics import intent_topics
+
+    one = spark.createDataFrame([("refund please",)], "raw_user_prompt string")
+    assert [r.messages for r in intent_topics(one).collect()] == [1]
+    two = spark.createDataFrame([("refund please",), ("storm tomorrow",)], "raw_user_prompt string")
+    assert sum(r.messages for r in intent_topics(two).collect()) == 2
+
+
+def test_reports_without_turn_numbers_scan_the_log_once(spark, sf001):
+    from agentlens import jobs
+
+    for job in (jobs.success_rate, jobs.latency_attribution, jobs.turn_latency_histogram,
+                jobs.latency_attribution_series, jobs.turn_token_series, jobs.session_performance_profile):
+        scans = [line for line in _plan(job(spark, sf001)).split("\n") if "FileScan" in line and "agent_events" in line]
+        assert len(scans) <= 1, job.__name__
+
+
+def test_token_totals_beyond_64_bits_do_not_stop_a_report(spark):
+    """Token counts made up for the test."""
+    from agentlens.functions.scope import ALL
+    from agentlens.plans import overview
+
+    rows = spark.range(2).selectExpr("cast(id as string) session_id", "timestamp'2026-03-02' session_start",
+                                     "9223372036854775807L session_total_tokens")
+    assert overview.total_tokens(rows, ALL).first()[0] is None
