@@ -14,6 +14,8 @@ stretch is repaired by itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -75,36 +77,52 @@ def repair(roles: list[int], first: int = START, last: int | None = None) -> lis
     return found[::-1]
 
 
-def _matrix(stretch: pd.DataFrame) -> pd.DataFrame:
+def _matrix(states: list[int]) -> list[float]:
     costs = np.where(np.eye(4, dtype=bool), 0.0, np.inf)
-    for role in stretch.sort_values("number")["state"]:
+    for role in states:
         costs = _after(costs, COSTS[role])
-    return pd.DataFrame({"conv_id": stretch["conv_id"].iloc[:1], "stretch": stretch["stretch"].iloc[:1], "costs": [costs.ravel().tolist()]})
+    return costs.ravel().tolist()
 
 
-def _cuts(stretches: pd.DataFrame) -> pd.DataFrame:
-    """The states before and after each stretch of one conversation on its cheapest way."""
-    stretches = stretches.sort_values("stretch", ignore_index=True)
-    steps = [np.array(x).reshape(4, 4) for x in stretches["costs"]]
+def _cuts(matrices: list[list[float]]) -> list[int]:
+    """The states before, between and after the stretches of one conversation on its cheapest way."""
+    steps = [np.array(x).reshape(4, 4) for x in matrices]
     costs = [np.where(np.arange(4) == START, 0.0, np.inf)]
     for step in steps:
         costs.append((costs[-1][:, None] + step).min(axis=0))
     states = [int(costs[-1].argmin())]
     for cost, step in zip(costs[-2::-1], steps[::-1], strict=True):
         states.append(int((cost + step[:, states[-1]]).argmin()))
-    states = states[::-1]
-    return stretches[["conv_id", "stretch"]].assign(first=states[:-1], last=states[1:])
+    return states[::-1]
 
 
-def _render(stretch: pd.DataFrame) -> pd.DataFrame:
-    stretch = stretch.sort_values("number", ignore_index=True)
-    choices = repair(stretch["state"].tolist(), int(stretch["first"].iloc[0]), int(stretch["last"].iloc[0]))
-    state, roles, written = int(stretch["first"].iloc[0]), [], []
-    for text, (_, _, turns) in zip(stretch["text"].fillna(""), choices, strict=True):
+def _render(states: list[int], texts: list[str | None], first: int, last: int) -> list[dict]:
+    """Role, action, cost and written form of each turn of a stretch."""
+    state, found = first, []
+    for text, (cost, action, turns) in zip(texts, repair(states, first, last), strict=True):
         state = turns[-1] if turns else state
-        roles.append(NAMES[state])
-        written.append("".join(f"<|{NAMES[turn]}|>\n" for turn in turns) + ("" if turns else "\n") + text + "\n")
-    return stretch[["conv_id", "stretch", "number", "turn"]].assign(role=roles, action=[x[1] for x in choices], cost=[x[0] for x in choices], rendered=written)
+        heads = "".join(f"<|{NAMES[turn]}|>\n" for turn in turns) or "\n"
+        found.append({"role": NAMES[state], "action": action, "cost": cost, "rendered": f"{heads}{text or ''}\n"})
+    return found
+
+
+def _matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in batches:
+        yield part[["conv_id", "stretch"]].assign(costs=part["states"].map(_matrix))
+
+
+def _all_cuts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in batches:
+        stretches = part["stretches"].map(lambda rows: [x["stretch"] for x in rows])
+        cuts = part["stretches"].map(lambda rows: _cuts([x["costs"] for x in rows]))
+        yield pd.DataFrame({"conv_id": part["conv_id"], "stretch": stretches, "first": cuts.map(lambda x: x[:-1]), "last": cuts.map(lambda x: x[1:])}).explode(["stretch", "first", "last"])
+
+
+def _rendered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in batches:
+        found = [_render([x["state"] for x in turns], [x["text"] for x in turns], first, last) for turns, first, last in zip(part["turns"], part["first"], part["last"], strict=True)]
+        numbers = [[{"number": x["number"], "turn": x["turn"]} | more for x, more in zip(turns, own, strict=True)] for turns, own in zip(part["turns"], found, strict=True)]
+        yield part[["conv_id", "stretch"]].assign(turns=numbers)
 
 
 def format_conversations(conversations: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
@@ -131,13 +149,15 @@ def format_conversations(conversations: DataFrame, stretch_turns: int = STRETCH_
         .withColumn("stretch", stretch)
         .withColumn("number", F.row_number().over(order))
     )
-    matrices = turns.select("conv_id", "stretch", "number", "state").groupBy("conv_id", "stretch").applyInPandas(_matrix, "conv_id long, stretch long, costs array<double>")
-    cuts = matrices.groupBy("conv_id").applyInPandas(_cuts, "conv_id long, stretch long, first int, last int")
-    return (
-        turns.join(cuts, ["conv_id", "stretch"])
-        .groupBy("conv_id", "stretch")
-        .applyInPandas(_render, "conv_id long, stretch long, number int, turn long, role string, action string, cost double, rendered string")
-    )
+    # One row holds a stretch, never a whole conversation.
+    stretches = turns.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(F.struct("number", "turn", "state", "text"))).alias("turns"))
+    states = turns.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(F.struct("number", "state")))["state"].alias("states"))
+    matrices = states.mapInPandas(_matrices, "conv_id long, stretch long, costs array<double>")
+    together = matrices.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("stretch", "costs"))).alias("stretches"))
+    cuts = together.mapInPandas(_all_cuts, "conv_id long, stretch long, first int, last int")
+    turn = "struct<number:int,turn:bigint,role:string,action:string,cost:double,rendered:string>"
+    written = stretches.join(cuts, ["conv_id", "stretch"]).mapInPandas(_rendered, f"conv_id long, stretch long, turns array<{turn}>")
+    return written.select("conv_id", "stretch", F.inline("turns"))
 
 
 def format_chats(spark: SparkSession, folder: str) -> DataFrame:
