@@ -18,15 +18,29 @@ logged as a JSON number or as text such as ``"812"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse objects that repeat a key, which is valid JSON; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(col: Column | str) -> Column:
-    """Parse JSON text into a variant; NULL when the text does not parse."""
-    return F.try_parse_json(col if isinstance(col, Column) else F.col(col))
+    """Parse JSON text into a variant; NULL when the text does not parse.
+
+    Spark's parser stops after the first value and ignores what follows it.
+    The text is therefore parsed as the first of two array elements, the
+    second being the text's own hash: anything after the value, or a second
+    value, leaves the hash out of its place.
+    """
+    text = col if isinstance(col, Column) else F.col(col)
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _sub(v: Column, path: str) -> Column:

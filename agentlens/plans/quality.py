@@ -43,6 +43,7 @@ def _any_bad_count(av: F.Column) -> F.Column:
 
 def log_quality_report(log: DataFrame) -> DataFrame:
     """One row per data check with the number of log rows failing it."""
+    J.accept_repeated_keys(log.sparkSession)
     groups = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     av = J.parse("attributes")
     flags = {

@@ -79,6 +79,7 @@ def flatten(log: DataFrame) -> DataFrame:
     every field read from it.  Columns that a report does not use are pruned
     by the optimizer, so cost reports never parse ``content``.
     """
+    J.accept_repeated_keys(log.sparkSession)
     parsed = log.select(
         *ENVELOPE,
         F.col("content").alias("content_text"),

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
 from agentlens.functions import sqltext
+from agentlens.plans.quality import log_quality_report
+from agentlens.sources.events import LOG_SCHEMA
 
 # Made-up payloads: each holds one value under "n".
 VALUES = ['812', '"812"', '"812.5"', '812.0', '1e3', '"n/a"', '-5', '"+7"', '"-0"', '9223372036854775807',
@@ -42,3 +44,23 @@ def test_scalar_and_json_reads(spark, payloads):
     assert by_value['{"a": 1}'].s is None and by_value['{"a": 1}'].t == '{"a":1}'
     assert by_value['[1]'].s is None and by_value['true'].s == "true"
     assert all(r.s is None and r.t is None for r in rows[len(VALUES):])
+
+
+# Made-up texts: valid JSON, then texts that only begin with, or look like, a JSON value.
+VALID = ['{"n": 1}', ' {"n": 1} ', '{"n": 2, "n": 1}', '{"n": 1, "s": "} x, ]"}']
+INVALID = ['{"n": 1} x', '{"n": 1}, {"n": 2}', '{"n": 1}]', '{"n": 1}{"n": 1}', '{"n": 1},', '{"n": 1}, 0] x', '{"n": 1', ' ', '']
+
+
+def test_only_whole_texts_are_json(spark):
+    J.accept_repeated_keys(spark)
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(VALID + INVALID)], "i int, j string")
+    got = [r.v for r in df.orderBy("i").select(J.integer(J.parse("j"), "$.n").alias("v")).collect()]
+    assert got == [1] * len(VALID) + [None] * len(INVALID)
+
+
+def test_quality_report_counts_texts_that_are_not_json(spark):
+    texts = VALID + INVALID
+    log = spark.createDataFrame([("t", t) for t in texts], "event_type string, content string")
+    log = spark.createDataFrame([], LOG_SCHEMA).unionByName(log, allowMissingColumns=True)
+    found = {r.check: r.rows for r in log_quality_report(log).collect()}
+    assert (found["bad_content"], found["bad_attributes"], found["repeated_rows"]) == (len(INVALID), 0, 0)
