@@ -54,6 +54,17 @@ def ngrams(column: pa.Array, size: int = NGRAM) -> tuple[np.ndarray, np.ndarray]
     return row[order], key[order]
 
 
+def _sliced_ngrams(documents: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``ngrams`` of a whole table, with working memory for one slice of its texts at a time."""
+    begin, rows, keys = 0, [], []
+    for part in slices(documents.to_batches()):
+        row, key = ngrams(part.column("text"), size)
+        rows.append(row + begin)
+        keys.append(key)
+        begin += part.num_rows
+    return np.concatenate(rows), np.concatenate(keys)
+
+
 def min_hashes(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     """MinHash values of the rows whose n-grams begin at ``first``, one row each."""
     short = (keys >> np.uint64(32)).astype(np.uint32)
@@ -103,10 +114,8 @@ def _partners(threshold: float, tolerance: float, size: int):
     needed = {n: least_matches(threshold, tolerance, n) for n in range(STEP, len(_FACTORS) + 1, STEP)}
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        text = pa.concat_arrays(group.column("text").chunks)
         ids, copies, side = (group.column(x).to_numpy() for x in ("doc_id", "copies", "side"))
-        row, key = ngrams(text, size)
+        row, key = _sliced_ngrams(group, size)
         first = np.searchsorted(row, np.arange(len(ids)))
         values = min_hashes(key, first)
         a, b = np.divmod(np.flatnonzero(np.triu(np.ones((len(ids), len(ids)), bool), 1)), len(ids))
@@ -120,8 +129,10 @@ def _partners(threshold: float, tolerance: float, size: int):
             likely = agreed >= needed[n]
             a, b, agreed = a[likely], b[likely], agreed[likely]
         # A pair that shares several bands is counted where it meets first.
-        same = (values[a] == values[b]).reshape(len(a), BANDS, BAND_ROWS).all(axis=2)
-        here = same.argmax(axis=1) == group.column("band")[0].as_py()
+        here = np.ones(len(a), bool)
+        for begin in range(0, group.column("band")[0].as_py() * BAND_ROWS, BAND_ROWS):
+            band = slice(begin, begin + BAND_ROWS)
+            here &= (values[a, band] != values[b, band]).any(axis=1)
         sets = [np.unique(x) for x in np.split(key, first[1:])]
         links = np.zeros(len(ids), np.int64)
         linked = []
