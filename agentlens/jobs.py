@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from agentlens.functions.scope import Scope
 from agentlens.operators import activity, llm_calls as calls_op, tools, turns
 from agentlens.plans import (
-    catalog, cost, diagnostics, drilldowns, health, overview, pickers, quality, requests, topics,
+    catalog, cost, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests, restatements,
+    retention, topics,
 )
 from agentlens.sources import store as store_mod
 from agentlens.sources.events import read_events as flatten_public
@@ -437,6 +438,30 @@ def agent_names(spark: SparkSession, folder: str, start: Time = None, end: Time
     return pickers.agent_names(_call_costs(spark, folder), _scope(start, end, user, session))
 
 
+# Investigations ----------------------------------------------------------------
+
+def first_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """What failed first in each turn with errors, and whether the model still answered afterwards."""
+    return investigations.first_failures(LogFolder(spark, folder).flat())
+
+
+def unfinished_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool calls that started but never completed, late completions included."""
+    f = LogFolder(spark, folder)
+    return investigations.unfinished_tool_calls(f.log(), f.late())
+
+
+def agent_delegations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which agent hands over to which within a turn, and how often."""
+    return investigations.agent_delegations(LogFolder(spark, folder).log())
+
+
+def cost_at_past_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost of each day's calls at the prices of their time and at the current prices."""
+    f = LogFolder(spark, folder)
+    return restatements.cost_at_past_prices(f.flat(), f.prices().df, f.price_changes())
+
+
 # Health, quality and topics --------------------------------------------------
 
 def session_health(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
@@ -478,6 +503,25 @@ def merge_late_events(spark: SparkSession, folder: str, store: str | None = None
     return merge_rows(f.late(), table).drop("event_day")
 
 
+def restated_costs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the log, merge the late delivery, and show the days whose calls, tokens and cost it changes."""
+    f = LogFolder(spark, folder)
+    table = f"{store_mod.store_for(spark, folder, store)}/restated_log"
+    ingest_rows([f.log()], table)
+    return restatements.restated_costs(merge_rows(f.late(), table), f.late(), f.prices())
+
+
+def user_retention(spark: SparkSession, folder: str, store: str | None = None, refresh: bool = True) -> DataFrame:
+    """Users who return in the weeks after their first session, from the stored session summary.
+
+    ``refresh=False`` reports from the summary as last stored, without reading the log.
+    """
+    table = f"{store_mod.store_for(spark, folder, store)}/derived/session_summary"
+    if refresh:
+        store_mod.commit(session_summary(spark, folder), table)
+    return retention.user_retention(store_mod.read_current(spark, table))
+
+
 def apply_price_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Applies the price edits in order and stores the current price list."""
     f = LogFolder(spark, folder)

@@ -72,6 +72,12 @@ def read_late(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LATE_SCHEMA).parquet(path)
 
 
+def row_digest() -> "F.Column":
+    """SHA-256 of a whole log row: equal for exact repeats only, NULLs counting as equal."""
+    values = [F.unix_micros(c).alias(c) if c == "timestamp" else F.col(c) for c in LOG_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 def flatten(log: DataFrame) -> DataFrame:
     """Envelope columns plus typed fields; keeps the parsed ``content`` as ``cv``.
 

@@ -18,6 +18,29 @@ from pyspark.sql import functions as F
 from agentlens.sources.pricing import PRICE_TYPE
 
 
+def price_history(prices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each model's prices over time: ``valid_from`` (NULL: always) up to but without ``valid_until`` (NULL: still).
+
+    A removal ends a model's prices: they are NULL until an edit sets them
+    again.  A model has as many rows as edits, and one if it was listed before.
+    """
+    edits = (changes
+             .groupBy("model_version", "input_cost_per_token", "output_cost_per_token", "changed_at")
+             .agg(F.min("change_id").alias("change_id")))
+    listed = prices.select("model_version", "input_cost_per_token", "output_cost_per_token",
+                           F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"))
+    rows = listed.unionByName(edits).withColumnRenamed("changed_at", "valid_from")
+    order = [F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()]
+    by_time = Window.partitionBy("model_version").orderBy(*order)
+    removal = F.col("input_cost_per_token").isNull() & F.col("output_cost_per_token").isNull()
+    rows = rows.select("*", F.lead("valid_from").over(by_time).alias("valid_until"),
+                       F.count_if(removal).over(by_time).alias("_removals"))
+    since_removal = Window.partitionBy("model_version", "_removals").orderBy(*order)
+    return rows.select("model_version", "valid_from", "valid_until",
+                       *[F.last(c, ignorenulls=True).over(since_removal).alias(c)
+                         for c in ("input_cost_per_token", "output_cost_per_token")])
+
+
 def apply_price_changes(prices: DataFrame, changes: DataFrame) -> DataFrame:
     """The current price list with ``last_change_id`` of the last edit applied."""
     edits = (changes

@@ -3,7 +3,7 @@
 import pytest
 
 from agentlens import jobs
-from agentlens.plans import cost, diagnostics, drilldowns, health, overview, pickers, quality, requests
+from agentlens.plans import cost, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -58,6 +58,9 @@ CASES = [
     ("log_quality_report", quality.LOG_QUALITY_REPORT_SQL, (), False),
     ("apply_scope", requests.APPLY_SCOPE_SQL, (), False),
     ("scoped_call_cost", requests.SCOPED_CALL_COST_SQL, (), False),
+    ("first_failures", investigations.FIRST_FAILURES_SQL, (), False),
+    ("unfinished_tool_calls", investigations.UNFINISHED_TOOL_CALLS_SQL, (), False),
+    ("agent_delegations", investigations.AGENT_DELEGATIONS_SQL, (), False),
     ("unpriced_models", cost.UNPRICED_MODELS_SQL, (), True),
     ("tool_error_rates", diagnostics.TOOL_ERROR_RATES_SQL, (), True),
     ("multi_user_sessions", quality.MULTI_USER_SESSIONS_SQL, (), True),

@@ -1,10 +1,12 @@
 """Storage and streaming jobs against independent DuckDB SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from agentlens import jobs
-from agentlens.plans import catalog
+from agentlens.plans import catalog, restatements, retention
 from agentlens.sources import ingest, price_edits, pricing
+from agentlens.sources.folder import LogFolder
 from agentlens.operators import turns
 from agentlens.streaming import summaries
 from tests.compare import assert_same, duck
@@ -14,6 +16,8 @@ CASES = [
     ("model_pricing", pricing.MODEL_PRICING_SQL, ()),
     ("ingest_agent_events", ingest.INGEST_AGENT_EVENTS_SQL, ()),
     ("merge_late_events", ingest.MERGE_LATE_EVENTS_SQL, ()),
+    ("restated_costs", restatements.RESTATED_COSTS_SQL, ()),
+    ("user_retention", retention.USER_RETENTION_SQL, ()),
     ("apply_price_changes", price_edits.APPLY_PRICE_CHANGES_SQL, ()),
     ("publish_views", catalog.PUBLISH_VIEWS_SQL, ()),
     ("refresh_derived_tables", catalog.REFRESH_DERIVED_TABLES_SQL, ()),
@@ -32,3 +36,29 @@ def test_job_matches_reference_sql(spark, tmp_path, folder_name, name, sql, json
     got = getattr(jobs, name)(spark, folder, store=str(tmp_path)) if name != "model_pricing" else \
         jobs.model_pricing(spark, folder)
     assert_same(got, duck(folder, sql), json_cols=json_cols)
+
+
+def test_late_merge_reads_only_the_days_it_touches(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    log, late = LogFolder(spark, folder).log(), LogFolder(spark, folder).late()
+    stored = ingest.ingest_agent_events([log], str(tmp_path))
+    one_day = late.filter("timestamp >= '2026-03-05' AND timestamp < '2026-03-06'")
+    touched = ingest.on_days_of(stored, one_day)
+    assert {f.split("event_day=")[1][:10] for f in {r[0] for r in touched.select(F.input_file_name()).collect()}} == {"2026-03-05"}
+    assert "PartitionFilters: [isnotnull(event_day" in touched._jdf.queryExecution().toString()
+
+
+def test_costs_at_past_prices(spark):
+    """Made-up prices and calls: m is repriced on the 2nd, removed on the 3rd and listed again on the 4th."""
+    price = "model_version string, input_cost_per_token decimal(15,12), output_cost_per_token decimal(15,12)"
+    prices = spark.sql("SELECT 'm' AS model_version, 1.0BD AS i, 2.0BD AS o").toDF(*[c.split()[0] for c in price.split(", ")])
+    changes = spark.sql("""SELECT * FROM VALUES (1L, 'm', 3.0BD, NULL, TIMESTAMP'2026-01-02'), (2L, 'm', NULL, NULL, TIMESTAMP'2026-01-03'),
+        (3L, 'm', NULL, 5.0BD, TIMESTAMP'2026-01-04') AS t(change_id, model_version, input_cost_per_token, output_cost_per_token, changed_at)""")
+    calls = spark.sql("""SELECT 'LLM_RESPONSE' AS event_type, ts AS timestamp, m AS model_version, p AS prompt_tokens, 1L AS completion_tokens
+        FROM VALUES (TIMESTAMP'2026-01-01', 'm', 1L), (TIMESTAMP'2026-01-02', 'm', 1L), (TIMESTAMP'2026-01-03 10:00:00', 'm', 1L),
+        (TIMESTAMP'2026-01-05', 'm', 1L), (NULL, 'm', 1L), (TIMESTAMP'2026-01-01', 'M', 1L), (TIMESTAMP'2026-01-01', NULL, NULL) AS t(ts, m, p)""")
+    rows = restatements.cost_at_past_prices(calls, prices, changes).collect()
+    got = {(str(r.day), r.model): (r.calls, r.cost_then, r.cost_now) for r in rows}
+    assert got == {("2026-01-01", "m"): (1, 3.0, 5.0), ("2026-01-02", "m"): (1, 5.0, 5.0), ("2026-01-03", "m"): (1, 0.0, 5.0),
+                   ("2026-01-05", "m"): (1, 5.0, 5.0), ("None", "m"): (1, 5.0, 5.0), ("2026-01-01", "M"): (1, 0.0, 0.0),
+                   ("2026-01-01", None): (1, None, None)}
