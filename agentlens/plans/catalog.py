@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from agentlens.sources.events import LOG_COLUMNS, LOG_SCHEMA, flatten
 from agentlens.sources.ingest import merge_late_events
 from agentlens.sources.pricing import PriceList
 
+_log = logging.getLogger(__name__)
+
 VIEW_NAMES = ["session_summary", "turn_summary", "llm_calls", "tool_usage", "agent_routing", "user_intent",
               "session_transcript", "session_chronology"]
 
@@ -74,7 +78,7 @@ def publish_views(log: DataFrame, prices: PriceList, table_dir: str,
     reflects rows later written to that table through Spark without being
     published again.  The price table is an external table over a committed
     version of the price list.  A failure on one object is reported with
-    ``ok`` false and the rest go on.
+    ``ok`` false, its reason is logged, and the rest go on.
     """
     spark = log.sparkSession
     status = []
@@ -83,12 +87,14 @@ def publish_views(log: DataFrame, prices: PriceList, table_dir: str,
         replace_external_table(spark, price_table, path)
         status.append((price_table, "table", True))
     except Exception:
+        _log.exception("could not publish table %s", price_table)
         status.append((price_table, "table", False))
     for name, build in _views(log, prices).items():
         try:
             build().createOrReplaceTempView(name)
             status.append((name, "view", True))
         except Exception:
+            _log.exception("could not publish view %s", name)
             status.append((name, "view", False))
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
