@@ -86,10 +86,16 @@ class Index:
         return found
 
 
-def build_levels(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
-    """The trie's levels from the longest contexts to the empty one, from counts of distinct ``order + 1``-byte keys."""
+def build_levels(grams: np.ndarray, counts: np.ndarray, order: int, pairs: tuple[np.ndarray, np.ndarray]) -> list[Level]:
+    """The trie's levels from the longest contexts to the empty one, from counts of distinct ``order + 1``-byte keys.
+
+    The keys may be those of one block.  A block has only part of what follows a single byte, so contexts of one byte and
+    none, and what longer ones pass on to them, come from ``pairs``: the counts of two-byte keys in the whole trie.
+    """
     tables = []
     for length in range(order, -1, -1):
+        if length == 1:
+            grams, counts = pairs
         grams, counts = counted(grams & np.uint64(2 ** (8 * (length + 1)) - 1), counts)
         # Keys begin with the oldest byte, so the grams of one context are neighbours.
         contexts, distinct = counted(grams >> BYTE)
@@ -214,8 +220,7 @@ def score_texts(documents: DataFrame, training: DataFrame, order: int = ORDER, b
     shared = _arrays(grams.groupBy(F.col("gram").bitwiseAND(0xFFFF)).agg(F.sum("n")))
     rows = None
     for block in range(blocks):
-        levels = build_levels(*_arrays(grams.where(pair % blocks == block)), order)
-        trie = levels[:-2] + build_levels(*shared, 1)
+        trie = build_levels(*_arrays(grams.where(pair % blocks == block)), order, shared)
         common = None if block else Index(frequent_words)
 
         def score(batches: Iterator[pa.RecordBatch], trie=trie, common=common, block=block) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from agentlens.llm.language import learn_profiles, predict_language
 from agentlens.llm.packing import best_fit, pack_documents
 from agentlens.llm.private_data import find_private_data, redact
 from agentlens.llm.repeats import drop_repeats
-from agentlens.llm.scoring import score_texts
+from agentlens.llm.scoring import gram_counts, score_texts
 from agentlens.llm.similarity import least_matches, similar_documents
 from agentlens.llm.token_counts import PieceCounter, count_tokens
 
@@ -118,6 +118,19 @@ def test_scores_are_probabilities_and_better_than_words_alone(spark, documents,
     assert score_texts(documents, none).count() == len(rows)
 
 
+@pytest.mark.parametrize("blocks", [3, 5])
+def test_scores_do_not_depend_on_the_number_of_blocks(spark, documents, blocks):
+    training = documents.where("doc_id % 5 <> 0")
+    # Letters in an order that the training texts do not have, so that many are predicted from the byte before alone.
+    rng = random.Random(9)
+    unseen = spark.createDataFrame([(i, "".join(rng.choices("abcdeh xtw", k=60))) for i in range(40)], "doc_id long, text string")
+    grams = gram_counts(training).count()
+    size = grams // (blocks - 1)
+    assert grams // size + 1 == blocks
+    whole, split = ({r.doc_id: r.score for r in score_texts(unseen, training, block_grams=n).collect()} for n in (grams + 1, size))
+    assert split == pytest.approx(whole, rel=1e-5)
+
+
 def test_word_pieces_are_those_of_greedy_matching(spark, documents, rows):
     rng = random.Random(1)
     pieces = {"".join(rng.choices("abcde ", k=rng.randint(1, 4))).encode() for _ in range(200)}
