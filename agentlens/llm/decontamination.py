@@ -5,6 +5,10 @@ and units after a number turn into typed slots.  Runs of template words that a
 document shares with a benchmark item are found in a hash table; along each
 aligned stretch, one value of the item must always stand for one value of the
 document.  Documents are flagged when such stretches cover enough of an item.
+
+Names show only in texts with ordinary capitals, so all texts are also compared
+word by word in small letters, without slots.  That finds copies in small letters
+or all capitals.
 """
 
 from __future__ import annotations
@@ -35,11 +39,15 @@ NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
 
 
 class Template(NamedTuple):
-    """Words in order, slots as their type; ``value`` is the word that a slot replaced, 0 elsewhere."""
+    """Words in order, slots as their type; ``value`` is the word that a slot replaced, 0 elsewhere.
+
+    ``place`` is where each word stands in the text's template.
+    """
 
     row: np.ndarray
     key: np.ndarray
     value: np.ndarray
+    place: np.ndarray
 
 
 def _lower(data: np.ndarray) -> np.ndarray:
@@ -50,12 +58,12 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return lower
 
 
-def template(column: pa.Array) -> Template:
-    """The template words of a text column; neighbouring numbers or names share one slot."""
+def readings(column: pa.Array) -> tuple[Template, Template]:
+    """The template words of a text column, where neighbouring numbers or names share one slot, and its plain words."""
     data, offsets = text_bytes(column)
     found = words(_lower(data), offsets, ~_LETTERS)
     if not len(found.row):
-        return Template(found.row, found.key, found.key)
+        return (Template(found.row, found.key, found.key, found.row),) * 2
     digits, stops = (np.append(0, np.cumsum(x[data])) for x in (_DIGITS, _STOPS))
     opens = np.append(True, (found.row[1:] != found.row[:-1]) | (stops[found.start[1:]] > stops[found.end[:-1]]))
     key = found.key.copy()
@@ -66,43 +74,46 @@ def template(column: pa.Array) -> Template:
     key[1:][(key[:-1] == NUMBER) & ~opens[1:] & np.isin(found.key[1:], units)] = UNIT
     slot = key <= NAME
     keep = np.append(True, ~(slot[1:] & (key[1:] == key[:-1]) & (found.row[1:] == found.row[:-1])))
-    return Template(found.row[keep], key[keep], np.where(slot, found.key, 0)[keep])
+    slots = Template(found.row[keep], key[keep], np.where(slot, found.key, 0)[keep], np.arange(keep.sum()))
+    return slots, Template(found.row, found.key, np.zeros_like(found.key), np.cumsum(keep) - 1)
 
 
 def _matches(documents: DataFrame, items: pa.Table, window: int, coverage: float) -> DataFrame:
     """Pairs of documents and the given benchmark items."""
     item_ids = items.column("item_id").to_pylist()
-    known = template(items.column("text").combine_chunks())
-    begins = np.searchsorted(known.row, np.arange(len(item_ids) + 1))
-    length = np.diff(begins)
-    sizes = np.minimum(length, window)
-    places: dict[int, dict[int, list[int]]] = {}
-    for size in sorted({int(s) for s in sizes if s >= SHORTEST}):
-        first, key = runs(known.key, known.row, size)
-        for i, k in zip(first.tolist(), key.tolist(), strict=True):
-            if sizes[known.row[i]] == size:
-                places.setdefault(size, defaultdict(list))[k].append(i)
-    tables = {size: np.array(sorted(found), np.uint64) for size, found in places.items()}
+    known = readings(items.column("text").combine_chunks())
+    length = np.bincount(known[0].row, minlength=len(item_ids))
+    tables = []
+    for item in known:
+        sizes = np.where(length >= SHORTEST, np.minimum(np.bincount(item.row, minlength=len(item_ids)), window), 0)
+        for size in sorted({int(s) for s in sizes if s}):
+            places: dict[int, list[int]] = defaultdict(list)
+            first, key = runs(item.key, item.row, size)
+            own = sizes[item.row[first]] == size
+            for i, k in zip(first[own].tolist(), key[own].tolist(), strict=True):
+                places[k].append(i)
+            tables.append((item is known[1], size, np.array(sorted(places), np.uint64), places))
 
     def consistent(text: Template, at: int, item_at: int, size: int, values: dict[int, int]) -> bool:
         """Whether the slots of this run agree with those before it."""
-        pairs = [(x, y) for x, y in zip(known.value[item_at : item_at + size].tolist(), text.value[at : at + size].tolist(), strict=True) if x]
+        pairs = [(x, y) for x, y in zip(known[0].value[item_at : item_at + size].tolist(), text.value[at : at + size].tolist(), strict=True) if x]
         return all(values.setdefault(x, y) == y for x, y in pairs)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            text = template(part.column("text"))
+            texts = readings(part.column("text"))
             covered: dict[tuple[int, int], set[int]] = defaultdict(set)
             slots: dict[tuple[int, int, int], dict[int, int]] = defaultdict(dict)
-            for size, keys in tables.items():
+            for plain, size, keys, places in tables:
+                text, item = texts[plain], known[plain]
                 first, key = runs(text.key, text.row, size)
                 at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 hit = keys[at] == key
                 for i, k in zip(first[hit].tolist(), key[hit].tolist(), strict=True):
-                    for j in places[size][k]:
-                        pair = int(text.row[i]), int(known.row[j])
-                        if consistent(text, i, j, size, slots[*pair, i - j]):
-                            covered[pair].update(range(j, j + size))
+                    for j in places[k]:
+                        pair = int(text.row[i]), int(item.row[j])
+                        if plain or consistent(text, i, j, size, slots[*pair, i - j]):
+                            covered[pair].update(item.place[j : j + size].tolist())
             changed = {pair: 0 for pair in covered}
             for (row, item, _), values in slots.items():
                 if (row, item) in changed:
@@ -119,7 +130,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """One row for each document and benchmark item it holds: ``doc_id``, ``item_id``, ``coverage``, ``changed_slots``.
 
     ``coverage`` is the share of the item's template words found in shared runs
-    of ``window`` words (the whole item where it is shorter), ``changed_slots``
+    of ``window`` template words or plain words (the whole item where it is
+    shorter), ``changed_slots``
     how many of its numbers, names and units have another value.  Items of fewer
     than three template words, and NULL texts on either side, match nothing.  The
     benchmark is read in blocks of bounded size, each matched with all documents.

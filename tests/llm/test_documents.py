@@ -164,6 +164,14 @@ def test_leaks_are_found_with_other_numbers_names_and_units(spark, none):
     assert find_leaks(none, items).count() == 0 and find_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_small_letters_and_all_capitals(spark):
+    question = "Mary gave John 5 apples. John gave Anna 2 apples. How many apples does John have?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [question, question.lower(), question.upper(), "So, " + question.lower().replace(". ", ".\n"), "mary gave john 5 apples and that was all."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.coverage, r.changed_slots) for r in find_leaks(documents, items).collect()} == {i: (1, 0) for i in range(4)}
+
+
 def test_packing_keeps_every_token_and_every_conflict_apart(documents, rows, none):
     found = pack_documents(documents, capacity=1000).toPandas()
     assert found.groupby("doc_id").n_tokens.sum().to_dict() == {i: len((text or "").encode()) + 1 for i, text, *_ in rows}
