@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agentlens.llm.similarity import row_key, text_classes
+
 CAPACITY = 8192
 SHARD_DOCUMENTS = 4096
 
@@ -80,19 +82,36 @@ def pack_documents(documents: DataFrame, length: F.Column | None = None, cluster
     text is empty; documents of length 0 or NULL have no piece.  A NULL source
     conflicts with nothing.  Repeated rows are packed as often as they occur.
     """
-    length = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if length is None else length
     cluster = F.xxhash64("text") if cluster is None else cluster
+    return _packed(_items(documents, length, cluster.cast("string").alias("cluster"), shard_documents=shard_documents), capacity)
+
+
+def _items(documents: DataFrame, length: F.Column | None, *more: F.Column, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+    """What packing needs of each document, without its text, and the columns ``more``."""
+    length = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if length is None else length
     shards = documents.count() // shard_documents + 1
-    items = documents.select(
+    return documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
-        F.coalesce(cluster.cast("string"), F.lit("")).alias("cluster"),
         F.coalesce(length.cast("long"), F.lit(0)).alias("n_tokens"),
+        *more,
     ).where("n_tokens > 0")
+
+
+def _packed(items: DataFrame, capacity: int) -> DataFrame:
+    items = items.select("shard", "doc_id", "source", F.coalesce("cluster", F.lit("")).alias("cluster"), "n_tokens")
     return items.groupBy("shard").applyInPandas(_pack_shard(capacity), "shard long, sequence long, doc_id long, first_token long, n_tokens long, position long")
 
 
+def pack_distinct(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """As ``pack_documents``, with near copies as clusters: no sequence holds two of them."""
+    items = _items(documents, None, row_key().alias("key"), F.xxhash64("text").alias("same_text"))
+    # Texts without words link to nothing, but equal ones are still copies.
+    near = text_classes(documents).where("n_links > 0").select("key", "class")
+    return _packed(items.join(near, "key", "left").withColumn("cluster", F.coalesce("class", "same_text").cast("string")), capacity)
+
+
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 8,192 bytes."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """All documents packed into sequences of 8,192 bytes, near copies apart."""
+    return pack_distinct(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -192,6 +192,22 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, size:
     return texts.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def row_key() -> F.Column:
+    """One number for each pair of ``doc_id`` and text, also where either is NULL."""
+    return F.xxhash64("doc_id", "text")
+
+
+def text_classes(documents: DataFrame) -> DataFrame:
+    """Per ``row_key`` of ``documents``, stored: ``key``, ``class``, ``n_links`` and ``n_rows``.
+
+    As in ``similar_documents``, but ids may be NULL or name several texts.
+    ``class`` is the same for all keys connected by links, ``n_rows`` how many rows
+    have the key.
+    """
+    found = similar_documents(documents.select(row_key().alias("doc_id"), "text"))
+    return stored(found.groupBy(F.col("doc_id").alias("key")).agg(F.min("class_id").alias("class"), F.max("n_links").alias("n_links"), F.count("*").alias("n_rows")))
+
+
 def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of partners of every document, at 5 words and a similarity of 0.8."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))

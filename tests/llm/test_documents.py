@@ -11,7 +11,7 @@ import pytest
 from agentlens.llm.decontamination import find_leaks
 from agentlens.llm.fingerprints import BITS, distance, fingerprint_edits, simhash, within_radius
 from agentlens.llm.language import learn_profiles, predict_language
-from agentlens.llm.packing import best_fit, pack_documents
+from agentlens.llm.packing import best_fit, pack_corpus, pack_documents
 from agentlens.llm.private_data import find_private_data, redact
 from agentlens.llm.repeats import drop_repeats
 from agentlens.llm.scoring import gram_counts, score_texts
@@ -183,6 +183,19 @@ def test_packing_keeps_every_token_and_every_conflict_apart(documents, rows, non
     assert pack_documents(none).count() == 0
 
 
+def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(100))
+    texts = [text, text.replace("word99", "changed"), "something else", None, None, " "]
+    rows = [(i, t, "xx", f"s{i}") for i, t in enumerate(texts)]
+    # The last id names two texts.
+    spark.createDataFrame([*rows, (5, text + " end", "xx", "s6")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = pack_corpus(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [0, 1, 2, 3, 4, 5, 5]
+    copies = [(r.shard, r.sequence) for r in found if r.n_tokens > 100]
+    assert len(copies) == len(set(copies)) == 3
+    assert len({(r.shard, r.sequence) for r in found if r.doc_id in (3, 4)}) == 2
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     # 7 and 6 open bins with 3 and 4 left; 3 fits the first best unless they share a bit.
     assert best_fit([7, 6, 3], [1, 2, 4], 10) == [0, 1, 0]
