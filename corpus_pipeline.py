@@ -14,7 +14,7 @@ from agentlens.llm.decontamination import find_leaks
 from agentlens.llm.language import UNKNOWN, learn_profiles, learning_row, predict_language
 from agentlens.llm.packing import pack_documents
 from agentlens.llm.private_data import redact
-from agentlens.llm.similarity import similar_documents
+from agentlens.llm.similarity import row_key, text_classes
 from agentlens.llm.tables import stored
 
 LEAST_LANGUAGE_SCORE = 0.2
@@ -32,9 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = similar_documents(docs).where("doc_id <> class_id").select("doc_id")
-    return _without(docs, copies)
+    """Keeps the document with the smallest id of each group of near copies, once; one without an id only if none has any."""
+    classes = text_classes(docs)
+    ids = docs.select(row_key().alias("key"), "doc_id").distinct()
+    # Classes of one key, most of all, need no choice.
+    several = classes.join(classes.groupBy("class").count().where("count > 1").select("class"), "class", "left_semi")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = several.join(ids, "key").groupBy("class").agg(F.min(rank)["key"].alias("kept"))
+    copies = stored(several.join(kept, "class").where("key <> kept").select("key"))
+    repeated = stored(classes.where("n_rows > 1").select("key").join(copies, "key", "left_anti"))
+    keyed = docs.withColumn("key", row_key()).join(copies, "key", "left_anti")
+    once = keyed.join(repeated, "key", "left_anti")
+    return once.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

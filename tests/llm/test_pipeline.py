@@ -13,3 +13,12 @@ def test_each_stage_keeps_the_columns_and_only_documents_of_its_input(spark, sf0
         if name != "packing":
             assert after.columns == columns
         docs, kept = after, left
+
+
+def test_one_document_of_each_group_stays_once(spark):
+    """Documents delivered twice, without an id, or with an id that names two texts; all made up for the test."""
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(7, text), (3, text.replace("word99", "changed")), (None, text), (4, "a text of its own"), (4, "and another text"), (None, "no id here"), (None, None), (5, "")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([r for r in rows if r[1] != text], key=str)
