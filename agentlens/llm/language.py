@@ -21,6 +21,7 @@ from agentlens.llm.text import counted, slices
 
 PROFILE = 300
 UNKNOWN = "und"
+LEAST_LABELLED = 20
 GAP = ord(" ")
 
 
@@ -130,6 +131,36 @@ def predict_language(documents: DataFrame, profiles: dict[str, list[int]], size:
     return rest.mapInArrow(predict, schema)
 
 
+def _length_class(text: F.Column) -> F.Column:
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
+
+
+def usual_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> F.Column:
+    """Whether ``score`` is usual for texts of the language ``lang_pred`` and the length of ``text``.
+
+    ``labelled`` texts, which should not be those that the profiles were learned
+    from, show what is usual: each is scored whole and cut to every shorter length
+    class (lengths double).  A score is unusual if only one in a thousand of them is
+    lower, and if it is also more than three times the distance between their
+    quartiles below the lower one.  Where a language has too few texts of a
+    length, those of all languages decide, and where these are too few as well,
+    the next shorter length.
+    """
+    text = F.col("text")
+    cut = F.transform(F.sequence(F.lit(0), _length_class(text)), lambda k: F.substring(text, F.lit(1), F.ceil(F.pow(2.0, k) * 1.5).cast("int")))
+    cuts = labelled.where("text <> '' AND lang IS NOT NULL").select("lang", F.explode(cut).alias("text"))
+    right = predict_language(cuts, profiles).where("lang = lang_pred").select(F.explode(F.array("lang", F.lit(""))).alias("lang"), _length_class(text).alias("length"), "score")
+    quartiles = right.groupBy("lang", "length").agg(F.count("*").alias("n"), F.percentile_approx("score", [0.001, 0.25, 0.75], 10_000).alias("q")).where(F.col("n") >= LEAST_LABELLED)
+    found = {(r.lang, r.length): min(r.q[0], r.q[1] - 3 * (r.q[2] - r.q[1])) for r in quartiles.collect()}
+    least = F.lit(0.0)
+    for lang in profiles:
+        limits = [0.0]
+        for length in range(32):
+            limits.append(found.get((lang, length), found.get(("", length), limits[-1])))
+        least = F.when(F.col("lang_pred") == lang, F.get(F.array(*map(F.lit, limits[1:])), _length_class(text))).otherwise(least)
+    return F.col("score") >= least
+
+
 def learning_row(parts: int) -> F.Column:
     """True for rows to learn from: all but those whose id's CRC-32 leaves 1 when divided by ``parts``."""
     return F.crc32(F.col("doc_id").cast("string")) % parts != 1

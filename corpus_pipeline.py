@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.llm.decontamination import find_leaks
-from agentlens.llm.language import UNKNOWN, learn_profiles, learning_row, predict_language
+from agentlens.llm.language import UNKNOWN, learn_profiles, learning_row, predict_language, usual_score
 from agentlens.llm.packing import pack_documents
 from agentlens.llm.private_data import redact
 from agentlens.llm.similarity import row_key, text_classes
 from agentlens.llm.tables import stored
 
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``, which are stored first: Spark then knows their size and moves texts only if it must."""
@@ -27,8 +25,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and texts that look like none of the labelled languages."""
-    predicted = predict_language(docs, learn_profiles(docs.where(learning_row(3))))
-    return predicted.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    profiles = learn_profiles(docs.where(learning_row(3)))
+    usual = usual_score(docs.where(~learning_row(3)), profiles)
+    return predict_language(docs, profiles).where((F.col("lang_pred") != UNKNOWN) & usual).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

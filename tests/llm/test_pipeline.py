@@ -22,3 +22,18 @@ def test_one_document_of_each_group_stays_once(spark):
     docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([r for r in rows if r[1] != text], key=str)
+
+
+def test_texts_in_languages_without_labels_go_and_others_stay(spark, sf001):
+    """One sentence each of Turkish, Finnish, Italian and Polish, made up for the test."""
+    unknown = [
+        "Bugün hava çok güzel olduğu için çocuklar parkta oynuyor ve anneleri onları izliyor.",
+        "Tänään on kaunis päivä ja lapset leikkivät puistossa ystäviensä kanssa iltaan asti.",
+        "Oggi è una bella giornata e i bambini giocano nel parco con i loro amici fino a sera.",
+        "Dzisiaj jest piękny dzień i dzieci bawią się w parku ze swoimi przyjaciółmi do wieczora.",
+    ]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(-i, text, None) for i, text in enumerate(unknown, 1)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(more), sf001).select("doc_id").collect()}
+    assert min(kept) >= 0
+    assert len(kept) >= 0.995 * docs.count()
