@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 _SYMBOLS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+_CRC_STEPS = np.array([~crc32(bytes([i]), 0xFFFFFFFF) & 0xFFFFFFFF for i in range(256)], np.uint32)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -89,6 +91,22 @@ def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE)
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, key)
 
 
+def crc32_of_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """CRC-32 of each byte run, continued from the CRC-32 ``before`` it."""
+    order = np.argsort(start - end, kind="stable")
+    start, length, state = start[order], (end - start)[order], ~before[order]
+    long = int(np.searchsorted(-length, -64, "right"))
+    for i in range(int(length[long]) if long < len(length) else 0):
+        live = slice(long, int(np.searchsorted(-length, -i)))
+        state[live] = _CRC_STEPS[(state[live] ^ data[start[live] + i]) & 255] ^ (state[live] >> np.uint32(8))
+    state = ~state
+    for i in range(long):
+        state[i] = crc32(data[start[i] : start[i] + length[i]], int(state[i]))
+    found = np.empty_like(state)
+    found[order] = state
+    return found
+
+
 def runs(keys: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` words inside one row."""
     count = len(keys) - size + 1
