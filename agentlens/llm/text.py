@@ -73,6 +73,18 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """A hash of every prefix of the bytes, from which ``hash_of`` takes the hash of any part."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_SYMBOLS[data] * _power(_BASE, len(data)), out=total[1:])
+    return total
+
+
+def hash_of(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the bytes from ``start`` to ``end``, wherever they stand."""
+    return mixed((total[end] - total[start]) * _power(_INVERSE, len(total))[start])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> Words:
     """Every word of the rows that ``text_bytes`` gave; ``is_gap`` tells which of the 256 bytes part words."""
     n = len(data)
@@ -85,10 +97,7 @@ def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE)
     before[offsets[:-1][offsets[:-1] < n]] = True
     after[offsets[1:][offsets[1:] > 0] - 1] = True
     start, end = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_SYMBOLS[data] * _power(_BASE, n), out=total[1:])
-    key = mixed((total[end] - total[start]) * _power(_INVERSE, n)[start])
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, key)
+    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hash_of(running_hash(data), start, end))
 
 
 def crc32_of_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray) -> np.ndarray:
