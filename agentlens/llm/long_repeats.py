@@ -13,8 +13,9 @@ agree.  That is decided from the coarse to the fine:
     phrase is repeated.
 2.  If the whole phrase, with all strings that start in it, occurs again, every
     start is.  Of such equal phrases one goes on, for all.
-3.  Of the phrases left, mostly the edges of a repeated passage, every start is
-    compared by itself.
+3.  The phrases left, mostly the edges of a repeated passage, are cut into blocks
+    at fixed distances from the trigger, which are compared in the same way, and
+    the blocks left into single starts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from agentlens.llm.text import hash_of, running_hash, slices, text_bytes
 
 LENGTH = 200
 ROLLING = 8
+BLOCK_STARTS = 10
+
+RUNS = "doc long, first int, size int, ahead int, core long, whole long, copies long"
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +59,12 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     return starts[edges], np.diff(np.r_[edges, len(starts)]), trigger[edges]
 
 
+def _runs(part: pa.RecordBatch, offsets: np.ndarray, row: np.ndarray, first: np.ndarray, size: np.ndarray, trigger: np.ndarray, core: np.ndarray, whole: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
+    small = [pa.array(x.astype(np.int32)) for x in (first - offsets[row], size, trigger - first)]
+    columns = [part.column("doc").take(pa.array(row)), *small, pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(copies)]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "first", "size", "ahead", "core", "whole", "copies"])
+
+
 def _parse(length: int):
     """Each phrase with a hash of what follows its trigger and a hash of all strings that start in it."""
 
@@ -65,8 +75,7 @@ def _parse(length: int):
             total = running_hash(data)
             row = np.searchsorted(offsets, first, "right") - 1
             core, whole = hash_of(total, trigger, trigger + length // 4), hash_of(total, first, first + size - 1 + length)
-            columns = [part.column("doc").take(pa.array(row)), pa.array(first - offsets[row]), pa.array(size), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "size", "core", "whole"])
+            yield _runs(part, offsets, row, first, size, trigger, core, whole, np.ones(len(row), np.int64))
 
     return parse
 
@@ -79,21 +88,28 @@ def _entries(part: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return row, flat.field("first").to_numpy(zero_copy_only=False) + offsets[row], flat.field("size").to_numpy(zero_copy_only=False)
 
 
-def _single_starts(length: int):
-    """Every start of the listed phrases with the hash of its string."""
+def _cut(length: int, block: int):
+    """The listed runs cut into blocks of up to ``block`` starts, with a hash of what all strings of a block share and one of all of them."""
 
-    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = text_bytes(part.column("text"))
             row, first, size = _entries(part, offsets)
-            copies = np.repeat(part.column("runs").flatten().field("n").to_numpy(zero_copy_only=False), size)
-            row = np.repeat(row, size)
-            start = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-            whole = hash_of(running_hash(data), start, start + length)
-            columns = [part.column("doc").take(pa.array(row)), pa.array(start - offsets[row]), pa.array(whole.view(np.int64)), pa.array(copies)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "whole", "copies"])
+            listed = part.column("runs").flatten()
+            ahead, copies = (listed.field(x).to_numpy(zero_copy_only=False) for x in ("ahead", "copies"))
+            trigger = first + ahead
+            # Distances to the trigger decide the blocks, so that equal strings fall into equal ones.
+            far, near = ahead // block, (ahead - size + 1) // block
+            run = np.repeat(np.arange(len(row)), far - near + 1)
+            number = far[run] - (np.arange(len(run)) - np.repeat(np.r_[0, np.cumsum(far - near + 1)[:-1]], far - near + 1))
+            last_of_block = trigger[run] - number * block
+            begin = np.maximum(first[run], last_of_block - block + 1)
+            end = np.minimum(first[run] + size[run] - 1, last_of_block)
+            total = running_hash(data)
+            core, whole = hash_of(total, last_of_block, last_of_block - block + 1 + length), hash_of(total, begin, end + length)
+            yield _runs(part, offsets, row[run], begin, end - begin + 1, trigger[run], core, whole, copies[run])
 
-    return starts
+    return cut
 
 
 def _strip(length: int):
@@ -121,20 +137,26 @@ def _strip(length: int):
     return strip
 
 
+def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs that occur again as a whole, and those that may hold both repeated and other starts."""
+    runs = stored(runs)
+    cores = stored(runs.groupBy("core").agg(F.count("*").alias("n"), F.sum("copies").alias("all")).where("all > 1").drop("all"))
+    live = stored(join_counted(runs, cores, "core").drop("n"))
+    same = stored(live.groupBy("core", "whole").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min(F.struct("doc", "first", "size", "ahead")).alias("one")))
+    again = same.where("copies > 1").groupBy("whole").agg(F.sum("n").alias("n"))
+    settled = join_counted(live.select("doc", "first", "size", "whole"), again, "whole").select("doc", "first", "size")
+    several = same.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    return settled, join_counted(same.select("core", "one.*", "copies"), stored(several), "core").select("doc", "first", "size", "ahead", "copies")
+
+
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """Runs of starts (``doc``, ``first``, ``size``) whose strings of ``length`` bytes occur more than once; ``texts`` holds ``doc`` and ``text``."""
-    parsed = stored(texts.mapInArrow(_parse(length), "doc long, first long, size long, core long, whole long"))
-    cores = stored(parsed.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
-    live = stored(join_counted(parsed, cores, "core").drop("n"))
-    same = stored(live.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "size")).alias("one")))
-    settled = join_counted(live.drop("core"), same.where("n > 1").groupBy("whole").agg(F.sum("n").alias("n")), "whole").select("doc", "first", "size")
-    mixed = stored(same.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"))
-    edges = join_counted(same.select("core", "one", F.col("n").alias("copies")), mixed, "core")
-    edges = edges.groupBy("one.doc").agg(F.collect_list(F.struct("one.first", "one.size", F.col("copies").alias("n"))).alias("runs"))
-    single = stored(texts.join(edges, "doc").mapInArrow(_single_starts(length), "doc long, first long, whole long, copies long"))
-    again = stored(single.groupBy("whole").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1").drop("copies"))
-    found = join_counted(single.where("copies = 1").drop("copies"), again, "whole")
-    return settled.unionByName(found.select("doc", "first", F.lit(1).cast("long").alias("size")))
+    found, left = _settle(texts.mapInArrow(_parse(length), RUNS))
+    for block in (BLOCK_STARTS, 1):
+        listed = left.groupBy("doc").agg(F.collect_list(F.struct("first", "size", "ahead", "copies")).alias("runs"))
+        settled, left = _settle(texts.join(listed, "doc").mapInArrow(_cut(length, block), RUNS))
+        found = found.unionByName(settled)
+    return found
 
 
 def drop_long_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
