@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -29,18 +29,28 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse(col: Column | str) -> Column:
-    """Parse JSON text into a variant; NULL when the text does not parse.
+def enclose(col: Column | str) -> Column:
+    """JSON text parsed as the first of two array elements, for :func:`enclosed` to take out.
 
     Spark's parser stops after the first value and ignores what follows it.
-    The text is therefore parsed as the first of two array elements, the
-    second being the text's own hash: anything after the value, or a second
-    value, leaves the hash out of its place.
+    The second element is the text's own hash: anything after the value, or a
+    second value, leaves the hash out of its place.
     """
     text = col if isinstance(col, Column) else F.col(col)
-    mark = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def enclosed(pair: Column, col: Column | str) -> Column:
+    """The value of the text ``col`` from what :func:`enclose` made of it; NULL when the text does not parse.
+
+    Put ``pair`` into a projection of its own: both reads of it then share one parse.
+    """
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == F.xxhash64(col), F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def parse(col: Column | str) -> Column:
+    """Parse JSON text into a variant; NULL when the text does not parse."""
+    return enclosed(enclose(col), col)
 
 
 def _sub(v: Column, path: str) -> Column:

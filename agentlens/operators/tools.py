@@ -108,7 +108,7 @@ def pair_totals(flat: DataFrame, scope: Scope, by_agent: bool) -> DataFrame:
             .filter(scope.time("timestamp") & scope.ids(tool="tool_name"))
             .groupBy(*GROUP).agg(F.count(F.lit(1)).alias("ends"),
                                  F.count("total_ms").alias("lat_n"),
-                                 F.sum("total_ms").alias("lat_sum")))
+                                 F.sum(F.col("total_ms").cast("decimal(20,0)")).alias("lat_sum")))
     return starts.join(ends, GROUP, "inner").select(
         *start_keys,
         (F.col("starts") * F.col("ends")).alias("pairs"),

@@ -27,6 +27,7 @@ from agentlens.functions.sqltext import FLAT_CTES, scalar, with_ctes
 
 TURN_KEYS = ["session_id", "invocation_id", "user_id"]
 SESSION_KEYS = ["session_id", "user_id"]
+WIDE = "decimal(20,0)"
 
 
 def _is(et: str) -> Column:
@@ -113,7 +114,8 @@ def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None
     duration = elapsed_ms(F.col("t_start"), F.col("t_end"))
     overhead = F.when(
         duration.isNotNull() & F.col("llm_ms").isNotNull() & F.col("tool_ms").isNotNull(),
-        F.greatest(duration - F.col("llm_ms") - F.col("tool_ms"), F.lit(0).cast("long")),
+        # Logged latencies may reach the limits of 64 bits, so their difference is taken in decimals.
+        F.greatest(duration.cast(WIDE) - F.col("llm_ms") - F.col("tool_ms"), F.lit(0).cast(WIDE)).try_cast("long"),
     )
     numbered = position(
         rollup, ["session_id"],
@@ -134,7 +136,7 @@ def turn_summary_from_rollup(rollup: DataFrame, queries: DataFrame | None = None
         F.col("llm_ms").cast("long").alias("total_llm_latency_ms"),
         F.col("tool_ms").cast("long").alias("total_tool_latency_ms"),
         duration.alias("turn_duration_ms"),
-        overhead.cast("long").alias("turn_overhead_ms"),
+        overhead.alias("turn_overhead_ms"),
     )
 
 

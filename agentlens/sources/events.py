@@ -86,12 +86,12 @@ def flatten(log: DataFrame) -> DataFrame:
     by the optimizer, so cost reports never parse ``content``.
     """
     J.accept_repeated_keys(log.sparkSession)
-    parsed = log.select(
+    payloads = {"content": "cv", "attributes": "av", "latency_ms": "lv"}
+    pairs = log.select(*ENVELOPE, *payloads, *[J.enclose(text).alias(f"_{text}") for text in payloads])
+    parsed = pairs.select(
         *ENVELOPE,
         F.col("content").alias("content_text"),
-        J.parse("content").alias("cv"),
-        J.parse("attributes").alias("av"),
-        J.parse("latency_ms").alias("lv"),
+        *[J.enclosed(F.col(f"_{text}"), text).alias(value) for text, value in payloads.items()],
     )
     av, lv, cv = F.col("av"), F.col("lv"), F.col("cv")
     return parsed.select(

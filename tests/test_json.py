@@ -64,3 +64,17 @@ def test_quality_report_counts_texts_that_are_not_json(spark):
     log = spark.createDataFrame([], LOG_SCHEMA).unionByName(log, allowMissingColumns=True)
     found = {r.check: r.rows for r in log_quality_report(log).collect()}
     assert (found["bad_content"], found["bad_attributes"], found["repeated_rows"]) == (len(INVALID), 0, 0)
+
+
+def test_a_line_break_after_digits_is_no_number(spark):
+    found = spark.sql(r"""SELECT '{"n": "812\\n"}' AS j""").select(J.integer(J.parse("j"), "$.n").alias("v")).first()
+    assert found.v is None
+
+
+def test_each_payload_is_parsed_once(spark):
+    from agentlens.sources.events import read_events
+
+    log = spark.range(3).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" if f.name not in ("content", "attributes", "latency_ms")
+                                      else f"CAST(id AS STRING) AS {f.name}" for f in LOG_SCHEMA])
+    plan = read_events(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 3
