@@ -19,7 +19,7 @@ from agentlens.functions.scope import Scope
 from agentlens.operators import activity, llm_calls as calls_op, tools, turns
 from agentlens.plans import (
     catalog, cost, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests, restatements,
-    retention, topics,
+    retention, shared_views, topics,
 )
 from agentlens.sources import store as store_mod
 from agentlens.sources.events import read_events as flatten_public
@@ -534,8 +534,22 @@ def publish_views(spark: SparkSession, folder: str, store: str | None = None,
                   log_table: str = "agent_events") -> DataFrame:
     """Register the folder's log as table ``log_table`` and publish the views over it."""
     f = LogFolder(spark, folder)
-    log = catalog.register_log_table(spark, log_table, f.table_path("agent_events"))
-    return catalog.publish_views(log, f.prices(), f"{store_mod.store_for(spark, folder, store)}/model_pricing")
+    shared_views.register_log_table(spark, log_table, f.table_path("agent_events"))
+    return shared_views.publish_views(spark, log_table, f.prices(), f"{store_mod.store_for(spark, folder, store)}/model_pricing")
+
+
+def install_shared_views(spark: SparkSession, folder: str, store: str | None = None, log_table: str | None = None,
+                         database: str = "default") -> DataFrame:
+    """Set up the price table and eight lasting views over a log table, and count what a second session reads.
+
+    ``log_table`` is the name of an existing table; without it the folder's log
+    is registered as ``agent_events``.
+    """
+    f = LogFolder(spark, folder)
+    if log_table is None:
+        log_table = "default.agent_events"
+        shared_views.register_log_table(spark, "agent_events", f.table_path("agent_events"))
+    return shared_views.install_shared_views(spark, log_table, f.prices(), f"{store_mod.store_for(spark, folder, store)}/shared_prices", database)
 
 
 def refresh_derived_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -1,8 +1,5 @@
-"""Publishing and storing the derived tables.
+"""Storing the derived tables.
 
-* :func:`publish_views` registers the price table and the eight derived
-  tables as SQL-visible objects.  The views are lazy: reading one recomputes
-  it from the log, so it reflects later changes without being republished.
 * :func:`refresh_derived_tables` stores copies of the session, turn and
   LLM-call tables so reports need not rescan the raw log.  Each copy is a new
   committed version (see :mod:`agentlens.sources.store`), so a stop leaves
@@ -13,92 +10,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agentlens.operators import activity, llm_calls, tools, turns
+from agentlens.operators import llm_calls, turns
+from agentlens.plans.shared_views import VIEWS
 from agentlens.sources import store
-from agentlens.sources.events import LOG_COLUMNS, LOG_SCHEMA, flatten
+from agentlens.sources.events import LOG_COLUMNS, flatten
 from agentlens.sources.ingest import merge_late_events
 from agentlens.sources.pricing import PriceList
 
-_log = logging.getLogger(__name__)
-
-VIEW_NAMES = ["session_summary", "turn_summary", "llm_calls", "tool_usage", "agent_routing", "user_intent",
-              "session_transcript", "session_chronology"]
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("object_name", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("ok", T.BooleanType()),
-])
-
-
-def _views(log: DataFrame, prices: PriceList) -> dict:
-    return {
-        "session_summary": lambda: turns.session_summary(flatten(log), prices),
-        "turn_summary": lambda: turns.turn_summary(flatten(log), prices),
-        "llm_calls": lambda: llm_calls.llm_calls(flatten(log), prices),
-        "tool_usage": lambda: tools.tool_usage(flatten(log)),
-        "agent_routing": lambda: activity.agent_routing(flatten(log)),
-        "user_intent": lambda: activity.user_intent(flatten(log)),
-        "session_transcript": lambda: activity.session_transcript(flatten(log)),
-        "session_chronology": lambda: activity.session_chronology(flatten(log)),
-    }
-
-
-def replace_external_table(spark: SparkSession, name: str, path: str, schema=None) -> None:
-    """Point catalog table ``name`` at ``path``, replacing an external table of that name.
-
-    Dropping an external table leaves its files alone; a managed table of
-    the same name (whose drop would delete data) is refused.
-    """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and is not an external table")
-        spark.sql(f"DROP TABLE `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-
-
-def register_log_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register log files as an external catalog table (files are only read)."""
-    replace_external_table(spark, name, path, LOG_SCHEMA)
-    return spark.table(name)
-
-
-def publish_views(log: DataFrame, prices: PriceList, table_dir: str,
-                  price_table: str = "model_pricing") -> DataFrame:
-    """Create or replace the price table and the eight views; report each object.
-
-    Pass the log as a catalog table (``spark.table(name)``): a view then
-    reflects rows later written to that table through Spark without being
-    published again.  The price table is an external table over a committed
-    version of the price list.  A failure on one object is reported with
-    ``ok`` false, its reason is logged, and the rest go on.
-    """
-    spark = log.sparkSession
-    status = []
-    try:
-        path = store.commit(prices.df, table_dir)
-        replace_external_table(spark, price_table, path)
-        status.append((price_table, "table", True))
-    except Exception:
-        _log.exception("could not publish table %s", price_table)
-        status.append((price_table, "table", False))
-    for name, build in _views(log, prices).items():
-        try:
-            build().createOrReplaceTempView(name)
-            status.append((name, "view", True))
-        except Exception:
-            _log.exception("could not publish view %s", name)
-            status.append((name, "view", False))
-    return spark.createDataFrame(status, STATUS_SCHEMA)
-
-
 REFRESH_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -164,7 +87,7 @@ def _catalog_sql():
     from agentlens.functions.sqltext import FLAT_CTES, with_ctes
     from agentlens.operators.llm_calls import LLM_CALLS_CTE
     from agentlens.operators.turns import SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE
-    objects = [("model_pricing", "table")] + [(v, "view") for v in VIEW_NAMES]
+    objects = [("model_pricing", "table")] + [(v, "view") for v in VIEWS]
     status = ", ".join(f"('{n}', '{k}', true)" for n, k in objects)
     publish = f"SELECT * FROM (VALUES {status}) AS t(object_name, kind, ok)"
     refresh = with_ctes(FLAT_CTES, SESSION_SUMMARY_CTE, TURN_SUMMARY_CTE, LLM_CALLS_CTE) + (

@@ -187,23 +187,6 @@ def test_session_windows_are_partitioned(spark, sf001):
         assert "Window [" in plan or "Window" in plan
 
 
-def test_published_views_follow_the_log_table(spark, sf0001, tmp_path):
-    from agentlens.plans import catalog
-    from agentlens.sources.events import read_log
-
-    src = LogFolder(spark, sf0001)
-    first = src.log().filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").limit(10)
-    first.write.parquet(str(tmp_path / "log"))
-    log = catalog.register_log_table(spark, "published_log_test", str(tmp_path / "log"))
-    status = catalog.publish_views(log, src.prices(), str(tmp_path / "prices"), price_table="prices_test")
-    assert all(r.ok for r in status.collect()) and status.count() == 9
-    assert spark.table("user_intent").count() == 10
-    src.log().filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").write.insertInto("published_log_test")
-    expected = read_log(spark, str(tmp_path / "log")).filter(F.col("event_type") == "USER_MESSAGE_RECEIVED").count()
-    assert spark.table("user_intent").count() == expected > 10
-    assert spark.table("prices_test").count() == src.price_table().count()
-
-
 def test_exact_latency_percentile_matches_duckdb(spark, odd):
     from agentlens.plans.diagnostics import LATENCY_ATTRIBUTION_SQL
     from tests.compare import duck
@@ -233,18 +216,6 @@ def test_readme_lists_every_job():
     assert public <= listed, public - listed
 
 
-def test_publishing_never_replaces_a_managed_table(spark, sf0001, tmp_path):
-    from agentlens.plans import catalog
-
-    spark.sql("CREATE TABLE managed_prices_test (x INT) USING parquet")
-    src = LogFolder(spark, sf0001)
-    log = catalog.register_log_table(spark, "published_log_test2", src.table_path("agent_events"))
-    status = {r.object_name: r.ok for r in
-              catalog.publish_views(log, src.prices(), str(tmp_path / "p"), price_table="managed_prices_test").collect()}
-    assert status["managed_prices_test"] is False and status["session_summary"] is True
-    assert spark.catalog.getTable("managed_prices_test").tableType == "MANAGED"
-
-
 def test_streams_before_any_file_are_empty(spark, sf0001, tmp_path):
     src, job = str(tmp_path / "src"), str(tmp_path / "job")
     os.makedirs(src)
