@@ -21,6 +21,7 @@ from agentlens.plans import (
     catalog, cost, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests, restatements,
     retention, shared_views, topics,
 )
+from agentlens.plans.log_store import LogStore
 from agentlens.sources import store as store_mod
 from agentlens.sources.events import read_events as flatten_public
 from agentlens.sources.folder import LogFolder
@@ -568,6 +569,27 @@ def incremental_summary_refresh(spark: SparkSession, folder: str, store: str | N
     return catalog.incremental_summary_refresh(f.late(), prices, root)
 
 
+def incremental_turn_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the log with its derived tables, merge the late delivery, and return the stored turns.
+
+    Only sessions of the late delivery are worked out again.
+    """
+    f = LogFolder(spark, folder)
+    stored = LogStore(spark, f"{store_mod.store_for(spark, folder, store)}/turn_refresh")
+    stored.create(f.log(), f.prices())
+    stored.add_late_events(f.late(), f.prices())
+    return stored.read("turn_summary")
+
+
+def erase_users(spark: SparkSession, folder: str, store: str | None = None,
+                users: tuple[str, ...] = ("svc-nightly-eval",)) -> DataFrame:
+    """Store the log with its derived tables and erase users from all of them; rows erased and left per day."""
+    f = LogFolder(spark, folder)
+    stored = LogStore(spark, f"{store_mod.store_for(spark, folder, store)}/erasure")
+    stored.create(f.log(), f.prices())
+    return stored.erase_users(list(users), f.prices())
+
+
 # Streaming ---------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, folder: str, store: str | None, name: str) -> str:

@@ -18,6 +18,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v"
+# Versions that this process wrote; only these may be removed again.
+_written: set[str] = set()
 
 
 def store_root(spark: SparkSession, explicit: str | None = None) -> str:
@@ -83,9 +85,29 @@ def commit(df: DataFrame, table_dir: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _written.add(path)
     return path
 
 
+def remove_replaced(spark: SparkSession, table_dir: str, keep: list[str]) -> list[str]:
+    """Remove the versions of a table that this process wrote, but for those in ``keep``.
+
+    Versions that another run wrote stay; their folders are returned, for their owner to remove.
+    """
+    left = []
+    for number, _ in _versions(spark, table_dir):
+        path = f"{table_dir}/{_PREFIX}{number:08d}"
+        if path in keep:
+            continue
+        if path in _written:
+            fs, jpath, _ = _fs(spark, path)
+            fs.delete(jpath, True)
+            _written.discard(path)
+        else:
+            left.append(path)
+    return left
+
+
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     """The newest committed version as a DataFrame, or None."""
     path = current_version(spark, table_dir)
