@@ -3,7 +3,8 @@
 Every function takes ``(spark, folder, ...)`` where ``folder`` holds
 ``agent_events.parquet``, ``late_agent_events.parquet``,
 ``model_prices.parquet``, ``price_changes.parquet`` and
-``scope_requests.parquet``.  Optional keyword arguments narrow the scope;
+``scope_requests.parquet``.  Reports also take a
+:class:`~agentlens.sources.folder.NamedLog` in its place, for a log in a catalog table.  Optional keyword arguments narrow the scope;
 the defaults select everything.  Jobs that store tables write under the
 shared folder named by ``spark.checkpoint.dir`` unless ``store`` is given.
 """
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from agentlens.functions.scope import Scope
 from agentlens.operators import activity, llm_calls as calls_op, tools, turns
 from agentlens.plans import (
-    catalog, cost, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests, restatements,
+    catalog, cost, dashboards, diagnostics, drilldowns, health, investigations, overview, pickers, quality, requests, restatements,
     retention, shared_views, topics,
 )
-from agentlens.plans.log_store import LogStore
+from agentlens.plans.log_store import LogStore, derive
 from agentlens.sources import store as store_mod
 from agentlens.sources.events import read_events as flatten_public
-from agentlens.sources.folder import LogFolder
+from agentlens.sources.folder import LogFolder, NamedLog
 from agentlens.sources.ingest import ingest_agent_events as ingest_rows, merge_late_events as merge_rows
 from agentlens.sources.price_edits import apply_price_changes as merge_prices
 from agentlens.streaming import summaries as streams
@@ -36,26 +37,30 @@ def _scope(start: Time = None, end: Time = None, user=None, session=None, tool=N
     return Scope.of(start=start, end=end, user=user, session=session, tool=tool, agent=agent)
 
 
-def _ctx(spark: SparkSession, folder: str):
-    f = LogFolder(spark, folder)
-    return f, f.flat(), f.prices()
+def _source(spark: SparkSession, folder: str | LogFolder) -> LogFolder:
+    return folder if isinstance(folder, LogFolder) else LogFolder(spark, folder)
+
+
+def _ctx(spark: SparkSession, folder: str | LogFolder, start: Time = None, end: Time = None):
+    f = _source(spark, folder)
+    return f, f.flat(start, end), f.prices()
 
 
 # Foundations ---------------------------------------------------------------
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every log row with the JSON fields the reports use as typed columns."""
-    return flatten_public(LogFolder(spark, folder).log())
+    return flatten_public(_source(spark, folder).log())
 
 
 def model_pricing(spark: SparkSession, folder: str) -> DataFrame:
     """The price list, failing when a model is listed twice."""
-    return LogFolder(spark, folder).prices().df
+    return _source(spark, folder).prices().df
 
 
 def apply_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Each dashboard request normalised into a scope (placeholders mean none, reversed ranges are empty)."""
-    return requests.apply_scope(LogFolder(spark, folder).scope_requests())
+    return requests.apply_scope(_source(spark, folder).scope_requests())
 
 
 # Derived tables ------------------------------------------------------------
@@ -82,43 +87,43 @@ def llm_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def tool_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Every start paired with every completion of the same tool in the same turn."""
-    return tools.tool_usage(LogFolder(spark, folder).flat(), pairing="all")
+    return tools.tool_usage(_source(spark, folder).flat(), pairing="all")
 
 
 def tool_usage_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """The nth start of a tool in a turn paired with its nth completion."""
-    return tools.tool_usage(LogFolder(spark, folder).flat(), pairing="ordinal")
+    return tools.tool_usage(_source(spark, folder).flat(), pairing="ordinal")
 
 
 def agent_routing(spark: SparkSession, folder: str) -> DataFrame:
     """Model requests and agent completions with the root orchestrator and the handling agent."""
-    return activity.agent_routing(LogFolder(spark, folder).flat())
+    return activity.agent_routing(_source(spark, folder).flat())
 
 
 def user_intent(spark: SparkSession, folder: str) -> DataFrame:
     """User messages with their summary and the user's time zone."""
-    return activity.user_intent(LogFolder(spark, folder).flat())
+    return activity.user_intent(_source(spark, folder).flat())
 
 
 def session_transcript(spark: SparkSession, folder: str) -> DataFrame:
     """User messages plus each turn's final answer, as speaker and message."""
-    return activity.session_transcript(LogFolder(spark, folder).flat())
+    return activity.session_transcript(_source(spark, folder).flat())
 
 
 def session_chronology(spark: SparkSession, folder: str) -> DataFrame:
     """Every known event as a labelled step with actor, duration, message and details."""
-    return activity.session_chronology(LogFolder(spark, folder).flat())
+    return activity.session_chronology(_source(spark, folder).flat())
 
 
 # Overview ------------------------------------------------------------------
 
 def _sessions(spark, folder):
-    _, flat, prices = _ctx(spark, folder)
-    return turns.session_summary(flat, prices)
+    f, flat, prices = _ctx(spark, folder)
+    return f.derived["session_summary"] if "session_summary" in f.derived else turns.session_summary(flat, prices)
 
 
-def _intent(spark, folder):
-    return activity.user_intent(LogFolder(spark, folder).flat())
+def _intent(spark, folder, start: Time = None, end: Time = None):
+    return activity.user_intent(_source(spark, folder).flat(start, end))
 
 
 def total_sessions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
@@ -128,7 +133,7 @@ def total_sessions(spark: SparkSession, folder: str, start: Time = None, end: Ti
 
 def total_questions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
     """Home-page tiles over sessions started (or messages sent) in range."""
-    return overview.total_questions(_intent(spark, folder), _scope(start, end))
+    return overview.total_questions(_intent(spark, folder, start, end), _scope(start, end))
 
 
 def total_tokens(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
@@ -153,7 +158,7 @@ def approx_sessions_per_day(spark: SparkSession, folder: str, start: Time = None
 
 def questions_per_day(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
     """UTC daily series."""
-    return overview.questions_per_day(_intent(spark, folder), _scope(start, end))
+    return overview.questions_per_day(_intent(spark, folder, start, end), _scope(start, end))
 
 
 def daily_tokens(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
@@ -169,7 +174,7 @@ def token_totals(spark: SparkSession, folder: str, start: Time = None, end: Time
 def user_questions(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
     """User message summaries, newest first."""
-    return overview.user_questions(_intent(spark, folder), _scope(start, end, user, session))
+    return overview.user_questions(_intent(spark, folder, start, end), _scope(start, end, user, session))
 
 
 def recent_sessions(spark: SparkSession, folder: str, start: Time = None, end: Time = None) -> DataFrame:
@@ -185,15 +190,15 @@ def overview_tiles(spark: SparkSession, folder: str, start: Time = None, end: Ti
 
 # Cost ----------------------------------------------------------------------
 
-def _call_costs(spark, folder):
-    _, flat, prices = _ctx(spark, folder)
-    return calls_op.llm_call_costs(flat, prices)
+def _call_costs(spark, folder, start: Time = None, end: Time = None):
+    f, flat, prices = _ctx(spark, folder, start, end)
+    return catalog.exact_costs(f.derived["llm_calls"]) if "llm_calls" in f.derived else calls_op.llm_call_costs(flat, prices)
 
 
 def _turn_rows(spark, folder):
     """Turn rows for reports that never show the question."""
-    _, flat, prices = _ctx(spark, folder)
-    return turns.turn_summary(flat, prices, with_query=False)
+    f, flat, prices = _ctx(spark, folder)
+    return f.derived["turn_summary"] if "turn_summary" in f.derived else turns.turn_summary(flat, prices, with_query=False)
 
 
 def session_cost_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
@@ -211,25 +216,25 @@ def turn_token_series(spark: SparkSession, folder: str, start: Time = None, end:
 def usage_by_model(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
     """Tokens (and cost) per model or agent over calls in range."""
-    return cost.usage_by_model(_call_costs(spark, folder), _scope(start, end, user, session))
+    return cost.usage_by_model(_call_costs(spark, folder, start, end), _scope(start, end, user, session))
 
 
 def session_cost_breakdown(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                            session=None) -> DataFrame:
     """The 20 sessions with the latest first call in range, with their call cost and tokens."""
-    return cost.session_cost_breakdown(_call_costs(spark, folder), _scope(start, end, user, session))
+    return cost.session_cost_breakdown(_call_costs(spark, folder, start, end), _scope(start, end, user, session))
 
 
 def usage_by_agent(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                    session=None) -> DataFrame:
     """Tokens (and cost) per model or agent over calls in range."""
-    return cost.usage_by_agent(_call_costs(spark, folder), _scope(start, end, user, session))
+    return cost.usage_by_agent(_call_costs(spark, folder, start, end), _scope(start, end, user, session))
 
 
 def llm_cost(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
              session=None) -> DataFrame:
     """Cost of the calls in range."""
-    return cost.llm_cost(_call_costs(spark, folder), _scope(start, end, user, session))
+    return cost.llm_cost(_call_costs(spark, folder, start, end), _scope(start, end, user, session))
 
 
 def top_users_by_cost(spark: SparkSession, folder: str, start: Time = None, end: Time = None,
@@ -261,13 +266,13 @@ def scoped_call_cost(spark: SparkSession, folder: str) -> DataFrame:
 def total_errors(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                  session=None) -> DataFrame:
     """Diagnostics tiles."""
-    return diagnostics.total_errors(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return diagnostics.total_errors(_source(spark, folder).flat(start, end), _scope(start, end, user, session))
 
 
 def max_ttft(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
              session=None) -> DataFrame:
     """Diagnostics tiles."""
-    return diagnostics.max_ttft(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return diagnostics.max_ttft(_source(spark, folder).flat(start, end), _scope(start, end, user, session))
 
 
 
@@ -299,45 +304,45 @@ def latency_attribution_series(spark: SparkSession, folder: str, start: Time = N
 def ttft_series(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                 session=None) -> DataFrame:
     """Time to first token of every response."""
-    return diagnostics.ttft_series(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return diagnostics.ttft_series(_source(spark, folder).flat(start, end), _scope(start, end, user, session))
 
 
 def slowest_tools(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                   session=None, tool=None) -> DataFrame:
     """The ten tools with the highest mean latency."""
-    return diagnostics.slowest_tools(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
+    return diagnostics.slowest_tools(_source(spark, folder).flat(), _scope(start, end, user, session, tool))
 
 
 def orchestrator_handoffs(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                           session=None, agent=None) -> DataFrame:
     """Model requests per agent, root included."""
-    routing = activity.agent_routing(LogFolder(spark, folder).flat())
+    routing = activity.agent_routing(_source(spark, folder).flat(start, end))
     return diagnostics.orchestrator_handoffs(routing, _scope(start, end, user, session, agent=agent))
 
 
 def agent_tool_distribution(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                             session=None, tool=None, agent=None) -> DataFrame:
     """Calls and mean latency per agent and tool."""
-    return diagnostics.agent_tool_distribution(LogFolder(spark, folder).flat(),
+    return diagnostics.agent_tool_distribution(_source(spark, folder).flat(),
                                                _scope(start, end, user, session, tool, agent))
 
 
 def error_details(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                   session=None) -> DataFrame:
     """Error events, newest first."""
-    return diagnostics.error_details(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return diagnostics.error_details(_source(spark, folder).flat(start, end), _scope(start, end, user, session))
 
 
 def tool_error_rates(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                      session=None, tool=None) -> DataFrame:
     """Completed calls, failures and error share per tool."""
-    return diagnostics.tool_error_rates(LogFolder(spark, folder).flat(), _scope(start, end, user, session, tool))
+    return diagnostics.tool_error_rates(_source(spark, folder).flat(start, end), _scope(start, end, user, session, tool))
 
 
 def model_latency_quantiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                             session=None) -> DataFrame:
     """Approximate median and 95th-percentile latency and first-token time per model."""
-    return diagnostics.model_latency_quantiles(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return diagnostics.model_latency_quantiles(_source(spark, folder).flat(start, end), _scope(start, end, user, session))
 
 
 def diagnostics_tiles(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
@@ -349,7 +354,7 @@ def diagnostics_tiles(spark: SparkSession, folder: str, start: Time = None, end:
 
 def tool_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th-percentile latency per tool."""
-    return diagnostics.tool_latency_quantiles(LogFolder(spark, folder).flat())
+    return diagnostics.tool_latency_quantiles(_source(spark, folder).flat())
 
 
 # Session drill-downs ---------------------------------------------------------
@@ -357,7 +362,7 @@ def tool_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_flow(spark: SparkSession, folder: str, session=None, start: Time = None,
                       end: Time = None) -> DataFrame:
     """Per-session chat replay with the gap since the previous message."""
-    transcript = activity.session_transcript(LogFolder(spark, folder).flat())
+    transcript = activity.session_transcript(_source(spark, folder).flat())
     return drilldowns.conversation_flow(transcript, _scope(start, end, session=session))
 
 
@@ -384,21 +389,22 @@ def session_tool_call_count(spark: SparkSession, folder: str, session=None) -> D
 def session_trace(spark: SparkSession, folder: str, session=None, start: Time = None,
                   end: Time = None) -> DataFrame:
     """Per-session step-by-step trace."""
-    chronology = activity.session_chronology(LogFolder(spark, folder).flat())
+    chronology = activity.session_chronology(_source(spark, folder).flat())
     return drilldowns.session_trace(chronology, _scope(start, end, session=session))
 
 
 def prompt_audit(spark: SparkSession, folder: str, session=None, start: Time = None,
                  end: Time = None) -> DataFrame:
     """Every call of each session with prompt and answer, in time order."""
-    _, flat, prices = _ctx(spark, folder)
-    return drilldowns.prompt_audit(calls_op.llm_calls(flat, prices), _scope(start, end, session=session))
+    f, flat, prices = _ctx(spark, folder)
+    calls = f.derived["llm_calls"] if "llm_calls" in f.derived else calls_op.llm_calls(flat, prices)
+    return drilldowns.prompt_audit(calls, _scope(start, end, session=session))
 
 
 def session_tokens(spark: SparkSession, folder: str, session=None, start: Time = None,
                    end: Time = None) -> DataFrame:
     """Billable tokens of each session's calls in range."""
-    return drilldowns.session_tokens(_call_costs(spark, folder), _scope(start, end, session=session))
+    return drilldowns.session_tokens(_call_costs(spark, folder, start, end), _scope(start, end, session=session))
 
 
 def context_inflation(spark: SparkSession, folder: str, session=None) -> DataFrame:
@@ -418,48 +424,48 @@ def recent_users(spark: SparkSession, folder: str, start: Time = None, end: Time
 def recent_session_ids(spark: SparkSession, folder: str, start: Time = None, end: Time = None,
                        user=None) -> DataFrame:
     """Picker lists."""
-    return pickers.recent_session_ids(LogFolder(spark, folder).flat(), _scope(start, end, user))
+    return pickers.recent_session_ids(_source(spark, folder).flat(), _scope(start, end, user))
 
 
 def user_session_ids(spark: SparkSession, folder: str, user=None, start: Time = None,
                      end: Time = None) -> DataFrame:
     """Picker lists."""
-    return pickers.user_session_ids(LogFolder(spark, folder).flat(), _scope(start, end, user))
+    return pickers.user_session_ids(_source(spark, folder).flat(), _scope(start, end, user))
 
 
 def tool_names(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                session=None) -> DataFrame:
     """Picker lists."""
-    return pickers.tool_names(LogFolder(spark, folder).flat(), _scope(start, end, user, session))
+    return pickers.tool_names(_source(spark, folder).flat(), _scope(start, end, user, session))
 
 
 def agent_names(spark: SparkSession, folder: str, start: Time = None, end: Time = None, user=None,
                 session=None) -> DataFrame:
     """Picker lists."""
-    return pickers.agent_names(_call_costs(spark, folder), _scope(start, end, user, session))
+    return pickers.agent_names(_call_costs(spark, folder, start, end), _scope(start, end, user, session))
 
 
 # Investigations ----------------------------------------------------------------
 
 def first_failures(spark: SparkSession, folder: str) -> DataFrame:
     """What failed first in each turn with errors, and whether the model still answered afterwards."""
-    return investigations.first_failures(LogFolder(spark, folder).flat())
+    return investigations.first_failures(_source(spark, folder).flat())
 
 
 def unfinished_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Tool calls that started but never completed, late completions included."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return investigations.unfinished_tool_calls(f.log(), f.late())
 
 
 def agent_delegations(spark: SparkSession, folder: str) -> DataFrame:
     """Which agent hands over to which within a turn, and how often."""
-    return investigations.agent_delegations(LogFolder(spark, folder).log())
+    return investigations.agent_delegations(_source(spark, folder).log())
 
 
 def cost_at_past_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Cost of each day's calls at the prices of their time and at the current prices."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return restatements.cost_at_past_prices(f.flat(), f.prices().df, f.price_changes())
 
 
@@ -474,7 +480,7 @@ def session_health(spark: SparkSession, folder: str, start: Time = None, end: Ti
 
 def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows failing each of nine data checks."""
-    return quality.log_quality_report(LogFolder(spark, folder).log())
+    return quality.log_quality_report(_source(spark, folder).log())
 
 
 def multi_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,14 +497,14 @@ def intent_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
 
 def ingest_agent_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Stores the distinct rows of the log and the late delivery, partitioned by UTC day."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     out = ingest_rows([f.log(), f.late()], f"{store_mod.store_for(spark, folder, store)}/ingested_log")
     return out.drop("delivered_at")
 
 
 def merge_late_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the distinct rows of the log, then merge the late delivery into it."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     table = f"{store_mod.store_for(spark, folder, store)}/merged_log"
     ingest_rows([f.log()], table)
     return merge_rows(f.late(), table).drop("event_day")
@@ -506,7 +512,7 @@ def merge_late_events(spark: SparkSession, folder: str, store: str | None = None
 
 def restated_costs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the log, merge the late delivery, and show the days whose calls, tokens and cost it changes."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     table = f"{store_mod.store_for(spark, folder, store)}/restated_log"
     ingest_rows([f.log()], table)
     return restatements.restated_costs(merge_rows(f.late(), table), f.late(), f.prices())
@@ -525,7 +531,7 @@ def user_retention(spark: SparkSession, folder: str, store: str | None = None, r
 
 def apply_price_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Applies the price edits in order and stores the current price list."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     merged = merge_prices(f.prices().df, f.price_changes())
     path = store_mod.commit(merged, f"{store_mod.store_for(spark, folder, store)}/current_prices")
     return spark.read.parquet(path)
@@ -534,7 +540,7 @@ def apply_price_changes(spark: SparkSession, folder: str, store: str | None = No
 def publish_views(spark: SparkSession, folder: str, store: str | None = None,
                   log_table: str = "agent_events") -> DataFrame:
     """Register the folder's log as table ``log_table`` and publish the views over it."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     shared_views.register_log_table(spark, log_table, f.table_path("agent_events"))
     return shared_views.publish_views(spark, log_table, f.prices(), f"{store_mod.store_for(spark, folder, store)}/model_pricing")
 
@@ -546,7 +552,7 @@ def install_shared_views(spark: SparkSession, folder: str, store: str | None = N
     ``log_table`` is the name of an existing table; without it the folder's log
     is registered as ``agent_events``.
     """
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     if log_table is None:
         log_table = "default.agent_events"
         shared_views.register_log_table(spark, "agent_events", f.table_path("agent_events"))
@@ -555,13 +561,13 @@ def install_shared_views(spark: SparkSession, folder: str, store: str | None = N
 
 def refresh_derived_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Stores session, turn and call tables as new committed versions."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return catalog.refresh_derived_tables(f.log(), f.prices(), f"{store_mod.store_for(spark, folder, store)}/derived")
 
 
 def incremental_summary_refresh(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the log and its session summary, then apply the late delivery incrementally."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     prices = f.prices()
     root = f"{store_mod.store_for(spark, folder, store)}/incremental"
     ingest_rows([f.log()], f"{root}/log")
@@ -574,7 +580,7 @@ def incremental_turn_refresh(spark: SparkSession, folder: str, store: str | None
 
     Only sessions of the late delivery are worked out again.
     """
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     stored = LogStore(spark, f"{store_mod.store_for(spark, folder, store)}/turn_refresh")
     stored.create(f.log(), f.prices())
     stored.add_late_events(f.late(), f.prices())
@@ -584,12 +590,41 @@ def incremental_turn_refresh(spark: SparkSession, folder: str, store: str | None
 def erase_users(spark: SparkSession, folder: str, store: str | None = None,
                 users: tuple[str, ...] = ("svc-nightly-eval",)) -> DataFrame:
     """Store the log with its derived tables and erase users from all of them; rows erased and left per day."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     stored = LogStore(spark, f"{store_mod.store_for(spark, folder, store)}/erasure")
     stored.create(f.log(), f.prices())
     return stored.erase_users(list(users), f.prices())
 
 
+DASHBOARD_REPORTS = (
+    total_sessions, total_questions, total_tokens, total_cost, sessions_per_day, questions_per_day, daily_tokens, user_questions,
+    recent_sessions, session_cost_series, turn_token_series, usage_by_model, session_cost_breakdown, usage_by_agent, total_errors,
+    max_ttft, llm_cost, success_rate, latency_attribution, turn_latency_histogram, latency_attribution_series, ttft_series,
+    slowest_tools, orchestrator_handoffs, agent_tool_distribution, error_details, conversation_flow, session_performance_profile,
+    session_duration, session_llm_call_count, session_tool_call_count, session_trace, prompt_audit, session_tokens, context_inflation,
+)
+
+
+def refresh_dashboards(spark: SparkSession, folder: str, store: str | None = None, log_table: str | None = None,
+                       database: str = "dashboards", start: Time = None, end: Time = None, user=None, session=None,
+                       tool=None, agent=None) -> DataFrame:
+    """Store the rows of every dashboard report as a table of its name, over one state of the log.
+
+    ``log_table`` names the log's table; without it the folder's log is registered as ``agent_events``.
+    Sessions, turns and calls are worked out once for all reports.  A report that
+    fails keeps its last table and has no row count; the reason is logged.
+    """
+    root = f"{store_mod.store_for(spark, folder, store)}/dashboards"
+    if log_table is None:
+        log_table = "default.agent_events"
+        shared_views.register_log_table(spark, "agent_events", LogFolder(spark, folder).table_path("agent_events"))
+    source = NamedLog(spark, log_table, folder)
+    for name, rows in derive(source.log(), source.prices()).items():
+        source.derived[name] = spark.read.parquet(store_mod.commit(rows, f"{root}/_{name}"))
+    selection = {"start": start, "end": end, "user": user, "session": session, "tool": tool, "agent": agent}
+    return dashboards.store_reports(spark, source, DASHBOARD_REPORTS, selection, root, database)
+
+
 # Streaming ---------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, folder: str, store: str | None, name: str) -> str:
@@ -598,27 +633,27 @@ def _stream_dir(spark: SparkSession, folder: str, store: str | None, name: str)
 
 def stream_session_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The summaries kept current from a stream of log files."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return streams.stream_session_summary(spark, f.table_path("agent_events"), f.prices(),
                                           _stream_dir(spark, folder, store, "turns"))
 
 
 def stream_turn_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The summaries kept current from a stream of log files."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return streams.stream_turn_summary(spark, f.table_path("agent_events"), f.prices(),
                                        _stream_dir(spark, folder, store, "turns"))
 
 
 def stream_hourly_model_usage(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Live hourly model usage and per-minute error counts."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return streams.stream_hourly_model_usage(spark, f.table_path("agent_events"), f.prices(),
                                              _stream_dir(spark, folder, store, "hourly_model_usage"))
 
 
 def stream_error_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Live hourly model usage and per-minute error counts."""
-    f = LogFolder(spark, folder)
+    f = _source(spark, folder)
     return streams.stream_error_counts(spark, f.table_path("agent_events"),
                                        _stream_dir(spark, folder, store, "error_counts"))

@@ -20,7 +20,7 @@ from agentlens.plans.shared_views import VIEWS
 from agentlens.sources import store
 from agentlens.sources.events import LOG_COLUMNS, flatten
 from agentlens.sources.ingest import merge_late_events
-from agentlens.sources.pricing import PriceList
+from agentlens.sources.pricing import COST_TYPE, PriceList
 
 REFRESH_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -120,6 +120,11 @@ touched AS (SELECT DISTINCT session_id FROM late_agent_events WHERE session_id I
 PUBLISH_VIEWS_SQL, REFRESH_DERIVED_TABLES_SQL, INCREMENTAL_SUMMARY_REFRESH_SQL = _catalog_sql()
 
 
+def exact_costs(calls: DataFrame) -> DataFrame:
+    """Stored calls with their cost as the exact decimal ``call_cost`` that it was worked out as."""
+    return calls.withColumn("call_cost", F.col("calculated_usd_cost").cast(COST_TYPE))
+
+
 class StoredTables:
     """Reports' inputs read from the copies stored by :func:`refresh_derived_tables`.
 
@@ -149,5 +154,4 @@ class StoredTables:
         return self._read("llm_calls")
 
     def call_costs(self) -> DataFrame:
-        from agentlens.sources.pricing import COST_TYPE
-        return self.calls().withColumn("call_cost", F.col("calculated_usd_cost").cast(COST_TYPE))
+        return exact_costs(self.calls())
