@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agentlens.operators import llm_calls, turns
+from agentlens.plans.quality import log_quality_report
 from agentlens.plans.shared_views import VIEWS
 from agentlens.sources import store
 from agentlens.sources.events import LOG_COLUMNS, flatten
@@ -31,10 +32,14 @@ REFRESH_SCHEMA = T.StructType([
 def refresh_derived_tables(log: DataFrame, prices: PriceList, store_dir: str) -> DataFrame:
     """Store session_summary, turn_summary and llm_calls; report their row counts.
 
+    The log's quality report is stored first, as ``log_quality_report``, so that
+    every refresh shows the state of the log that it was made from.
+
     The turn rollup feeding both summaries is computed once and kept
     (memory, then disk) for the two writes.
     """
     spark = log.sparkSession
+    store.commit(log_quality_report(log), f"{store_dir}/log_quality_report")
     flat = flatten(log)
     rollup = turns.turn_rollup(flat, prices).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -48,6 +48,12 @@ def test_late_merge_reads_only_the_days_it_touches(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_day" in touched._jdf.queryExecution().toString()
 
 
+def test_each_refresh_stores_the_quality_report_of_its_log(spark, tmp_path):
+    source = LogFolder(spark, data_dir("odd"))
+    catalog.refresh_derived_tables(source.log(), source.prices(), str(tmp_path))
+    assert_same(catalog.read_stored(spark, str(tmp_path), "log_quality_report"), jobs.log_quality_report(spark, source).toPandas())
+
+
 def test_costs_at_past_prices(spark):
     """Made-up prices and calls: m is repriced on the 2nd, removed on the 3rd and listed again on the 4th."""
     price = "model_version string, input_cost_per_token decimal(15,12), output_cost_per_token decimal(15,12)"
