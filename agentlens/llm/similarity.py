@@ -4,12 +4,13 @@
 2.  Documents that agree on all MinHash values of a band are candidates.
 3.  Inside a bucket, pairs are compared on more and more MinHash values and
     dropped once the posterior probability that their similarity reaches the
-    threshold falls below a tolerance.
-4.  The remaining pairs are verified exactly on their n-grams.
+    threshold falls below a tolerance.  No text is needed for that.
+4.  The remaining pairs are verified exactly on their n-grams.  Only texts that
+    have such a pair are sent, each to the first bucket that the pair shares.
 
 Pairs never leave the task that compares them: it reports, per document, how
-many partners it has and the group it belongs to.  Large buckets are dealt out
-in blocks, each pair of blocks to a task of its own.
+many partners it has and the group it belongs to.  Small buckets share a task;
+large ones are dealt out in blocks, and each pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.llm.components import connected_components
-from agentlens.llm.tables import stored
+from agentlens.llm.tables import join_counted, stored
 from agentlens.llm.text import mixed, runs, slices, text_bytes, words
 
 NGRAM = 5
@@ -32,6 +33,8 @@ BANDS, BAND_ROWS = 25, 5
 STEP = 25
 TOLERANCE = 1e-4
 BLOCK_DOCUMENTS = 512
+SKETCHES_PER_TASK, TEXTS_PER_TASK = 4096, 1024
+PAIRS_AT_ONCE = 1 << 18
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -86,7 +89,7 @@ def least_matches(threshold: float, tolerance: float, compared: int) -> int:
 
 
 def _sketches(documents: DataFrame, size: int) -> DataFrame:
-    """Per document with words: the hash of its n-gram set and its band keys."""
+    """Per document with words: the hash of its n-gram set, its band keys and the low 16 bits of its MinHash values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -98,54 +101,78 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]][: len(row)])
             if not len(first):
                 continue
-            values = min_hashes(key, first).astype(np.uint64)
+            values = min_hashes(key, first).astype(np.uint16)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(first), 1))
             for i in range(BAND_ROWS):
                 bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + values[:, i::BAND_ROWS])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64)))
             ids = part.column("doc_id").take(pa.array(row[first]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.add.reduceat(mixed(key), first).view(np.int64)), lists], ["doc_id", "set_key", "bands"])
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.add.reduceat(mixed(key), first).view(np.int64)), lists, pa.array([x.tobytes() for x in values], pa.binary())],
+                ["doc_id", "set_key", "bands", "values"],
+            )
+
+    return documents.mapInArrow(sketch, "doc_id long, set_key long, bands array<long>, values binary")
+
+
+def _likely_pairs(group: pa.Table, needed: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that may reach the threshold, where they first share a bucket; equal buckets and blocks stand together."""
+    band, bucket, side, low, high = (group.column(x).to_numpy() for x in ("band", "bucket", "side", "low", "high"))
+    values = np.frombuffer(b"".join(group.column("values").to_pylist()), np.uint16).reshape(len(band), -1)
+    begins = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
+    later = np.repeat(np.append(begins[1:], len(band)), np.diff(np.append(begins, len(band)))) - np.arange(len(band)) - 1
+    before = np.append(0, np.cumsum(later))
+    start = 0
+    while start < len(band):
+        end = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS_AT_ONCE, "right")) - 1)
+        a = np.repeat(np.arange(start, end), later[start:end])
+        b = a + 1 + np.arange(len(a)) - (before[a] - before[start])
+        start = end
+        wanted = (low[a] == high[a]) | (side[a] != side[b])
+        a, b = a[wanted], b[wanted]
+        agreed = np.zeros(len(a), np.int64)
+        for n, least in needed.items():
+            agreed += (values[a, n - STEP : n] == values[b, n - STEP : n]).sum(axis=1)
+            likely = agreed >= least
+            a, b, agreed = a[likely], b[likely], agreed[likely]
+        shared = (values[a] == values[b]).reshape(len(a), BANDS, BAND_ROWS).all(axis=2)
+        here = shared.argmax(axis=1) == band[a]
+        yield a[here], b[here]
+
+
+def _sift(needed: dict[int, int]):
+    """Keeps the documents of each bucket that may have a partner there."""
+
+    def sift(group: pa.Table) -> pa.Table:
+        group = group.drop_columns(["task"]).sort_by([(x, "ascending") for x in ("bucket", "low", "high")])
+        some = np.zeros(len(group), bool)
+        for a, b in _likely_pairs(group, needed):
+            some[a] = some[b] = True
+        return group.filter(pa.array(some))
 
-    return documents.mapInArrow(sketch, "doc_id long, set_key long, bands array<long>")
+    return sift
 
 
-def _partners(threshold: float, tolerance: float, size: int):
-    """Compares the documents of one bucket, or of two blocks of one."""
-    needed = {n: least_matches(threshold, tolerance, n) for n in range(STEP, len(_FACTORS) + 1, STEP)}
+def _partners(threshold: float, needed: dict[int, int], size: int):
+    """Verifies the likely pairs of some buckets on their texts."""
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, copies, side = (group.column(x).to_numpy() for x in ("doc_id", "copies", "side"))
+        group = group.sort_by([(x, "ascending") for x in ("bucket", "low", "high")])
+        ids, copies = (group.column(x).to_numpy() for x in ("doc_id", "copies"))
         row, key = _sliced_ngrams(group, size)
-        first = np.searchsorted(row, np.arange(len(ids)))
-        values = min_hashes(key, first)
-        a, b = np.divmod(np.flatnonzero(np.triu(np.ones((len(ids), len(ids)), bool), 1)), len(ids))
-        if group.column("two_blocks")[0].as_py():
-            across = side[a] != side[b]
-            a, b = a[across], b[across]
-        agreed = np.zeros(len(a), np.int32)
-        for n in range(STEP, len(_FACTORS) + 1, STEP):
-            for i in range(n - STEP, n):
-                agreed += values[a, i] == values[b, i]
-            likely = agreed >= needed[n]
-            a, b, agreed = a[likely], b[likely], agreed[likely]
-        # A pair that shares several bands is counted where it meets first.
-        here = np.ones(len(a), bool)
-        for begin in range(0, group.column("band")[0].as_py() * BAND_ROWS, BAND_ROWS):
-            band = slice(begin, begin + BAND_ROWS)
-            here &= (values[a, band] != values[b, band]).any(axis=1)
-        sets = [np.unique(x) for x in np.split(key, first[1:])]
+        sets = [np.unique(x) for x in np.split(key, np.searchsorted(row, np.arange(1, len(ids))))]
         links = np.zeros(len(ids), np.int64)
         linked = []
-        for i, j in zip(a[here].tolist(), b[here].tolist(), strict=True):
-            total = len(sets[i]) + len(sets[j])
-            shared = total - len(np.unique(np.concatenate([sets[i], sets[j]])))
-            if shared >= threshold * (total - shared):
-                links[i] += copies[j]
-                links[j] += copies[i]
-                linked.append((i, j))
+        for a, b in _likely_pairs(group, needed):
+            for i, j in zip(a.tolist(), b.tolist(), strict=True):
+                total = len(sets[i]) + len(sets[j])
+                shared = total - len(np.unique(np.concatenate([sets[i], sets[j]])))
+                if shared >= threshold * (total - shared):
+                    links[i] += copies[j]
+                    links[j] += copies[i]
+                    linked.append((i, j))
         order = np.argsort(ids)
-        rank = np.argsort(order)
-        label = rank.copy()
+        label = np.argsort(order)
         while linked:
             before = label.copy()
             x, y = np.array(linked).T
@@ -159,6 +186,26 @@ def _partners(threshold: float, tolerance: float, size: int):
     return compare
 
 
+def _linked(firsts: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Partners of documents with different n-gram sets: ``doc_id``, ``root`` (one it is connected with) and ``links``, in several rows each."""
+    needed = {n: least_matches(threshold, TOLERANCE, n) for n in range(STEP, len(_FACTORS) + 1, STEP)}
+    bands = firsts.select("doc_id", "copies", F.posexplode("bands").alias("band", "bucket"))
+    buckets = stored(bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int")
+    rows = buckets.agg(F.sum(F.col("size") * blocks)).first()[0] or 0
+    task = lambda rows, limit: F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(rows // limit + 1)).alias("task")
+    dealt = (
+        bands.join(buckets, "bucket")
+        .select("*", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("doc_id", "copies", "band", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    )
+    sketched = dealt.join(firsts.select("doc_id", "values"), "doc_id").select("*", task(rows, SKETCHES_PER_TASK))
+    likely = stored(sketched.groupBy("task").applyInArrow(_sift(needed), sketched.drop("task").schema))
+    wanted = texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    with_text = likely.join(wanted, "doc_id").select("*", task(likely.count(), TEXTS_PER_TASK))
+    return stored(with_text.groupBy("task").applyInArrow(_partners(threshold, needed, size), "doc_id long, root long, links long"))
+
+
 def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, size: int = NGRAM) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -170,25 +217,16 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, size:
     the threshold is found with a probability of 0.9999.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(_sketches(texts, size))
-    copies = sketches.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    members = stored(sketches.select("doc_id", "set_key").join(copies, "set_key").select("doc_id", "first_id", "copies"))
-    firsts = members.where("doc_id = first_id").select("doc_id", "copies").distinct()
-    bands = sketches.select("doc_id", F.posexplode("bands").alias("band", "bucket")).join(firsts, "doc_id").distinct()
-    buckets = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int")
-    side = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = (
-        bands.join(buckets, "bucket")
-        .select("*", side.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("*", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    )
-    with_text = dealt.select("doc_id", "copies", "band", "bucket", "side", "low", "high", (F.col("low") != F.col("high")).alias("two_blocks")).join(texts.dropDuplicates(["doc_id"]), "doc_id")
-    found = stored(with_text.groupBy("bucket", "low", "high").applyInArrow(_partners(threshold, TOLERANCE, size), "doc_id long, root long, links long"))
-    roots = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("links")).withColumnRenamed("doc_id", "first_id")
-    classes = members.join(links, "first_id", "left").join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
-    classes = classes.select("doc_id", F.coalesce("root", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).distinct()
+    sketches = stored(_sketches(texts, size).withColumn("row", F.monotonically_increasing_id()))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row")))
+    sets = stored(sketches.groupBy("set_key").agg(first.alias("first"), F.count("*").alias("n")).select("set_key", "first.*", "n"))
+    firsts = sketches.drop("set_key", "doc_id").join(sets.select("row", "doc_id", F.col("n").alias("copies")), "row")
+    found = _linked(firsts, texts, threshold, size)
+    roots = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "doc_id")
+    links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    known = sets.join(links, "doc_id", "left").join(roots, "doc_id", "left")
+    known = stored(known.select("set_key", "n", F.coalesce("root", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links")))
+    classes = join_counted(sketches.select("doc_id", "set_key"), known, "set_key").select("doc_id", "class_id", "n_links").distinct()
     return texts.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
