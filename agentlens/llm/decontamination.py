@@ -9,11 +9,15 @@ document.  Documents are flagged when such stretches cover enough of an item.
 Names show only in texts with ordinary capitals, so all texts are also compared
 word by word in small letters, without slots.  That finds copies in small letters
 or all capitals.
+
+A name that opens a sentence looks like any other opening word.  A third reading
+therefore takes every capitalised opening word for a name.  Only its full runs count, and
+only those in which at least half of the words are no slots.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm.text import LOWER, runs, slices, text_bytes, words
+from agentlens.llm.text import LOWER, SMALL_SLICE_BYTES, runs, slices, text_bytes, words
 
 WINDOW = 8
 SHORTEST = 3
@@ -36,6 +40,7 @@ _DIGITS = np.array([0x30 <= i <= 0x39 for i in range(256)])
 _CAPITALS = np.array([0x41 <= i <= 0x5A for i in range(256)])
 _STOPS = np.isin(np.arange(256), list(b'.!?:;\n\r"|'))
 NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
+PLAIN, OPENED = 1, 2
 
 
 class Template(NamedTuple):
@@ -58,24 +63,31 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return lower
 
 
-def readings(column: pa.Array) -> tuple[Template, Template]:
-    """The template words of a text column, where neighbouring numbers or names share one slot, and its plain words."""
+def readings(column: pa.Array) -> tuple[Template, Template, Template]:
+    """The template words of a text column, where neighbouring numbers or names share one slot, its plain words, and the template with opening words as names."""
     data, offsets = text_bytes(column)
     found = words(_lower(data), offsets, ~_LETTERS)
     if not len(found.row):
-        return (Template(found.row, found.key, found.key, found.row),) * 2
+        return (Template(found.row, found.key, found.key, found.row),) * 3
     digits, stops = (np.append(0, np.cumsum(x[data])) for x in (_DIGITS, _STOPS))
     opens = np.append(True, (found.row[1:] != found.row[:-1]) | (stops[found.start[1:]] > stops[found.end[:-1]]))
     key = found.key.copy()
     second = data[np.minimum(found.start + 1, found.end - 1)]
-    key[_CAPITALS[data[found.start]] & ~_CAPITALS[second] & ~opens] = NAME
+    capitalised = _CAPITALS[data[found.start]] & ~_CAPITALS[second]
+    key[capitalised & ~opens] = NAME
     key[digits[found.end] > digits[found.start]] = NUMBER
     units = words(*text_bytes(pa.array([UNITS]))).key
     key[1:][(key[:-1] == NUMBER) & ~opens[1:] & np.isin(found.key[1:], units)] = UNIT
     slot = key <= NAME
     keep = np.append(True, ~(slot[1:] & (key[1:] == key[:-1]) & (found.row[1:] == found.row[:-1])))
     slots = Template(found.row[keep], key[keep], np.where(slot, found.key, 0)[keep], np.arange(keep.sum()))
-    return slots, Template(found.row, found.key, np.zeros_like(found.key), np.cumsum(keep) - 1)
+    place = np.cumsum(keep) - 1
+    key[capitalised & opens & (key > NAME)] = NAME
+    slot = key <= NAME
+    # In "If Anna" the last word is the name.
+    last = np.append(~(slot[:-1] & (key[1:] == key[:-1]) & (found.row[1:] == found.row[:-1]) & ~opens[1:]), True)
+    opened = Template(found.row[last], key[last], np.where(slot, found.key, 0)[last], place[last])
+    return slots, Template(found.row, found.key, np.zeros_like(found.key), place), opened
 
 
 def _matches(documents: DataFrame, items: pa.Table, window: int, coverage: float) -> DataFrame:
@@ -84,41 +96,51 @@ def _matches(documents: DataFrame, items: pa.Table, window: int, coverage: float
     known = readings(items.column("text").combine_chunks())
     length = np.bincount(known[0].row, minlength=len(item_ids))
     tables = []
-    for item in known:
+    for reading, item in enumerate(known):
         sizes = np.where(length >= SHORTEST, np.minimum(np.bincount(item.row, minlength=len(item_ids)), window), 0)
+        if reading == OPENED:
+            sizes[sizes < window] = 0
+        n_plain = np.append(0, np.cumsum(item.key > NAME))
         for size in sorted({int(s) for s in sizes if s}):
             places: dict[int, list[int]] = defaultdict(list)
             first, key = runs(item.key, item.row, size)
             own = sizes[item.row[first]] == size
+            if reading == OPENED:
+                own &= 2 * (n_plain[first + size] - n_plain[first]) >= size
             for i, k in zip(first[own].tolist(), key[own].tolist(), strict=True):
                 places[k].append(i)
-            tables.append((item is known[1], size, np.array(sorted(places), np.uint64), places))
+            if places:
+                tables.append((reading, size, np.array(sorted(places), np.uint64), places))
 
-    def consistent(text: Template, at: int, item_at: int, size: int, values: dict[int, int]) -> bool:
+    def consistent(text: Template, item: Template, at: int, item_at: int, size: int, values: dict[int, int]) -> bool:
         """Whether the slots of this run agree with those before it."""
-        pairs = [(x, y) for x, y in zip(known[0].value[item_at : item_at + size].tolist(), text.value[at : at + size].tolist(), strict=True) if x]
+        pairs = [(x, y) for x, y in zip(item.value[item_at : item_at + size].tolist(), text.value[at : at + size].tolist(), strict=True) if x]
         return all(values.setdefault(x, y) == y for x, y in pairs)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             texts = readings(part.column("text"))
             covered: dict[tuple[int, int], set[int]] = defaultdict(set)
-            slots: dict[tuple[int, int, int], dict[int, int]] = defaultdict(dict)
-            for plain, size, keys, places in tables:
-                text, item = texts[plain], known[plain]
+            slots: dict[tuple[int, int, int, int], dict[int, int]] = defaultdict(dict)
+            agreeing: Counter[tuple[int, int, int, int]] = Counter()
+            for reading, size, keys, places in tables:
+                text, item = texts[reading], known[reading]
                 first, key = runs(text.key, text.row, size)
                 at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 hit = keys[at] == key
                 for i, k in zip(first[hit].tolist(), key[hit].tolist(), strict=True):
                     for j in places[k]:
                         pair = int(text.row[i]), int(item.row[j])
-                        if plain or consistent(text, i, j, size, slots[*pair, i - j]):
+                        alignment = *pair, reading, i - j
+                        if reading == PLAIN or consistent(text, item, i, j, size, slots[alignment]):
                             covered[pair].update(item.place[j : j + size].tolist())
-            changed = {pair: 0 for pair in covered}
-            for (row, item, _), values in slots.items():
-                if (row, item) in changed:
-                    changed[row, item] = max(changed[row, item], sum(x != y for x, y in values.items()))
-            rows = [(row, item_ids[item], len(found) / int(length[item]), changed[row, item]) for (row, item), found in covered.items() if len(found) >= coverage * length[item]]
+                            agreeing[alignment] += 1
+            # The alignment with most runs tells which values differ.
+            best = dict.fromkeys(covered, (0, 0))
+            for alignment, values in slots.items():
+                if alignment[:2] in best:
+                    best[alignment[:2]] = max(best[alignment[:2]], (agreeing[alignment], sum(x != y for x, y in values.items())))
+            rows = [(row, item_ids[item], len(found) / int(length[item]), best[row, item][1]) for (row, item), found in covered.items() if len(found) >= coverage * length[item]]
             if rows:
                 row, item, share, change = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row)), pa.array(item, pa.int64()), pa.array(share, pa.float64()), pa.array(change, pa.int64())], ["doc_id", "item_id", "coverage", "changed_slots"])

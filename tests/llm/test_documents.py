@@ -172,6 +172,19 @@ def test_leaks_are_found_in_small_letters_and_all_capitals(spark):
     assert {r.doc_id: (r.coverage, r.changed_slots) for r in find_leaks(documents, items).collect()} == {i: (1, 0) for i in range(4)}
 
 
+def test_leaks_are_found_where_other_names_open_the_sentences(spark):
+    items = spark.createDataFrame([(1, "Tom has 4 pens. Ann has 6 pens. Bob has 3 pens. Who has most?")], "item_id long, text string")
+    texts = [
+        "Sue has 4 pens. Max has 7 pens. Eva has 3 pens. Who has most?",
+        "Sue has 4 pens. Sue has 7 pens. Sue has 3 pens. Who has most?",
+        "Most people own pens. Ann has many of them. Who has 4? Nobody here has 6 pens or more.",
+    ]
+    found = {r.doc_id: r for r in find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
+    assert found[0].coverage == 1 and found[0].changed_slots == 4
+    assert 1 not in found or found[1].coverage < 1
+    assert 2 not in found
+
+
 def test_packing_keeps_every_token_and_every_conflict_apart(documents, rows, none):
     found = pack_documents(documents, capacity=1000).toPandas()
     assert found.groupby("doc_id").n_tokens.sum().to_dict() == {i: len((text or "").encode()) + 1 for i, text, *_ in rows}
