@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agentlens.llm.text import counted, slices
+from agentlens.llm.text import SMALL_SLICE_BYTES, counted, slices
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -120,7 +120,7 @@ def predict_language(documents: DataFrame, profiles: dict[str, list[int]], size:
         return langs[best], 1 - float(out_of_place[best]) / (size * len(own))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             codes, bounds = _letter_codes(part.column("text"))
             found = [nearest(codes[a : b + 1]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             columns = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from agentlens.llm.components import connected_components
 from agentlens.llm.tables import join_counted, stored
-from agentlens.llm.text import mixed, runs, slices, text_bytes, words
+from agentlens.llm.text import SMALL_SLICE_BYTES, mixed, runs, slices, text_bytes, words
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -34,7 +34,7 @@ STEP = 25
 TOLERANCE = 1e-4
 BLOCK_DOCUMENTS = 512
 SKETCHES_PER_TASK, TEXTS_PER_TASK = 4096, 1024
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 16
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -60,7 +60,7 @@ def ngrams(column: pa.Array, size: int = NGRAM) -> tuple[np.ndarray, np.ndarray]
 def _sliced_ngrams(documents: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``ngrams`` of a whole table, with working memory for one slice of its texts at a time."""
     begin, rows, keys = 0, [], []
-    for part in slices(documents.to_batches()):
+    for part in slices(documents.to_batches(), limit=SMALL_SLICE_BYTES):
         row, key = ngrams(part.column("text"), size)
         rows.append(row + begin)
         keys.append(key)
@@ -92,7 +92,7 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
     """Per document with words: the hash of its n-gram set, its band keys and the low 16 bits of its MinHash values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SMALL_SLICE_BYTES):
             row, key = ngrams(part.column("text"), size)
             order = np.lexsort((key, row))
             row, key = row[order], key[order]
@@ -201,7 +201,8 @@ def _linked(firsts: DataFrame, texts: DataFrame, threshold: float, size: int) ->
     )
     sketched = dealt.join(firsts.select("doc_id", "values"), "doc_id").select("*", task(rows, SKETCHES_PER_TASK))
     likely = stored(sketched.groupBy("task").applyInArrow(_sift(needed), sketched.drop("task").schema))
-    wanted = texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Spark knows the size of a stored list of ids, and moves all texts only if the list is long.
+    wanted = texts.join(stored(likely.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_text = likely.join(wanted, "doc_id").select("*", task(likely.count(), TEXTS_PER_TASK))
     return stored(with_text.groupBy("task").applyInArrow(_partners(threshold, needed, size), "doc_id long, root long, links long"))
 

@@ -24,6 +24,19 @@ def test_one_document_of_each_group_stays_once(spark):
     assert sorted(kept, key=str) == sorted([r for r in rows if r[1] != text], key=str)
 
 
+def test_columns_of_any_name_come_back_and_leaks_without_an_id_go(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(200)
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("length(text) > 100").orderBy("item_id").first().text
+    leak = spark.createDataFrame([(None, item)], "doc_id long, text string")
+    docs = docs.unionByName(leak, allowMissingColumns=True).selectExpr("*", "'mine' key", "'mine' score", "'mine' lang_pred", "'mine' doc", "'mine' rest").cache()
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        after = stage(spark, docs, sf0001)
+        assert after.columns == docs.columns
+        assert after.where("key = 'mine' AND score = 'mine' AND lang_pred = 'mine' AND doc = 'mine' AND rest = 'mine'").count() == after.count() > 0
+        if name == "decontamination":
+            assert after.where("doc_id IS NULL").count() == 0
+
+
 def test_texts_in_languages_without_labels_go_and_others_stay(spark, sf001):
     """One sentence each of Turkish, Finnish, Italian and Polish, made up for the test."""
     unknown = [
