@@ -18,16 +18,18 @@ from agentlens.llm.similarity import row_key, text_classes
 from agentlens.llm.tables import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which are stored first: Spark then knows their size and moves texts only if it must."""
-    return docs.join(stored(dropped), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row's ``key`` and, as ``doc``, all its columns, whatever their names."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and texts that look like none of the labelled languages."""
     profiles = learn_profiles(docs.where(learning_row(3)))
     usual = usual_score(docs.where(~learning_row(3)), profiles)
-    return predict_language(docs, profiles).where((F.col("lang_pred") != UNKNOWN) & usual).select(*docs.columns)
+    predicted = predict_language(docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")), profiles)
+    kept = [F.col(c) if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns]
+    return predicted.where((F.col("lang_pred") != UNKNOWN) & usual).select(*kept)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +42,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     kept = several.join(ids, "key").groupBy("class").agg(F.min(rank)["key"].alias("kept"))
     copies = stored(several.join(kept, "class").where("key <> kept").select("key"))
     repeated = stored(classes.where("n_rows > 1").select("key").join(copies, "key", "left_anti"))
-    keyed = docs.withColumn("key", row_key()).join(copies, "key", "left_anti")
+    keyed = _keyed(docs).join(copies, "key", "left_anti")
     once = keyed.join(repeated, "key", "left_anti")
-    return once.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select(*docs.columns)
+    return once.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark question."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return _without(docs, leaks)
+    leaks = find_leaks(docs.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    # Spark knows the size of a stored table, and moves texts only if it must.
+    return _keyed(docs).join(stored(leaks.select(F.col("doc_id").alias("key")).distinct()), "key", "left_anti").select("doc.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
