@@ -173,16 +173,19 @@ def test_leaks_are_found_in_small_letters_and_all_capitals(spark):
 
 
 def test_leaks_are_found_where_other_names_open_the_sentences(spark):
-    items = spark.createDataFrame([(1, "Tom has 4 pens. Ann has 6 pens. Bob has 3 pens. Who has most?")], "item_id long, text string")
+    items = ["Tom has 4 pens. Ann has 6 pens. Bob has 3 pens. Who has most?", "Tim sold 4 cups. Ann sold 6 cups. Tim sold 3 cups. Who sold most?"]
     texts = [
         "Sue has 4 pens. Max has 7 pens. Eva has 3 pens. Who has most?",
-        "Sue has 4 pens. Sue has 7 pens. Sue has 3 pens. Who has most?",
+        "Sue sold 4 cups. Max sold 6 cups. Sue sold 3 cups. Who sold most?",
+        "Sue sold 4 cups. Max sold 6 cups. Eva sold 3 cups. Who sold most?",
         "Most people own pens. Ann has many of them. Who has 4? Nobody here has 6 pens or more.",
     ]
-    found = {r.doc_id: r for r in find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
-    assert found[0].coverage == 1 and found[0].changed_slots == 4
-    assert 1 not in found or found[1].coverage < 1
-    assert 2 not in found
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {(r.doc_id, r.item_id): (r.coverage, r.changed_slots) for r in found.collect()}
+    assert found[0, 0] == (1, 4) and found[1, 1] == (1, 2)
+    # One name of the item cannot stand for two.
+    assert found.get((2, 1), (0, 0))[0] < 1
+    assert not {doc for doc, _ in found} & {3}
 
 
 def test_packing_keeps_every_token_and_every_conflict_apart(documents, rows, none):
