@@ -273,3 +273,29 @@ def test_private_data_is_found_and_redacted(spark, none):
     clean = {r.doc_id: r.text for r in redact(documents).collect()}
     assert clean[1] == "host 10.0.0.256 no, [IP] yes; call [PHONE] now" and clean[2] is None and clean[3] == ""
     assert find_private_data(none).count() == 0
+
+
+def test_private_data_without_its_strict_form_is_found_and_dates_are_not(spark):
+    """Addresses and numbers made up for the test."""
+    found = {
+        "office (702) 555-0742 or 030 / 1234567, thanks": ["(702) 555-0742", "030 / 1234567"],
+        "write to ann.lee(at)host.org today": ["ann.lee(at)host.org"],
+        "phone: 7025550199": ["7025550199"],
+        "card 4111.1111.1111.1111 was used": ["4111.1111.1111.1111"],
+        "+49 30 1234567 and 0049 30 7654321": ["+49 30 1234567", "0049 30 7654321"],
+        "born 2024-03-15, moved 15.03.2021 - 18.03.2021": [],
+        "version 10.4.12.3381 of 1990-2004": [],
+        "order 1234567890 and 12 500 000 items": [],
+        "we met (at) noon.Then it rained": [],
+    }
+    documents = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    texts = list(found)
+    for r in find_private_data(documents).collect():
+        assert [texts[r.doc_id][s.start : s.end] for s in r.spans] == found[texts[r.doc_id]]
+
+
+def test_private_data_of_a_text_with_many_numbers(spark):
+    """Numbers made up for the test; the text is longer than the blocks that matches are placed in."""
+    numbers = [f"+49 30 {1_000_000 + i}" for i in range(3_000)]
+    documents = spark.createDataFrame([(1, "é 🙂 " + " und ".join(numbers) + " é" * 3_000)], "doc_id long, text string")
+    assert redact(documents).first().text == "é 🙂 " + " und ".join(["[PHONE]"] * len(numbers)) + " é" * 3_000
