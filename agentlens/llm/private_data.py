@@ -118,8 +118,12 @@ def _spans(text: Column, pattern: str, rank: int, passes: Callable[[Column], Col
             ),
         )
 
-    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
-    return F.filter(_once(parts, placed), lambda x: passes(x["match"]))
+    def of_found(found: Column) -> Column:
+        # Most texts have no match, and are not split.
+        parts = F.struct(found.alias("found"), F.split(text, pattern, -1).alias("between"))
+        return F.coalesce(F.when(F.size(found) > 0, F.filter(_once(parts, placed), lambda x: passes(x["match"]))), F.array())
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), of_found)
 
 
 def _digits(match: Column) -> Column:
