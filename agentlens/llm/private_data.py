@@ -314,5 +314,6 @@ def _joined(spans: str) -> Column:
 def locate_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: how much the strict patterns find of each kind, and where all of it is."""
     found = find_private_data(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda x, rank=rank: x["rank"] == rank)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
+    ranks = F.transform("base", lambda x: x["rank"])
+    counts = [(F.size("base") - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))

@@ -12,7 +12,7 @@ from agentlens.llm.decontamination import find_leaks
 from agentlens.llm.fingerprints import BITS, distance, fingerprint_edits, simhash, within_radius
 from agentlens.llm.language import learn_profiles, predict_language
 from agentlens.llm.packing import best_fit, pack_corpus, pack_documents
-from agentlens.llm.private_data import find_private_data, redact
+from agentlens.llm.private_data import find_private_data, locate_private_data, redact
 from agentlens.llm.repeats import drop_repeats
 from agentlens.llm.scoring import gram_counts, score_texts
 from agentlens.llm.similarity import least_matches, similar_documents
@@ -294,6 +294,14 @@ def test_private_data_without_its_strict_form_is_found_and_dates_are_not(spark):
         assert [texts[r.doc_id][s.start : s.end] for s in r.spans] == found[texts[r.doc_id]]
 
 
+def test_private_data_is_counted_by_kind(spark, tmp_path):
+    """Addresses and numbers made up for the test."""
+    texts = ["a@b.org c@d.org e@f.org", "call +1 (702) 555-0742", "10.0.0.1 and 10.0.0.2, mail a@b.org", "4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in locate_private_data(spark, str(tmp_path)).collect()}
+    assert counts == {0: (3, 0, 0, 0), 1: (0, 0, 0, 1), 2: (1, 2, 0, 0), 3: (0, 0, 1, 0), 4: (0, 0, 0, 0)}
+
+
 def test_private_data_of_a_text_with_many_numbers(spark):
     """Numbers made up for the test; the text is longer than the blocks that matches are placed in."""
     numbers = [f"+49 30 {1_000_000 + i}" for i in range(3_000)]
