@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agentlens.plans import log_store
 from agentlens.plans.log_store import DERIVED, LogStore, derive
-from agentlens.sources import store
+from agentlens.sources import ingest, store
 from agentlens.sources.events import LOG_COLUMNS
 from agentlens.sources.folder import LogFolder
 from tests.compare import assert_same
@@ -36,6 +36,12 @@ def test_late_events_update_all_tables(spark, source, tmp_path):
     assert_derived(stored, source.prices())
 
 
+def test_a_turn_is_stored_together(spark, tmp_path):
+    rows = ingest.ingest_agent_events([LogFolder(spark, data_dir("sf0.01")).log()], str(tmp_path))
+    turns = rows.where("session_id IS NOT NULL AND invocation_id IS NOT NULL").groupBy("session_id", "invocation_id", F.date_trunc("hour", "timestamp"))
+    assert turns.agg(F.count_distinct(F.input_file_name()).alias("files")).where("files > 1").count() == 0
+
+
 def test_untouched_sessions_are_not_worked_out_again(spark, tmp_path, monkeypatch):
     source = LogFolder(spark, data_dir("sf0.001"))
     stored = LogStore(spark, str(tmp_path))
