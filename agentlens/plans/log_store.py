@@ -22,7 +22,7 @@ from agentlens.functions.timeutil import utc_date
 from agentlens.operators import llm_calls, turns
 from agentlens.sources import store
 from agentlens.sources.events import LOG_COLUMNS, flatten
-from agentlens.sources.ingest import STORED_SCHEMA, ingest_agent_events, merge_into
+from agentlens.sources.ingest import STORED_SCHEMA, ingest_agent_events, lookup, merge_into
 from agentlens.sources.pricing import PriceList
 
 _log = logging.getLogger(__name__)
@@ -36,9 +36,14 @@ def derive(log: DataFrame, prices: PriceList) -> dict[str, DataFrame]:
     return {"session_summary": turns.session_summary(flat, prices), "turn_summary": turns.turn_summary(flat, prices), "llm_calls": llm_calls.llm_calls(flat, prices)}
 
 
+def _sessions(rows: DataFrame) -> DataFrame:
+    """The sessions of ``rows`` as hashes of their ids, NULL being one too; sessions that share a hash are touched together."""
+    return rows.select(F.xxhash64("session_id").alias("touched")).distinct()
+
+
 def _of_sessions(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
-    """``rows`` of the touched sessions (``left_semi``) or of the others (``left_anti``); NULL counts as a session."""
-    return rows.join(touched, rows["session_id"].eqNullSafe(touched["session_id"]), how)
+    """``rows`` of the touched sessions (``left_semi``) or of the others (``left_anti``)."""
+    return rows.join(touched, F.xxhash64("session_id") == F.col("touched"), how)
 
 
 class LogStore:
@@ -93,7 +98,8 @@ class LogStore:
         paths = self._paths()
         merged = merge_into(late, paths["log"])
         days = {r.day for r in late.select(utc_date(F.col("timestamp")).alias("day")).distinct().collect()}
-        self._commit(self._rederived(merged, late.select("session_id").distinct(), prices, days), {"log": paths["log"]})
+        with lookup(_sessions(late)) as touched:
+            self._commit(self._rederived(merged, touched, prices, days), {"log": paths["log"]})
         self._tidy(versions=2)
 
     def erase_users(self, users: list[str], prices: PriceList) -> DataFrame:
@@ -105,15 +111,17 @@ class LogStore:
         """
         log = self.read("log")
         listed = F.col("user_id").isin(users) if users else F.lit(False)
-        owned = log.where("user_id IS NOT NULL AND session_id IS NOT NULL").groupBy("session_id").agg(F.min(listed).alias("owned")).where("owned")
-        owned = owned.select(F.col("session_id").alias("owned_id"))
-        marked = log.join(owned, F.col("user_id").isNull() & (F.col("session_id") == F.col("owned_id")), "left")
-        marked = marked.withColumn("erased", F.coalesce(listed, F.lit(False)) | F.col("owned_id").isNotNull()).drop("owned_id")
-        report = marked.groupBy("event_day").agg(F.count_if("erased").alias("rows_erased"), F.count_if(~F.col("erased")).alias("rows_left"))
-        report = self.spark.read.parquet(store.commit(report, f"{self.root}/erasures"))
-        rest = marked.where(~F.col("erased")).drop("erased")
-        touched = marked.where("erased").select("session_id").distinct()
-        self._commit({"log": rest} | self._rederived(rest, touched, prices, set()), {})
+        # The stored summary has a row for each session and user.
+        known = self.read("session_summary").where("user_id IS NOT NULL AND session_id IS NOT NULL")
+        owned = known.groupBy(F.col("session_id").alias("owned_id")).agg(F.min(listed).alias("owned")).where("owned").select("owned_id")
+        with lookup(owned) as owned:
+            marked = log.join(owned, F.col("user_id").isNull() & (F.col("session_id") == F.col("owned_id")), "left")
+            marked = marked.withColumn("erased", F.coalesce(listed, F.lit(False)) | F.col("owned_id").isNotNull()).drop("owned_id")
+            report = marked.groupBy("event_day").agg(F.count_if("erased").alias("rows_erased"), F.count_if(~F.col("erased")).alias("rows_left"))
+            report = self.spark.read.parquet(store.commit(report, f"{self.root}/erasures"))
+            rest = marked.where(~F.col("erased")).drop("erased")
+            with lookup(_sessions(marked.where("erased"))) as touched:
+                self._commit({"log": rest} | self._rederived(rest, touched, prices, set()), {})
         left = self._tidy(versions=1)
         if left:
             _log.warning("stored by earlier runs and may hold erased rows, remove them: %s", ", ".join(left))

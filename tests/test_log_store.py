@@ -36,12 +36,35 @@ def test_late_events_update_all_tables(spark, source, tmp_path):
     assert_derived(stored, source.prices())
 
 
+def test_results_do_not_depend_on_how_many_keys_are_broadcast(spark, tmp_path, monkeypatch):
+    source = LogFolder(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(ingest, "FEW", 0)
+    stored = LogStore(spark, str(tmp_path))
+    stored.create(source.log().unionByName(source.log().limit(50)), source.prices())
+    stored.add_late_events(source.late(), source.prices())
+    both = source.log().unionByName(source.late().select(*LOG_COLUMNS)).distinct()
+    assert stored.read("log").count() == both.count()
+    assert_derived(stored, source.prices())
+
+
 def test_a_turn_is_stored_together(spark, tmp_path):
     rows = ingest.ingest_agent_events([LogFolder(spark, data_dir("sf0.01")).log()], str(tmp_path))
     turns = rows.where("session_id IS NOT NULL AND invocation_id IS NOT NULL").groupBy("session_id", "invocation_id", F.date_trunc("hour", "timestamp"))
     assert turns.agg(F.count_distinct(F.input_file_name()).alias("files")).where("files > 1").count() == 0
 
 
+def test_stored_tables_are_not_shuffled_to_leave_out_a_few_sessions(spark, tmp_path):
+    source = LogFolder(spark, data_dir("sf0.001"))
+    stored = LogStore(spark, str(tmp_path))
+    stored.create(source.log(), source.prices())
+    with ingest.lookup(log_store._sessions(source.late())) as touched:
+        rest = log_store._of_sessions(stored.read("log"), touched, "left_anti")
+        plan = rest._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        sessions = {r.session_id for r in source.late().select("session_id").distinct().collect()}
+        assert {r.session_id for r in rest.select("session_id").distinct().collect()}.isdisjoint(sessions)
+
+
 def test_untouched_sessions_are_not_worked_out_again(spark, tmp_path, monkeypatch):
     source = LogFolder(spark, data_dir("sf0.001"))
     stored = LogStore(spark, str(tmp_path))
