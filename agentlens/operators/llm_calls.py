@@ -63,7 +63,9 @@ def llm_calls(flat: DataFrame, prices: PriceList, with_text: bool = True) -> Dat
         return calls.select(*base)
     cv = F.col("cv")
     answer = F.coalesce(response_message(cv), J.json_text(cv, "$.response"), J.whole_json(cv))
-    calls = calls.select(*base, J.json_text(cv, "$.prompt").alias("own_prompt"), answer.alias("response"))
+    # A call's own prompt is among its turn's, so only calls without a turn need it.
+    own = F.when(F.col("session_id").isNull() | F.col("invocation_id").isNull(), J.json_text(cv, "$.prompt"))
+    calls = calls.select(*base, own.alias("own_prompt"), answer.alias("response"))
     joined = calls.join(turn_prompts(flat), ["session_id", "invocation_id"], "left")
     return joined.select(
         *CALL_COLUMNS,

@@ -65,6 +65,12 @@ def test_stored_tables_are_not_shuffled_to_leave_out_a_few_sessions(spark, tmp_p
         assert {r.session_id for r in rest.select("session_id").distinct().collect()}.isdisjoint(sessions)
 
 
+def test_numbering_turns_is_the_last_shuffle_of_their_rows(spark):
+    source = LogFolder(spark, data_dir("sf0.001"))
+    plan = derive(source.log(), source.prices())["turn_summary"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window [sum(_one") < plan.index("AS turn_cost")
+
+
 def test_untouched_sessions_are_not_worked_out_again(spark, tmp_path, monkeypatch):
     source = LogFolder(spark, data_dir("sf0.001"))
     stored = LogStore(spark, str(tmp_path))
