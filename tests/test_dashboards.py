@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from agentlens import jobs
 from agentlens.plans import shared_views
-from agentlens.sources import ingest
+from agentlens.sources import folder as folders, ingest
 from agentlens.sources.folder import LogFolder, NamedLog
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -42,6 +42,14 @@ def test_a_failing_report_keeps_its_last_table(spark, tmp_path, monkeypatch):
     assert spark.table("kept.total_errors").count() == first == 1
 
 
+def test_the_log_is_parsed_once_for_all_reports(spark, tmp_path, monkeypatch):
+    parsed, flatten = [], folders.flatten
+    monkeypatch.setattr(folders, "flatten", lambda log: parsed.append(log) or flatten(log))
+    monkeypatch.setattr(jobs, "DASHBOARD_REPORTS", (jobs.total_questions, jobs.total_errors))
+    found = jobs.refresh_dashboards(spark, data_dir("sf0.001"), store=str(tmp_path), database="parsed_once")
+    assert None not in {r.row_count for r in found.collect()} and len(parsed) == 1
+
+
 def test_a_time_range_reads_only_its_days_of_a_stored_log(spark, tmp_path):
     folder = data_dir("sf0.001")
     source = LogFolder(spark, folder)
