@@ -49,8 +49,9 @@ def test_results_do_not_depend_on_how_many_keys_are_broadcast(spark, tmp_path, m
 
 def test_a_turn_is_stored_together(spark, tmp_path):
     rows = ingest.ingest_agent_events([LogFolder(spark, data_dir("sf0.01")).log()], str(tmp_path))
-    turns = rows.where("session_id IS NOT NULL AND invocation_id IS NOT NULL").groupBy("session_id", "invocation_id", F.date_trunc("hour", "timestamp"))
-    assert turns.agg(F.count_distinct(F.input_file_name()).alias("files")).where("files > 1").count() == 0
+    placed = rows.select("session_id", "invocation_id", F.date_trunc("hour", "timestamp").alias("hour"), F.input_file_name().alias("file"))
+    turns = placed.where("session_id IS NOT NULL AND invocation_id IS NOT NULL").groupBy("session_id", "invocation_id", "hour")
+    assert turns.agg(F.count_distinct("file").alias("files")).where("files > 1").count() == 0
 
 
 def test_stored_tables_are_not_shuffled_to_leave_out_a_few_sessions(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_stored_tables_are_not_shuffled_to_leave_out_a_few_sessions(spark, tmp_p
 def test_numbering_turns_is_the_last_shuffle_of_their_rows(spark):
     source = LogFolder(spark, data_dir("sf0.001"))
     plan = derive(source.log(), source.prices())["turn_summary"]._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Window [sum(_one") < plan.index("AS turn_cost")
+    last, *_ = [line for line in plan.splitlines() if "Window [" in line]
+    assert "_loc__one" in last
 
 
 def test_untouched_sessions_are_not_worked_out_again(spark, tmp_path, monkeypatch):
